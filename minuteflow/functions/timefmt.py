@@ -63,3 +63,14 @@ def session_open_epoch(day: Column, hour: int = SESSION_OPEN_HOUR, minute: int =
     return (F.unix_date(d).cast("long") * SECONDS_PER_DAY
             + F.lit(local_seconds)
             + new_york_utc_offset_hours(d).cast("long") * 3600)
+
+
+def open_epoch_sql(date_expr: str, local_seconds: int = SESSION_OPEN_HOUR * 3600 + SESSION_OPEN_MINUTE * 60) -> str:
+    """DuckDB SQL for the session-open epoch of a DATE expression (US daylight rule)."""
+    mar1 = f"make_date(year({date_expr}), 3, 1)"
+    nov1 = f"make_date(year({date_expr}), 11, 1)"
+    second_sunday_march = f"({mar1} + CAST((7 - isodow({mar1})) % 7 + 7 AS INTEGER))"
+    first_sunday_november = f"({nov1} + CAST((7 - isodow({nov1})) % 7 AS INTEGER))"
+    offset = (f"CASE WHEN {date_expr} >= {second_sunday_march} AND {date_expr} < {first_sunday_november} "
+              f"THEN 4 ELSE 5 END")
+    return f"(CAST(({date_expr} - DATE '1970-01-01') AS BIGINT) * 86400 + {local_seconds} + 3600 * {offset})"

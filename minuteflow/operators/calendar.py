@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minuteflow.config import broadcast_if_small
-from minuteflow.functions.timefmt import SESSION_SECONDS, session_open_epoch
+from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql, session_open_epoch
 
 CALENDAR_COLUMNS = ["Date", "open_ts", "close_ts", "early_close"]
 
@@ -93,3 +93,21 @@ def count_business_days(bounds: DataFrame, holidays: DataFrame, start_col: str,
     counts = days.groupBy(*keep).agg(F.count(F.lit(1)).alias(out_col))
     return (bounds.select(*keep).join(counts, on=list(keep), how="left")
             .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0).cast("long"))))
+
+
+def business_day_sql(date_expr: str) -> str:
+    """DuckDB predicate: a DATE expression is an exchange business day."""
+    return (f"(isodow({date_expr}) <= 5 AND {date_expr} NOT IN "
+            f"(SELECT holiday_date FROM market_holidays WHERE kind = 'closed'))")
+
+
+# Reference SQL: business days from January 1 of the first listed holiday
+# year to December 31 of the last, with session bounds.
+TRADING_CALENDAR_SQL = f"""
+WITH span AS (SELECT make_date(min(year(holiday_date)), 1, 1) AS s, make_date(max(year(holiday_date)), 12, 31) AS e
+              FROM market_holidays),
+days AS (SELECT CAST(g.d AS DATE) AS d FROM span, generate_series(span.s, span.e, INTERVAL 1 DAY) AS g(d))
+SELECT strftime(d, '%Y-%m-%d') AS "Date", {open_epoch_sql('d')} AS open_ts, {open_epoch_sql('d')} + 23400 AS close_ts,
+       d IN (SELECT holiday_date FROM market_holidays WHERE kind = 'early_close') AS early_close
+FROM days WHERE {business_day_sql('d')}
+"""

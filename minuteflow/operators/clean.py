@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minuteflow.functions.timefmt import SESSION_SECONDS, session_open_epoch, utc_date_str
-from minuteflow.operators.calendar import business_days_only
-from minuteflow.operators.raw import latest_version, typed_lines, with_fetch_time
+from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql, session_open_epoch, utc_date_str
+from minuteflow.operators.calendar import business_day_sql, business_days_only
+from minuteflow.operators.raw import TYPED_LINES_CTE, latest_version, typed_lines, with_fetch_time
 from minuteflow.schemas import CLEAN_BAR_COLUMNS, ORIGINAL_PRICE_COLUMNS, PRICE_COLUMNS
 
 FILL_STEP_SECONDS = 60
@@ -111,3 +111,54 @@ def clean_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame,
     """Clean, gap-filled, normalised bars: one row per (ticker, Timestamp)."""
     bars = newest_bars(kept_lines(lines, files, holidays))
     return normalise_and_fill(bars, session_seconds, step_seconds)
+
+
+def _linear_sql(c: str) -> str:
+    return f"CASE WHEN k = 0 THEN {c} ELSE {c} + ({c}_2 - {c}) * (CAST(k AS DOUBLE) / n) END"
+
+
+def _pct_sql(p: str) -> str:
+    return f"CASE WHEN base <> 0 THEN 100.0 * ({p}_o - base) / base END AS {p}"
+
+
+# Reference SQL (DuckDB) of the clean bar table, as a CTE named clean_bars.
+CLEAN_BARS_CTE = f"""{TYPED_LINES_CTE},
+kept AS (
+  SELECT t.*, CAST(floor(t.ts_raw) AS BIGINT) AS ts, f.fetched_at,
+         strftime(make_timestamp(CAST(floor(t.ts_raw) AS BIGINT) * 1000000), '%Y-%m-%d') AS "Date"
+  FROM typed_lines t LEFT JOIN vendor_files f ON t.file_id = f.file_id
+  WHERE t.ts_raw IS NOT NULL AND t.dt IS NOT NULL),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC NULLS LAST, file_id DESC,
+                                 "Index" DESC, Open_o DESC NULLS LAST, High_o DESC NULLS LAST,
+                                 Low_o DESC NULLS LAST, Close_o DESC NULLS LAST, Volume DESC) AS rk
+    FROM kept WHERE {business_day_sql('CAST("Date" AS DATE)')})
+  WHERE rk = 1),
+paired AS (
+  SELECT ticker, "Date", ts, Open_o, High_o, Low_o, Close_o, Volume,
+         first_value(Open_o) OVER day AS base, lead(ts) OVER day AS t2,
+         lead(Open_o) OVER day AS Open_o_2, lead(High_o) OVER day AS High_o_2,
+         lead(Low_o) OVER day AS Low_o_2, lead(Close_o) OVER day AS Close_o_2, lead(Volume) OVER day AS Volume_2,
+         {open_epoch_sql('CAST("Date" AS DATE)')} AS open_ts
+  FROM newest WINDOW day AS (PARTITION BY ticker, "Date" ORDER BY ts)),
+sized AS (
+  SELECT *, CASE WHEN ts BETWEEN open_ts AND open_ts + 23400 AND t2 BETWEEN open_ts AND open_ts + 23400
+                      AND (t2 - ts) // 60 >= 2 THEN (t2 - ts) // 60 ELSE 1 END AS n
+  FROM paired),
+expanded AS (SELECT *, unnest(range(n)) AS k FROM sized),
+filled AS (
+  SELECT ticker, CASE WHEN k = 0 THEN ts ELSE ts + (k * (t2 - ts)) // n END AS "Timestamp", "Date",
+         {_linear_sql('Open_o')} AS Open_o, {_linear_sql('High_o')} AS High_o,
+         {_linear_sql('Low_o')} AS Low_o, {_linear_sql('Close_o')} AS Close_o,
+         CASE WHEN k = 0 THEN Volume
+              ELSE CAST(trunc(Volume + (Volume_2 - Volume) * (CAST(k AS DOUBLE) / n)) AS BIGINT) END AS Volume,
+         k > 0 AS interpolate, base
+  FROM expanded),
+clean_bars AS (
+  SELECT ticker, "Timestamp", make_timestamp("Timestamp" * 1000000) AS Datetime, "Date",
+         {_pct_sql('Open')}, {_pct_sql('High')}, {_pct_sql('Low')}, {_pct_sql('Close')},
+         Open_o, High_o, Low_o, Close_o, Volume, interpolate
+  FROM filled)"""
+
+CLEAN_BARS_SQL = f"WITH {CLEAN_BARS_CTE}\nSELECT * FROM clean_bars"

@@ -100,3 +100,71 @@ def dedupe_bars(lines: DataFrame, files: DataFrame) -> DataFrame:
     values = ["Date", "Open_o", "High_o", "Low_o", "Close_o", "Volume"]
     best = latest_version(typed, ["ticker", "Timestamp"], ["fetched_at", "file_id", "Index"], values)
     return best.select("ticker", "Timestamp", "Date", "file_id", "Open_o", "High_o", "Low_o", "Close_o", "Volume")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the typed lines
+# every other statement builds on.
+TYPED_LINES_CTE = r"""
+typed_lines AS (
+  SELECT split_part(file_name, '-', 1) AS ticker, file_id, file_name, "Index",
+         "Timestamp" AS ts_raw, Datetime AS dt_text,
+         CASE WHEN regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(Datetime, '%Y-%m-%d %H:%M:%S') END AS dt,
+         CAST("Open" AS DOUBLE) AS Open_o, CAST("High" AS DOUBLE) AS High_o,
+         CAST("Low" AS DOUBLE) AS Low_o, CAST("Close" AS DOUBLE) AS Close_o,
+         COALESCE(TRY_CAST(trunc("Volume") AS BIGINT), 0) AS Volume
+  FROM vendor_bars
+  WHERE NOT starts_with(file_name, '-')
+)"""
+
+READ_VENDOR_BARS_SQL = f"""
+WITH {TYPED_LINES_CTE}
+SELECT ticker, file_name, "Index", CAST(trunc(ts_raw) AS BIGINT) AS "Timestamp", dt AS Datetime,
+       COALESCE(strftime(dt, '%Y-%m-%d'), '2000-12-31') AS "Date",
+       Open_o, High_o, Low_o, Close_o, Volume
+FROM typed_lines
+"""
+
+BAD_DATETIME_REPORT_SQL = r"""
+SELECT file_name, "Index", Datetime
+FROM vendor_bars
+WHERE NOT COALESCE(regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   AND try_strptime(Datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL, FALSE)
+"""
+
+VALIDATION_REPORT_SQL = r"""
+WITH v AS (SELECT * FROM vendor_bars WHERE NOT starts_with(file_name, '-')),
+counts AS (
+  SELECT count(*) AS n_rows,
+         count(*) FILTER (WHERE "Timestamp" IS NULL) AS c_ts,
+         count(*) FILTER (WHERE NOT COALESCE(regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                                AND try_strptime(Datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL, FALSE)) AS c_dt,
+         count(*) FILTER (WHERE "Open" IS NULL) AS c_open, count(*) FILTER (WHERE "High" IS NULL) AS c_high,
+         count(*) FILTER (WHERE "Low" IS NULL) AS c_low, count(*) FILTER (WHERE "Close" IS NULL) AS c_close,
+         count(*) FILTER (WHERE "Volume" IS NULL) AS c_vol
+  FROM v)
+SELECT 'Timestamp' AS "column", n_rows, c_ts AS n_problem FROM counts UNION ALL
+SELECT 'Datetime', n_rows, c_dt FROM counts UNION ALL
+SELECT 'Open', n_rows, c_open FROM counts UNION ALL
+SELECT 'High', n_rows, c_high FROM counts UNION ALL
+SELECT 'Low', n_rows, c_low FROM counts UNION ALL
+SELECT 'Close', n_rows, c_close FROM counts UNION ALL
+SELECT 'Volume', n_rows, c_vol FROM counts
+"""
+
+DEDUPE_BARS_CTE = f"""{TYPED_LINES_CTE},
+dedupe_bars AS (
+  SELECT ticker, "Timestamp", "Date", file_id, Open_o, High_o, Low_o, Close_o, Volume FROM (
+    SELECT t.ticker, CAST(trunc(t.ts_raw) AS BIGINT) AS "Timestamp",
+           COALESCE(strftime(t.dt, '%Y-%m-%d'), '2000-12-31') AS "Date", t.file_id,
+           t.Open_o, t.High_o, t.Low_o, t.Close_o, t.Volume,
+           row_number() OVER (PARTITION BY t.ticker, CAST(trunc(t.ts_raw) AS BIGINT)
+                              ORDER BY f.fetched_at DESC NULLS LAST, t.file_id DESC, t."Index" DESC,
+                                       "Date" DESC, t.Open_o DESC NULLS LAST, t.High_o DESC NULLS LAST,
+                                       t.Low_o DESC NULLS LAST, t.Close_o DESC NULLS LAST, t.Volume DESC) AS rk
+    FROM typed_lines t LEFT JOIN vendor_files f ON t.file_id = f.file_id
+    WHERE t.ts_raw IS NOT NULL)
+  WHERE rk = 1
+)"""
+
+DEDUPE_BARS_SQL = f"WITH {DEDUPE_BARS_CTE}\nSELECT * FROM dedupe_bars"
