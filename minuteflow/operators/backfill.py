@@ -129,3 +129,39 @@ def files_fetched(files: DataFrame, before=None, at_or_after=None) -> DataFrame:
 def lines_of_files(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Vendor lines of the given files (semi join; the id list is broadcast when small)."""
     return lines.join(broadcast_if_small(file_ids), on="file_id", how="left_semi")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TICKER_TARGETS_SQL = r"""
+SELECT ticker, min(line_no) AS first_line
+FROM (SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS ticker, line_no FROM ticker_list)
+WHERE ticker <> '' GROUP BY ALL
+"""
+
+LATEST_FILE_PER_TICKER_SQL = r"""
+SELECT ticker, file_id, file_name, end_date FROM (
+  SELECT split_part(file_name, '-', 1) AS ticker, file_id, file_name,
+         TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE) AS end_date,
+         row_number() OVER (PARTITION BY split_part(file_name, '-', 1)
+                            ORDER BY TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE)
+                                     DESC NULLS LAST, fetched_at DESC, file_id DESC) AS rk
+  FROM vendor_files WHERE NOT starts_with(file_name, '-'))
+WHERE rk = 1
+"""
+
+FILE_BATCHES_SQL = """
+SELECT file_id, file_name, CAST((row_number() OVER (ORDER BY file_name COLLATE "C", file_id) - 1) // 25 AS INTEGER)
+         AS batch_no
+FROM vendor_files WHERE NOT starts_with(file_name, '-')
+"""
+
+STABLE_SHARD_SQL = f"""
+WITH targets AS ({TICKER_TARGETS_SQL}),
+h AS (SELECT ticker, sha1(ticker) AS hx FROM targets),
+digits AS (SELECT ticker, i, CAST(('0x' || substr(hx, i, 1)) AS BIGINT) AS v FROM h, range(1, 41) AS r(i)),
+folded AS (
+  SELECT ticker, list_reduce(list(v ORDER BY i), lambda a, b: (a * 16 + b) % 100000000, CAST(0 AS BIGINT)) AS shard
+  FROM digits GROUP BY ticker)
+SELECT ticker, CAST(shard AS BIGINT) AS shard, shard % 4 = 0 AS selected FROM folded
+"""

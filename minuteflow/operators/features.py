@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
 from minuteflow.functions import kernels
-from minuteflow.functions.timefmt import SESSION_SECONDS
-from minuteflow.operators.calendar import business_days_only, with_session_bounds
+from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql
+from minuteflow.operators.calendar import business_day_sql, business_days_only, with_session_bounds
+from minuteflow.operators.clean import CLEAN_BARS_CTE
 
 FORWARD_WINDOWS = [10, 20, 50, 75, 100, 150, 200]
 
@@ -224,3 +225,81 @@ def good_hours_filter(raw: DataFrame, holidays: DataFrame, anchor_hour: int = 15
     marked = rows.join(good, on=["ticker", "Date", "hour"], how="left")
     opening = (F.col("Timestamp") >= F.col("open_ts")) & (F.col("Timestamp") < F.col("open_ts") + opening_seconds)
     return marked.where(F.coalesce(F.col("_good"), F.lit(False)) | opening).select("ticker", "Timestamp", "Close_o")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAY = 'PARTITION BY ticker, "Date" ORDER BY "Timestamp"'
+
+GAP_MINUTES_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Timestamp", ("Timestamp" - lag("Timestamp") OVER ({_DAY})) / 60.0 AS gap FROM clean_bars
+"""
+
+FIRST_DIFFERENCE_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Timestamp", "Close" - lag("Close") OVER ({_DAY}) AS diff FROM clean_bars
+"""
+
+SPAN_SLOPE_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Timestamp",
+       CASE WHEN row_number() OVER ({_DAY}) >= 11
+            THEN 1000.0 * ("Close" - lag("Close", 9) OVER ({_DAY}))
+                 / (("Timestamp" - lag("Timestamp", 9) OVER ({_DAY})) / 60.0) END AS slope
+FROM clean_bars
+"""
+
+
+def _forward_max_sql(w: int) -> str:
+    frame = f"({_DAY} ROWS BETWEEN 1 FOLLOWING AND {w} FOLLOWING)"
+    return f"CASE WHEN count(\"Close\") OVER {frame} = {w} THEN max(\"Close\") OVER {frame} - \"Close\" END AS max_{w}"
+
+
+FORWARD_MAX_FEATURES_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Timestamp", {", ".join(_forward_max_sql(w) for w in FORWARD_WINDOWS)} FROM clean_bars
+"""
+
+FORWARD_MAX_HOLD_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Timestamp", max("Close") OVER ({_DAY} ROWS BETWEEN CURRENT ROW AND 64 FOLLOWING) - "Close" AS hold_max
+FROM clean_bars
+"""
+
+SESSION_SEGMENT_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+b AS (SELECT ticker, "Timestamp", {open_epoch_sql('CAST("Date" AS DATE)')} AS open_ts FROM clean_bars
+      WHERE {business_day_sql('CAST("Date" AS DATE)')})
+SELECT ticker, "Timestamp", CASE WHEN "Timestamp" < open_ts THEN 'pre'
+                                 WHEN "Timestamp" <= open_ts + 23400 THEN 'regular' ELSE 'post' END AS segment
+FROM b
+"""
+
+FIRST_N_ROWS_PER_DAY_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER ({_DAY}) AS rk FROM clean_bars) WHERE rk <= 360
+"""
+
+DAY_SHAPE_STATS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (SELECT ticker, "Date", CAST(row_number() OVER ({_DAY}) - 1 AS DOUBLE) AS x, "Close" AS y,
+             "Close" - lag("Close") OVER ({_DAY}) AS d FROM clean_bars)
+SELECT ticker, "Date", regr_slope(y, x) AS ls_slope, regr_intercept(y, x) AS ls_intercept,
+       CASE WHEN var_pop(d) > 0 THEN kurtosis_pop(d) END AS kurtosis
+FROM r GROUP BY ALL
+"""
+
+DAY_LINE_FIT_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (SELECT ticker, "Date", CAST(row_number() OVER ({_DAY}) - 1 AS DOUBLE) AS x, "Close" AS y
+      FROM clean_bars WHERE "Close" IS NOT NULL),
+s AS (SELECT ticker, "Date", count(*) AS n, var_pop(x) AS sxx, var_pop(y) AS syy, covar_pop(x, y) AS sxy,
+             avg(x) AS mx, avg(y) AS my FROM r GROUP BY ALL),
+f AS (SELECT *, CASE WHEN sxy <> 0 THEN (syy - sxx + sqrt((syy - sxx) ^ 2 + 4 * sxy ^ 2)) / (2 * sxy)
+                     WHEN sxx >= syy THEN 0.0 END AS slope FROM s)
+SELECT f.ticker, f."Date", f.n, f.slope, f.my - f.slope * f.mx AS intercept,
+       avg(abs(r.y - (f.slope * r.x + (f.my - f.slope * f.mx)))) AS residuals_mean
+FROM f JOIN r ON f.ticker = r.ticker AND f."Date" = r."Date"
+GROUP BY f.ticker, f."Date", f.n, f.slope, f.my, f.mx
+"""

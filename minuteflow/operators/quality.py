@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minuteflow.config import broadcast_if_small
-from minuteflow.functions.timefmt import SESSION_SECONDS
-from minuteflow.operators.calendar import (business_days_only, calendar_from_bounds,
+from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql
+from minuteflow.operators.calendar import (business_day_sql, business_days_only, calendar_from_bounds,
                                            with_session_bounds)
+from minuteflow.operators.clean import CLEAN_BARS_CTE
+from minuteflow.operators.raw import DEDUPE_BARS_CTE
 
 DAY_QUALITY_COLUMNS = ["ticker", "Date", "quality", "pass_max_gap", "pass_missing_count",
                        "pass_item_count", "max_gap", "missing_count", "item_count"]
@@ -187,3 +189,142 @@ def opening_data_check(raw: DataFrame, holidays: DataFrame, window_seconds: int
     in_open = (F.col("Timestamp") >= F.col("open_ts")) & (F.col("Timestamp") < F.col("open_ts") + window_seconds)
     day = rows.groupBy("ticker", "Date").agg(F.count_distinct(F.when(in_open, F.col("Timestamp"))).alias("n_open"))
     return day.withColumn("has_opening_data", F.col("n_open") >= min_bars)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DAY_QUALITY_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+islands AS (
+  SELECT ticker, "Date", interpolate,
+         sum(CASE WHEN interpolate THEN 0 ELSE 1 END) OVER (PARTITION BY ticker, "Date" ORDER BY "Timestamp"
+                                                        ROWS UNBOUNDED PRECEDING) AS island
+  FROM clean_bars),
+runs AS (SELECT ticker, "Date", island, count(*) FILTER (WHERE interpolate) AS run, count(*) AS n
+         FROM islands GROUP BY ALL),
+days AS (SELECT ticker, "Date", CAST(max(run) AS INTEGER) AS max_gap, CAST(sum(run) AS INTEGER) AS missing_count,
+                CAST(sum(n) AS INTEGER) AS item_count FROM runs GROUP BY ALL)
+SELECT ticker, "Date", max_gap < 13 AND missing_count < 14 AND item_count > 390 AS quality,
+       max_gap < 13 AS pass_max_gap, missing_count < 14 AS pass_missing_count, item_count > 390 AS pass_item_count,
+       max_gap, missing_count, item_count
+FROM days
+"""
+
+COUNT_BY_TICKER_DATE_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT ticker, "Date", count(*) AS n, count(*) FILTER (WHERE NOT interpolate) AS n_real FROM clean_bars GROUP BY ALL
+"""
+
+DISTINCT_DATES_TICKERS_SQL = f"""
+WITH {CLEAN_BARS_CTE}
+SELECT "Date", count(DISTINCT ticker) AS n_tickers, min("Timestamp") AS first_ts, max("Timestamp") AS last_ts
+FROM clean_bars GROUP BY ALL
+"""
+
+MISSING_DATES_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+span AS (SELECT ticker, CAST(min("Date") AS DATE) AS s, CAST(max("Date") AS DATE) AS e FROM clean_bars GROUP BY ALL),
+days AS (SELECT ticker, CAST(g.d AS DATE) AS d FROM span, generate_series(span.s, span.e, INTERVAL 1 DAY) AS g(d))
+SELECT ticker, strftime(d, '%Y-%m-%d') AS "Date" FROM days
+WHERE {business_day_sql('d')}
+  AND NOT EXISTS (SELECT 1 FROM clean_bars c WHERE c.ticker = days.ticker AND c."Date" = strftime(d, '%Y-%m-%d'))
+"""
+
+COVERAGE_MODE_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+span AS (SELECT CAST(min("Date") AS DATE) AS s, CAST(max("Date") AS DATE) AS e FROM clean_bars),
+nb AS (SELECT count(*) AS n FROM span, generate_series(span.s, span.e, INTERVAL 1 DAY) AS g(d)
+       WHERE {business_day_sql('CAST(g.d AS DATE)')}),
+per AS (SELECT ticker, count(DISTINCT "Date") AS n_days FROM clean_bars GROUP BY ALL)
+SELECT ticker, n_days, nb.n AS n_business_days, n_days / nb.n AS coverage,
+       CASE WHEN n_days / nb.n > 0.9 THEN 'missing_days' ELSE 'full_reload' END AS mode
+FROM per, nb
+"""
+
+_TICKER_SUMMARY_BODY = f"""
+per AS (
+  SELECT ticker, count(DISTINCT "Date") AS n_dates, min("Date") AS min_date, max("Date") AS max_date,
+         avg(CAST(quality AS DOUBLE)) AS prop_quality, avg(CAST(pass_max_gap AS DOUBLE)) AS prop_pass_max_gap,
+         avg(CAST(pass_missing_count AS DOUBLE)) AS prop_pass_missing_count,
+         avg(CAST(pass_item_count AS DOUBLE)) AS prop_pass_item_count,
+         avg(CAST(quality AS DOUBLE)) AS mean_quality, avg(max_gap) AS mean_max_gap,
+         avg(missing_count) AS mean_missing_count, avg(item_count) AS mean_item_count
+  FROM day_quality GROUP BY ALL),
+expected AS (
+  SELECT per.ticker, strftime(CAST(g.d AS DATE), '%Y-%m-%d') AS "Date"
+  FROM per, generate_series(CAST(per.min_date AS DATE), CAST(per.max_date AS DATE), INTERVAL 1 DAY) AS g(d)
+  WHERE {business_day_sql('CAST(g.d AS DATE)')}),
+gaps AS (
+  SELECT e.ticker, count(*) AS n_business,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM day_quality q WHERE q.ticker = e.ticker AND q."Date" = e."Date"))
+           AS n_date_gaps
+  FROM expected e GROUP BY ALL),
+meta AS (SELECT DISTINCT ticker, etf, bear FROM ticker_meta)
+SELECT per.ticker, n_dates, min_date, max_date, COALESCE(n_date_gaps, 0) AS n_date_gaps,
+       COALESCE(n_date_gaps, 0) / n_business AS prop_date_gap, prop_quality, prop_pass_max_gap,
+       prop_pass_missing_count, prop_pass_item_count, mean_quality, mean_max_gap, mean_missing_count,
+       mean_item_count, meta.etf, meta.bear
+FROM per LEFT JOIN gaps ON per.ticker = gaps.ticker LEFT JOIN meta ON per.ticker = meta.ticker
+"""
+
+TICKER_SUMMARIES_SQL = (DAY_QUALITY_SQL.replace("\nSELECT ticker, \"Date\", max_gap < 13", ",\nday_quality AS (\nSELECT ticker, \"Date\", max_gap < 13", 1).rstrip()
+                        + "\n),\n" + _TICKER_SUMMARY_BODY)
+
+FILTERED_TICKER_SUMMARIES_SQL = f"""
+SELECT ticker, n_dates, prop_date_gap, prop_quality, mean_quality, etf, bear
+FROM ({TICKER_SUMMARIES_SQL}) WHERE prop_date_gap < 0.1
+"""
+
+TICKER_METADATA_SQL = "SELECT DISTINCT ticker, etf, bear FROM ticker_meta"
+
+_RAW_BUSINESS = f"""WITH {DEDUPE_BARS_CTE},
+biz AS (SELECT *, {open_epoch_sql('CAST("Date" AS DATE)')} AS open_ts FROM dedupe_bars
+        WHERE {business_day_sql('CAST("Date" AS DATE)')})"""
+
+RAW_DAY_GAPS_SQL = f"""
+{_RAW_BUSINESS},
+s AS (SELECT ticker, "Date", ("Timestamp" - lag("Timestamp") OVER (PARTITION BY ticker, "Date" ORDER BY "Timestamp")) / 60.0 - 1
+        AS missing
+      FROM biz WHERE "Timestamp" >= open_ts AND "Timestamp" < open_ts + 23400)
+SELECT ticker, "Date", max(missing) AS max_missing, sum(missing) AS sum_missing FROM s GROUP BY ALL
+"""
+
+HOUR_GAP_PROFILE_SQL = f"""
+{_RAW_BUSINESS},
+g AS (SELECT ticker, "Date", CAST(("Timestamp" % 86400) // 3600 AS INTEGER) AS hour,
+             ("Timestamp" - lag("Timestamp") OVER (PARTITION BY ticker, "Date" ORDER BY "Timestamp")) / 60.0 AS gap_minutes
+      FROM biz)
+SELECT ticker, "Date", hour, gap_minutes, count(*) AS n FROM g WHERE gap_minutes IS NOT NULL GROUP BY ALL
+"""
+
+DAY_PASS_LEGACY_SQL = f"""
+{_RAW_BUSINESS},
+g AS (SELECT ticker, "Date",
+             ("Timestamp" - lag("Timestamp") OVER (PARTITION BY ticker, "Date" ORDER BY "Timestamp")) / 60.0 AS gap
+      FROM biz WHERE "Timestamp" > open_ts AND "Timestamp" < open_ts + 23400),
+d AS (SELECT ticker, "Date", count(gap) AS n_session, max(gap) AS max_gap_min FROM g GROUP BY ALL)
+SELECT ticker, "Date", n_session, max_gap_min,
+       COALESCE(max_gap_min <= 15, TRUE) AND n_session >= 368 AS quality_pass
+FROM d
+"""
+
+OPENING_DATA_CHECK_SQL = f"""
+{_RAW_BUSINESS}
+SELECT ticker, "Date", count(DISTINCT "Timestamp") FILTER (WHERE "Timestamp" >= open_ts AND "Timestamp" < open_ts + 1800)
+         AS n_open,
+       count(DISTINCT "Timestamp") FILTER (WHERE "Timestamp" >= open_ts AND "Timestamp" < open_ts + 1800) >= 30
+         AS has_opening_data
+FROM biz GROUP BY ALL
+"""
+
+INCOMPLETE_DAYS_SQL = f"""
+{_RAW_BUSINESS},
+span AS (SELECT CAST(min("Date") AS DATE) AS s, CAST(max("Date") AS DATE) AS e FROM biz),
+tickers AS (SELECT DISTINCT ticker FROM dedupe_bars),
+days AS (SELECT strftime(CAST(g.d AS DATE), '%Y-%m-%d') AS "Date" FROM span, generate_series(span.s, span.e, INTERVAL 1 DAY) AS g(d)
+         WHERE {business_day_sql('CAST(g.d AS DATE)')}),
+counts AS (SELECT ticker, "Date", count(*) AS n FROM biz GROUP BY ALL)
+SELECT t.ticker, d."Date", COALESCE(c.n, 0) AS n_rows
+FROM tickers t CROSS JOIN days d LEFT JOIN counts c ON c.ticker = t.ticker AND c."Date" = d."Date"
+WHERE COALESCE(c.n, 0) < 140
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minuteflow.operators.clean import CLEAN_BARS_CTE
 from minuteflow.operators.features import day_window, span_slope_expr
 from minuteflow.functions.timefmt import utc_date
 
@@ -228,3 +229,87 @@ def rule_year_summary(bars: DataFrame, ticker) -> DataFrame:
         F.min("bull_sum_gain").alias("min_bull_sum_gain"), F.max("bear_sum_gain").alias("max_bear_sum_gain"),
         F.count(F.lit(1)).alias("n_days"))
     return yearly
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAY = 'PARTITION BY ticker, "Date" ORDER BY "Timestamp"'
+
+_MONOTONE_FLAG_CTE = f"""{CLEAN_BARS_CTE},
+steps AS (SELECT ticker, "Date", "Timestamp", "Close", CAST(row_number() OVER ({_DAY}) - 1 AS INTEGER) AS c,
+                 COALESCE("Close" >= lag("Close") OVER ({_DAY}), FALSE) AS step_ok,
+                 lag("Close", 40) OVER ({_DAY}) AS close_40, lag("Timestamp", 40) OVER ({_DAY}) AS start_ts
+          FROM clean_bars),
+flagged AS (
+  SELECT *, c >= 41 AND close_40 IS NOT NULL
+            AND COALESCE(sum(CAST(step_ok AS INTEGER)) OVER ({_DAY} ROWS BETWEEN 39 PRECEDING AND 1 PRECEDING), 0) = 39
+            AS qualified
+  FROM steps)"""
+
+MONOTONE_RUN_FLAG_SQL = f"WITH {_MONOTONE_FLAG_CTE}\nSELECT ticker, \"Timestamp\", qualified FROM flagged"
+
+MONOTONE_SEARCH_CTE = f"""{_MONOTONE_FLAG_CTE},
+q AS (SELECT ticker, "Date", c, start_ts, "Timestamp" AS end_ts FROM flagged WHERE qualified),
+chain AS (
+  SELECT ticker, "Date", min(c) AS c FROM q GROUP BY ticker, "Date"
+  UNION ALL
+  SELECT q.ticker, q."Date", min(q.c) FROM chain JOIN q ON q.ticker = chain.ticker AND q."Date" = chain."Date"
+                                              AND q.c >= chain.c + 41
+  GROUP BY q.ticker, q."Date"),
+hits AS (
+  SELECT q.ticker, q."Date", q.start_ts AS start, q.end_ts AS "end", q.c AS end_row,
+         CAST(make_timestamp(q.end_ts * 1000000) AS DATE) AS hit_date
+  FROM chain JOIN q ON q.ticker = chain.ticker AND q."Date" = chain."Date" AND q.c = chain.c)"""
+
+MONOTONE_SEARCH_SQL = f"WITH RECURSIVE {MONOTONE_SEARCH_CTE}\nSELECT * FROM hits"
+
+TAIL_MOVE_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE},
+lagged AS (SELECT ticker, "Date", c, "Close" - lag("Close", 20) OVER ({_DAY}) AS tail_move FROM steps)
+SELECT h.ticker, h."end", l.tail_move
+FROM hits h LEFT JOIN lagged l ON l.ticker = h.ticker AND l."Date" = h."Date" AND l.c = h.end_row
+"""
+
+OUTCOME_FIXED_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE},
+j AS (SELECT h.ticker, h."end", b.c - h.end_row AS o, b."Close" - e."Close" AS d
+      FROM hits h
+      JOIN steps b ON b.ticker = h.ticker AND b."Date" = h."Date" AND b.c BETWEEN h.end_row AND h.end_row + 64
+      JOIN steps e ON e.ticker = h.ticker AND e."Date" = h."Date" AND e.c = h.end_row),
+ex AS (SELECT ticker, "end", COALESCE(min(o) FILTER (WHERE d > 0.15 OR d < -1), max(o)) AS exit_offset
+       FROM j GROUP BY ALL)
+SELECT ex.ticker, ex."end", CAST(ex.exit_offset AS INTEGER) AS exit_offset,
+       min(j.d) FILTER (WHERE j.o <= ex.exit_offset) AS min_diff, max(j.d) FILTER (WHERE j.o = ex.exit_offset) AS exit_diff
+FROM ex JOIN j ON j.ticker = ex.ticker AND j."end" = ex."end"
+GROUP BY ex.ticker, ex."end", ex.exit_offset
+"""
+
+INTERVAL_FLAG_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE}
+SELECT c.ticker, c."Timestamp",
+       EXISTS (SELECT 1 FROM hits h WHERE h.ticker = c.ticker AND c."Timestamp" BETWEEN h.start AND h."end") AS in_interval
+FROM clean_bars c
+"""
+
+
+def _rule_intervals_sql(breaker: str) -> str:
+    return f"""
+WITH {CLEAN_BARS_CTE},
+s AS (SELECT ticker, "Date", "Timestamp", Close_o, CAST(row_number() OVER ({_DAY}) - 1 AS INTEGER) AS n,
+             CASE WHEN row_number() OVER ({_DAY}) >= 11
+                  THEN 1000.0 * ("Close" - lag("Close", 9) OVER ({_DAY}))
+                       / (("Timestamp" - lag("Timestamp", 9) OVER ({_DAY})) / 60.0) END AS slope
+      FROM clean_bars),
+b AS (SELECT *, COALESCE({breaker}, FALSE) AS brk FROM s),
+isl AS (SELECT *, sum(CAST(brk AS INTEGER)) OVER ({_DAY} ROWS UNBOUNDED PRECEDING) AS island FROM b),
+pos AS (SELECT *, row_number() OVER (PARTITION BY ticker, "Date", island, brk ORDER BY "Timestamp") AS cnt FROM isl),
+entries AS (SELECT * FROM pos WHERE NOT brk AND cnt = 11),
+matched AS (
+  SELECT e.*, COALESCE((SELECT min(x.n) FROM b x WHERE x.ticker = e.ticker AND x."Date" = e."Date" AND x.brk AND x.n > e.n),
+                       (SELECT max(x.n) FROM b x WHERE x.ticker = e.ticker AND x."Date" = e."Date")) AS sold_n
+  FROM entries e)
+SELECT p.ticker, p."Date", p.n AS row_n_bought, p.sold_n AS row_n_sold,
+       make_timestamp(p."Timestamp" * 1000000) AS bought_time, make_timestamp(x."Timestamp" * 1000000) AS sold_time,
+       p.Close_o AS bought_price, x.Close_o AS sold_price, 100.0 * (x.Close_o - p.Close_o) / p.Close_o AS per_gain
+FROM matched p JOIN b x ON x.ticker = p.ticker AND x."Date" = p."Date" AND x.n = p.sold_n
+"""
+
+
+RULE_INTERVALS_SQL = _rule_intervals_sql("slope < 0")

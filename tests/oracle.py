@@ -33,7 +33,7 @@ def _norm(v):
         v = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     if hasattr(v, "item"):
         return _norm(v.item())
     if v is pd.NaT:
