@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
@@ -49,29 +49,64 @@ def span_slope(bars: DataFrame, column: str = "Close", span: int = 9) -> DataFra
     return bars.select("ticker", "Timestamp", span_slope_expr(column, span).alias("slope"))
 
 
-def forward_max_columns(windows=FORWARD_WINDOWS, column: str = "Close"):
+def with_forward_span_max(df: DataFrame, column: str, longest: int, prefix: str = "_span") -> tuple[DataFrame, int]:
+    """Add `{prefix}{k}` = max of rows i..i+2^k-1 of the day (nulls skipped), k up to log2(longest).
+
+    A sparse table built by doubling: each level is the `greatest` of the
+    level below and its `lead` by 2^k, so every row costs O(log w) instead
+    of the O(w) a sliding max frame re-evaluates per row.  All levels use the
+    same window, so the day's sort is done once.
+    """
+    w = day_window()
+    df = df.withColumn(f"{prefix}0", F.col(column))
+    top = 0
+    while (1 << (top + 1)) <= longest:
+        step = 1 << top
+        df = df.withColumn(f"{prefix}{top + 1}",
+                           F.greatest(F.col(f"{prefix}{top}"), F.lead(f"{prefix}{top}", step).over(w)))
+        top += 1
+    return df, top
+
+
+def range_max_ahead(first: int, size: int, prefix: str = "_span") -> Column:
+    """max of rows i+first .. i+first+size-1 from the sparse table (two overlapping blocks)."""
+    w = day_window()
+    level = size.bit_length() - 1
+    block = f"{prefix}{level}"
+
+    def at(offset: int) -> Column:
+        return F.col(block) if offset == 0 else F.lead(block, offset).over(w)
+    if size == 1 << level:
+        return at(first)
+    return F.greatest(at(first), at(first + size - (1 << level)))
+
+
+def forward_max_features(bars: DataFrame, windows=FORWARD_WINDOWS, column: str = "Close",
+                         keep=("ticker", "Timestamp")) -> DataFrame:
     """max_w = max of the next w values (current excluded) minus the current one.
 
-    Null unless all w next rows exist with non-null values (counted in the
-    same frame) and the current value is non-null.
+    Null unless all w next rows exist with non-null values and the current
+    value is non-null: the running count of non-null values must grow by
+    exactly w from row i to row i+w.
     """
+    staged, _ = with_forward_span_max(bars.select(*dict.fromkeys([*keep, "ticker", "Date", "Timestamp", column])),
+                                      column, max(windows))
+    seen = F.count(F.col(column)).over(day_window().rowsBetween(Window.unboundedPreceding, 0))
+    staged = staged.withColumn("_seen", seen)
     w = day_window()
     cols = []
     for size in windows:
-        frame = w.rowsBetween(1, size)
-        full = F.count(F.col(column)).over(frame) == size
-        cols.append(F.when(full, F.max(column).over(frame) - F.col(column)).alias(f"max_{size}"))
-    return cols
-
-
-def forward_max_features(bars: DataFrame, windows=FORWARD_WINDOWS) -> DataFrame:
-    return bars.select("ticker", "Timestamp", *forward_max_columns(windows))
+        full = (F.lead("_seen", size).over(w) - F.col("_seen")) == size
+        cols.append(F.when(full, range_max_ahead(1, size) - F.col(column)).alias(f"max_{size}"))
+    return staged.select(*keep, *cols)
 
 
-def forward_max_hold(bars: DataFrame, horizon: int = 65, column: str = "Close") -> DataFrame:
+def forward_max_hold(bars: DataFrame, horizon: int = 65, column: str = "Close",
+                     keep=("ticker", "Timestamp")) -> DataFrame:
     """max(values of rows i..i+horizon-1 that exist) - value i; shorter at day end."""
-    frame = day_window().rowsBetween(0, horizon - 1)
-    return bars.select("ticker", "Timestamp", (F.max(column).over(frame) - F.col(column)).alias("hold_max"))
+    staged, _ = with_forward_span_max(bars.select(*dict.fromkeys([*keep, "ticker", "Date", "Timestamp", column])),
+                                      column, horizon)
+    return staged.select(*keep, (range_max_ahead(0, horizon) - F.col(column)).alias("hold_max"))
 
 
 def _smooth_day(sigmas, column):
