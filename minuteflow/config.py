@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # Joins on (ticker, Date, ...) may reuse an existing (ticker, Date) hash
+    # partitioning on both sides; a ticker-day is a bounded group, so this
+    # never concentrates a hot ticker in one task.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 # Largest row count a dimension table may have to be shipped to every task.

@@ -22,13 +22,12 @@ def is_weekday(day: Column) -> Column:
 
 def closed_days(holidays: DataFrame, date_col: str = "Date") -> DataFrame:
     """Dates ('YYYY-MM-DD') the exchange is closed, from the holiday list."""
-    return (holidays.where(F.col("kind") == "closed")
-            .select(F.col("holiday_date").cast("string").alias(date_col)).distinct())
+    # holiday_date is the holiday list's key: one row per date, so no distinct is needed.
+    return holidays.where(F.col("kind") == "closed").select(F.col("holiday_date").cast("string").alias(date_col))
 
 
 def early_close_days(holidays: DataFrame, date_col: str = "Date") -> DataFrame:
-    return (holidays.where(F.col("kind") == "early_close")
-            .select(F.col("holiday_date").cast("string").alias(date_col)).distinct())
+    return holidays.where(F.col("kind") == "early_close").select(F.col("holiday_date").cast("string").alias(date_col))
 
 
 def business_days_only(df: DataFrame, holidays: DataFrame, date_col: str = "Date") -> DataFrame:

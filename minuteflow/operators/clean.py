@@ -2,11 +2,13 @@
 
 Plan, with a single shuffle over the raw lines:
 
-1. type the lines, drop nameless files, null Timestamps and unparsable
-   Datetime text; Timestamp = floor of the epoch; Date = its UTC day;
-2. keep business days (map-side anti join against the broadcast holidays);
-3. hash-partition by (ticker, Date) and keep, per Timestamp, the version from
-   the newest file (struct max: latest fetched_at, file_id, Index);
+1. map side, cheap work only: drop nameless files and null Timestamps,
+   Timestamp = floor of the epoch, Date = its UTC day, drop weekends;
+2. hash-partition the untyped lines by (ticker, Date);
+3. drop exchange holidays (anti join against the broadcast holiday list),
+   attach file arrival times (broadcast), and keep per Timestamp the version
+   from the newest file with a struct max (latest fetched_at, file_id,
+   Index) that also types the values and skips unparsable Datetime text;
 4. one window pass per ticker-day (already partitioned, no new exchange):
    base = first Open of the day, next bar's time and values;
 5. every bar becomes itself plus the linear fills toward the next bar when
@@ -22,27 +24,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql, session_open_epoch, utc_date_str
-from minuteflow.operators.calendar import business_day_sql, business_days_only
-from minuteflow.operators.raw import TYPED_LINES_CTE, latest_version, typed_lines, with_fetch_time
+from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql, session_open_epoch, utc_date, utc_date_str
+from minuteflow.operators.calendar import business_day_sql, business_days_only, is_weekday
+from minuteflow.operators.raw import (TYPED_LINES_CTE, skip_nameless_files, ticker_of_file, typed_values,
+                                     with_fetch_time)
 from minuteflow.schemas import CLEAN_BAR_COLUMNS, ORIGINAL_PRICE_COLUMNS, PRICE_COLUMNS
 
 FILL_STEP_SECONDS = 60
 
 
-def kept_lines(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Typed lines fit for the clean table, on business days, with arrival time."""
-    typed = typed_lines(lines).where(F.col("Timestamp_raw").isNotNull() & F.col("Datetime").isNotNull())
-    typed = typed.withColumn("Timestamp", F.floor("Timestamp_raw").cast("long"))
-    typed = typed.withColumn("Date", utc_date_str(F.col("Timestamp")))
-    return with_fetch_time(business_days_only(typed, holidays), files)
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """Untyped lines with a Timestamp, on weekdays, keyed by ticker and UTC Date.
 
-
-def newest_bars(kept: DataFrame) -> DataFrame:
-    """One bar per (ticker, Timestamp), partitioned by (ticker, Date)."""
+    Only cheap columns are derived here (name split, epoch floor, the day);
+    the rest of the typing waits until after the shuffle.
+    """
+    ts = F.floor(F.col("Timestamp")).cast("long")
+    keyed = skip_nameless_files(lines).where(F.col("Timestamp").isNotNull()).select(
+        ticker_of_file().alias("ticker"), "file_id", "Index", ts.alias("Timestamp"),
+        "Datetime", "Open", "High", "Low", "Close", "Volume")
+    keyed = keyed.where(is_weekday(utc_date(F.col("Timestamp"))))
+    return keyed.withColumn("Date", utc_date_str(F.col("Timestamp")))
+
+
+def newest_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One typed bar per (ticker, Timestamp) on business days, partitioned by (ticker, Date).
+
+    Lines go through one exchange on (ticker, Date).  After it, non-trading
+    days are dropped (broadcast anti join), the file arrival time is attached
+    (broadcast join) and the newest version is chosen with a struct `max`
+    that also types the values and skips lines whose Datetime text does not
+    parse, so that work runs spread over the reduce tasks.
+    """
+    by_day = kept_lines(lines).repartition("ticker", "Date")
+    timed = with_fetch_time(business_days_only(by_day, holidays), files)
+    typed = typed_values()
     values = ORIGINAL_PRICE_COLUMNS + ["Volume"]
-    by_day = kept.repartition("ticker", "Date")
-    return latest_version(by_day, ["ticker", "Date", "Timestamp"], ["fetched_at", "file_id", "Index"], values)
+    version = F.struct(F.col("fetched_at"), F.col("file_id"), F.col("Index"), *[typed[c].alias(c) for c in values])
+    best = F.max(F.when(typed["Datetime"].isNotNull(), version)).alias("_best")
+    out = timed.groupBy("ticker", "Date", "Timestamp").agg(best).where(F.col("_best").isNotNull())
+    return out.select("ticker", "Date", "Timestamp", *[F.col("_best")[c].alias(c) for c in values])
 
 
 def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
@@ -109,7 +130,7 @@ def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
 def clean_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame,
                session_seconds: int = SESSION_SECONDS, step_seconds: int = FILL_STEP_SECONDS) -> DataFrame:
     """Clean, gap-filled, normalised bars: one row per (ticker, Timestamp)."""
-    bars = newest_bars(kept_lines(lines, files, holidays))
+    bars = newest_bars(lines, files, holidays)
     return normalise_and_fill(bars, session_seconds, step_seconds)
 
 

@@ -24,23 +24,33 @@ def skip_nameless_files(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("file_name").startswith("-"))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Typed vendor lines with ticker and date, keeping `file_id` and `Datetime_ok`.
+def typed_values() -> dict:
+    """Typed line values, as expressions over the raw columns.
 
-    Timestamp truncates toward zero; Datetime is the strict UTC parse of the
-    text; Date is the text's day, or the sentinel day when it does not parse;
-    prices become doubles; Volume truncates to a long with null as 0.
+    Datetime is the strict UTC parse of the text; Date is the text's day, or
+    the sentinel day when it does not parse; prices become doubles; Volume
+    truncates to a long with null as 0.
     """
     parsed = parse_utc_datetime(F.col("Datetime"))
+    return {
+        "Datetime": parsed,
+        "Date": F.coalesce(F.when(parsed.isNotNull(), F.substring("Datetime", 1, 10)), F.lit(SENTINEL_DATE)),
+        **{f"{c}_o": F.col(c).cast("double") for c in ["Open", "High", "Low", "Close"]},
+        "Volume": F.coalesce(F.col("Volume").try_cast("long"), F.lit(0).cast("long")),
+    }
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Typed vendor lines with ticker and date, keeping `file_id` and `Timestamp_raw`.
+
+    Timestamp truncates toward zero; the other values are `typed_values`.
+    """
     return skip_nameless_files(lines).select(
         ticker_of_file().alias("ticker"),
         "file_id", "file_name", "Index",
         F.col("Timestamp").try_cast("long").alias("Timestamp"),
         F.col("Timestamp").alias("Timestamp_raw"),
-        parsed.alias("Datetime"),
-        F.coalesce(F.when(parsed.isNotNull(), F.substring("Datetime", 1, 10)), F.lit(SENTINEL_DATE)).alias("Date"),
-        *[F.col(c).cast("double").alias(f"{c}_o") for c in ["Open", "High", "Low", "Close"]],
-        F.coalesce(F.col("Volume").try_cast("long"), F.lit(0).cast("long")).alias("Volume"),
+        *[expr.alias(name) for name, expr in typed_values().items()],
     )
 
 
@@ -75,31 +85,29 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
 def with_fetch_time(typed: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each line's file arrival time (`fetched_at`) for version ordering."""
-    arrivals = broadcast_if_small(files.select("file_id", "fetched_at").dropDuplicates(["file_id"]))
+    # file_id is the listing's key (one row per fetched file), so this join never multiplies lines.
+    arrivals = broadcast_if_small(files.select("file_id", "fetched_at"))
     return typed.join(arrivals, on="file_id", how="left")
 
 
-def latest_version(df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """One row per key: the row largest in `order_cols` (then in the values).
-
-    A `max` over a struct is a declarative aggregate, so Spark combines
-    partial maxima map-side before the shuffle; no sort is needed.
-    """
-    best = F.max(F.struct(*[F.col(c) for c in order_cols + value_cols])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col("_best")[c].alias(c) for c in order_cols + value_cols])
-
-
 def dedupe_bars(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One raw bar per (ticker, Timestamp), from the newest delivering file.
 
     Order of preference: later `fetched_at`, then larger `file_id`, then
-    larger `Index`; exact repeats collapse.
+    larger `Index`; exact repeats collapse.  Lines are shuffled raw on the
+    key; typing (the datetime parse and casts) happens inside the
+    aggregation, so it runs spread over the reduce tasks.
     """
-    typed = with_fetch_time(typed_lines(lines).where(F.col("Timestamp").isNotNull()), files)
+    keyed = skip_nameless_files(lines).where(F.col("Timestamp").isNotNull()).select(
+        ticker_of_file().alias("ticker"), F.col("Timestamp").try_cast("long").alias("Timestamp"),
+        "file_id", "Index", "Datetime", "Open", "High", "Low", "Close", "Volume")
+    timed = with_fetch_time(keyed.repartition("ticker", "Timestamp"), files)
+    typed = typed_values()
     values = ["Date", "Open_o", "High_o", "Low_o", "Close_o", "Volume"]
-    best = latest_version(typed, ["ticker", "Timestamp"], ["fetched_at", "file_id", "Index"], values)
-    return best.select("ticker", "Timestamp", "Date", "file_id", "Open_o", "High_o", "Low_o", "Close_o", "Volume")
+    best = F.max(F.struct(F.col("fetched_at"), F.col("file_id"), F.col("Index"),
+                          *[typed[c].alias(c) for c in values])).alias("_best")
+    out = timed.groupBy("ticker", "Timestamp").agg(best)
+    return out.select("ticker", "Timestamp", *[F.col("_best")[c].alias(c) for c in ["Date", "file_id"] + values[1:]])
 
 
 # Reference SQL (DuckDB, over the raw tables as views) for the typed lines

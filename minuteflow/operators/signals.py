@@ -82,17 +82,19 @@ def _hit_rows(bars: DataFrame, hits: DataFrame, entry_col: str, offsets: int, co
 
 
 def outcome_fixed(bars: DataFrame, hits: DataFrame, horizon: int = 65, take_profit: float = 0.15,
-                  stop_loss: float = -1.0, column: str = "Close") -> DataFrame:
+                  stop_loss: float = -1.0, column: str = "Close", keep_date: bool = False) -> DataFrame:
     """Exit of a fixed take-profit / stop-loss rule over rows entry..entry+horizon-1.
 
     d_j = x_j - x_entry; the exit is the first row with d > take_profit or
     d < stop_loss, else the last row available; null d never triggers.
+    Grouping is by (ticker, Date, hit) so the (ticker, Date) partitioning of
+    the bars is reused; `keep_date` keeps Date for joins on the same key.
     """
     rows = _hit_rows(bars, hits, "end_row", horizon, column)
     entry_x = F.first(F.when(F.col("_o") == 0, F.col("_x")), ignorenulls=True)
     w_hit = Window.partitionBy("ticker", "Date", "_hit_end")
     rows = rows.withColumn("_d", F.col("_x") - entry_x.over(w_hit))
-    per_hit = rows.groupBy("ticker", "_hit_end").agg(
+    per_hit = rows.groupBy("ticker", "Date", "_hit_end").agg(
         F.sort_array(F.collect_list(F.struct(F.col("_o").alias("o"), F.col("_d").alias("d")))).alias("ds"))
     trig = F.filter("ds", lambda e: (e["d"] > take_profit) | (e["d"] < stop_loss))
     exit_o = F.coalesce(F.array_min(F.transform(trig, lambda e: e["o"])),
@@ -101,18 +103,20 @@ def outcome_fixed(bars: DataFrame, hits: DataFrame, horizon: int = 65, take_prof
     upto = F.filter("ds", lambda e: e["o"] <= F.col("exit_offset"))
     at_exit = F.filter("ds", lambda e: e["o"] == F.col("exit_offset"))
     return per_hit.select(
-        "ticker", F.col("_hit_end").alias("end"), "exit_offset",
+        "ticker", *(["Date"] if keep_date else []), F.col("_hit_end").alias("end"), "exit_offset",
         F.array_min(F.transform(upto, lambda e: e["d"])).alias("min_diff"),
         F.element_at(at_exit, 1)["d"].alias("exit_diff"))
 
 
-def tail_move(bars: DataFrame, hits: DataFrame, lookback: int = 20, column: str = "Close") -> DataFrame:
+def tail_move(bars: DataFrame, hits: DataFrame, lookback: int = 20, column: str = "Close",
+              keep_date: bool = False) -> DataFrame:
     """Value at the hit's end row minus the value `lookback` rows earlier (same day)."""
     w = day_window()
     rows = with_row_numbers(bars).select("ticker", "Date", "row_n",
                                          (F.col(column) - F.lag(column, lookback).over(w)).alias("tail_move"))
     keyed = hits.select("ticker", "Date", "end", F.col("end_row").alias("row_n"))
-    return keyed.join(rows, on=["ticker", "Date", "row_n"], how="left").select("ticker", "end", "tail_move")
+    joined = keyed.join(rows, on=["ticker", "Date", "row_n"], how="left")
+    return joined.select("ticker", *(["Date"] if keep_date else []), "end", "tail_move")
 
 
 def interval_flag(bars: DataFrame, hits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from minuteflow.config import apply_recommended
 from minuteflow.operators import (backfill, calendar, clean, custom, features, lookup, merge, patterns, quality,
                                   raw, signals, tables)
 from minuteflow.plans import defaults
-from minuteflow.schemas import CLEAN_BAR_COLUMNS, CLEAN_BAR_SCHEMA
+from minuteflow.schemas import CLEAN_BAR_COLUMNS, CLEAN_BAR_SCHEMA, DAY_BAR_KEY
 from minuteflow.sources.vendor import Tables
 
 
@@ -117,7 +117,7 @@ def delete_tickers(spark, base_dir, tickers=None):
 
 def _feature_table(t: Tables) -> DataFrame:
     bars = _clean(t)
-    return merge.update_merge(bars, features.forward_max_features(bars))
+    return merge.update_merge(bars, features.forward_max_features(bars, keep=DAY_BAR_KEY), keys=DAY_BAR_KEY)
 
 
 def update_merge_feature(spark, base_dir):
@@ -146,14 +146,14 @@ def _split_by_cutoff(t: Tables):
 def insert_only_merge(spark, base_dir):
     t = _tables(spark, base_dir)
     older, newer = _split_by_cutoff(t)
-    merged = merge.insert_only_merge(_clean(t, older), _clean(t, newer))
+    merged = merge.insert_only_merge(_clean(t, older), _clean(t, newer), keys=DAY_BAR_KEY)
     return read_bars(spark, tables.write_partitioned(merged, tables.new_snapshot(spark, "clean_bars")))
 
 
 def upsert_merge(spark, base_dir):
     t = _tables(spark, base_dir)
     older, newer = _split_by_cutoff(t)
-    merged = merge.upsert_merge(_clean(t, older), _clean(t, newer))
+    merged = merge.upsert_merge(_clean(t, older), _clean(t, newer), keys=DAY_BAR_KEY)
     return read_bars(spark, tables.write_partitioned(merged, tables.new_snapshot(spark, "clean_bars")))
 
 
@@ -386,16 +386,14 @@ def interval_flag(spark, base_dir):
 def monotone_hit_outcomes(spark, base_dir, m: int = 40):
     bars = _clean(_tables(spark, base_dir))
     hits = signals.monotone_search(bars, m)
-    fixed = signals.outcome_fixed(bars, hits)
-    moved = signals.tail_move(bars, hits)
-    numbered = signals.with_row_numbers(features.forward_max_hold(bars).join(
-        bars.select("ticker", "Timestamp", "Date"), on=["ticker", "Timestamp"]))
-    hold = hits.select("ticker", "Date", "end", F.col("end_row").alias("row_n")).join(
-        numbered.select("ticker", "Date", "row_n", "hold_max"), on=["ticker", "Date", "row_n"], how="left")
-    return (hits.select("ticker", "Date", "start", "end")
-            .join(fixed, on=["ticker", "end"], how="left")
-            .join(moved, on=["ticker", "end"], how="left")
-            .join(hold.select("ticker", "end", "hold_max"), on=["ticker", "end"], how="left")
+    fixed = signals.outcome_fixed(bars, hits, keep_date=True)
+    moved = signals.tail_move(bars, hits, keep_date=True)
+    hold = features.forward_max_hold(signals.with_row_numbers(bars), keep=("ticker", "Date", "row_n"))
+    ends = hits.select("ticker", "Date", "start", "end", F.col("end_row").alias("row_n"))
+    # Every join is on (ticker, Date, ...): the bars' day partitioning is reused, no reshuffle.
+    return (ends.join(hold, on=["ticker", "Date", "row_n"], how="left")
+            .join(fixed, on=["ticker", "Date", "end"], how="left")
+            .join(moved, on=["ticker", "Date", "end"], how="left")
             .select("ticker", "Date", "start", "end", "exit_offset", "min_diff", "exit_diff", "tail_move", "hold_max"))
 
 
@@ -436,16 +434,15 @@ def zigzag_hit_outcomes(spark, base_dir):
     hits = patterns.zigzag_search(bars)
     keyed = hits.select("ticker", "Date", "start_row", "end_row", "end_ts", "fittedslope",
                         F.col("end_ts").alias("end"))
-    fixed = signals.outcome_fixed(bars, keyed.select("ticker", "Date", "end", "end_row")).select(
-        "ticker", "end", F.col("exit_offset").alias("fixed_exit_offset"), F.col("min_diff").alias("fixed_min_diff"),
-        F.col("exit_diff").alias("fixed_exit_diff"))
+    fixed = signals.outcome_fixed(bars, keyed.select("ticker", "Date", "end", "end_row"), keep_date=True).select(
+        "ticker", "Date", "end", F.col("exit_offset").alias("fixed_exit_offset"),
+        F.col("min_diff").alias("fixed_min_diff"), F.col("exit_diff").alias("fixed_exit_diff"))
     adaptive = patterns.outcome_adaptive(bars, hits).select(
         "ticker", "Date", "end_row", F.col("exit_offset").alias("adaptive_exit_offset"),
         F.col("min_diff").alias("adaptive_min_diff"), F.col("exit_diff").alias("adaptive_exit_diff"))
-    hold = signals.with_row_numbers(features.forward_max_hold(bars).join(
-        bars.select("ticker", "Timestamp", "Date"), on=["ticker", "Timestamp"])).select(
-        "ticker", "Date", F.col("row_n").alias("end_row"), "hold_max")
-    return (keyed.join(fixed, on=["ticker", "end"], how="left")
+    hold = features.forward_max_hold(signals.with_row_numbers(bars, "end_row"), keep=("ticker", "Date", "end_row"))
+    # Every join is on (ticker, Date, ...): the bars' day partitioning is reused, no reshuffle.
+    return (keyed.join(fixed, on=["ticker", "Date", "end"], how="left")
             .join(adaptive, on=["ticker", "Date", "end_row"], how="left")
             .join(hold, on=["ticker", "Date", "end_row"], how="left")
             .drop("end"))

@@ -72,3 +72,9 @@ TYPED_BAR_COLUMNS = ["ticker", "file_name", "Index", "Timestamp", "Datetime", "D
 
 BAR_KEY = ["ticker", "Timestamp"]
 DAY_KEY = ["ticker", "Date"]
+
+# The bar key with the bar's UTC Date added.  Date is a function of Timestamp,
+# so this key matches exactly the same rows as BAR_KEY; joining and grouping on
+# it lets Spark reuse the (ticker, Date) partitioning of the clean table
+# instead of shuffling both sides again on (ticker, Timestamp).
+DAY_BAR_KEY = ["ticker", "Date", "Timestamp"]
