@@ -40,8 +40,8 @@ def gaussian_smooth(x: np.ndarray, sigma: float) -> np.ndarray:
         return np.array([], dtype=np.float64)
     w = gaussian_weights(sigma)
     radius = (len(w) - 1) // 2
-    idx = np.arange(n)[:, None] + np.arange(-radius, radius + 1)[None, :]
-    return x[reflect_index(idx, n)] @ w
+    padded = x[reflect_index(np.arange(-radius, n + radius), n)]
+    return np.convolve(padded, w[::-1], mode="valid")
 
 
 def gaussian_causal(x: np.ndarray, sigma: float) -> np.ndarray:

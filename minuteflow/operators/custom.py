@@ -1,8 +1,8 @@
 """User-supplied per-day functions: feature columns and interval searches.
 
-Both run a plain pandas function over one sorted ticker-day at a time
-(`applyInPandas`); the bar table is already partitioned by (ticker, Date),
-so grouping adds no shuffle of its own.
+Both run a plain pandas function over one sorted ticker-day at a time,
+many days per Arrow batch (`daywise.map_days`); the bar table is already
+partitioned by (ticker, Date), so this adds no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from minuteflow.config import ship_package
+from minuteflow.operators.daywise import map_days
 from minuteflow.operators.merge import update_merge
 
 INTERVAL_SCHEMA = T.StructType([
@@ -28,7 +28,6 @@ def day_feature(bars: DataFrame, func: Callable[[pd.DataFrame], pd.DataFrame], s
 
     `schema` must hold `ticker` and `Timestamp`, the merge key.
     """
-    ship_package(bars.sparkSession)
     names = [f.name for f in schema.fields]
     if "ticker" not in names or "Timestamp" not in names:
         raise ValueError("feature schema must hold ticker and Timestamp")
@@ -39,7 +38,7 @@ def day_feature(bars: DataFrame, func: Callable[[pd.DataFrame], pd.DataFrame], s
         out = func(pdf)
         return out[names]
 
-    return inputs.groupBy("ticker", "Date").applyInPandas(run, schema)
+    return map_days(inputs, run, schema)
 
 
 def add_feature(bars: DataFrame, func, schema: T.StructType, columns=None) -> DataFrame:
@@ -56,7 +55,6 @@ def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], sp
     the scan jumps span + 1 rows ahead.  `lookback`, when given, hands the
     predicate only the last `lookback` rows of each prefix.
     """
-    ship_package(bars.sparkSession)
     inputs = bars.select(*columns) if columns else bars
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -73,7 +71,7 @@ def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], sp
             c += 1
         return pd.DataFrame(found, columns=["ticker", "Date", "start", "end"])
 
-    return inputs.groupBy("ticker", "Date").applyInPandas(run, INTERVAL_SCHEMA)
+    return map_days(inputs, run, INTERVAL_SCHEMA)
 
 
 def running_vwap(pdf: pd.DataFrame) -> pd.DataFrame:

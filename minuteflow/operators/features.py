@@ -4,7 +4,7 @@ Every feature is a window over `partitionBy(ticker, Date).orderBy(Timestamp)`;
 the clean table is already hash-partitioned that way, so these add a sort at
 most.  Gaussian smoothing is a convolution with reflected edges, which has
 no efficient columnar form (hundreds of weighted terms per row), so it runs
-as numpy over one ticker-day per call (`applyInPandas`, Arrow batches).
+as numpy over one ticker-day per call, many days per Arrow batch (`daywise.map_days`).
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minuteflow.config import ship_package
 from minuteflow.functions import kernels
 from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql
 from minuteflow.operators.calendar import business_day_sql, business_days_only, with_session_bounds
 from minuteflow.operators.clean import CLEAN_BARS_CTE
+from minuteflow.operators.daywise import map_days
 
 FORWARD_WINDOWS = [10, 20, 50, 75, 100, 150, 200]
 
@@ -128,10 +128,8 @@ def _with_nulls(df: DataFrame, cols) -> DataFrame:
 
 def gaussian_smooth(bars: DataFrame, sigmas=kernels.SMOOTHING_SIGMAS, column: str = "Close") -> DataFrame:
     """gauss{s} per bar: the day's closes smoothed with reflected edges (null if any close is null)."""
-    ship_package(bars.sparkSession)
     schema = "ticker string, Timestamp long, " + ", ".join(f"gauss{s} double" for s in sigmas)
-    out = (bars.select("ticker", "Date", "Timestamp", column)
-           .groupBy("ticker", "Date").applyInPandas(_smooth_day(sigmas, column), schema))
+    out = map_days(bars.select("ticker", "Date", "Timestamp", column), _smooth_day(sigmas, column), schema)
     return _with_nulls(out, [f"gauss{s}" for s in sigmas])
 
 
@@ -149,10 +147,8 @@ def _causal_day(sigma, column):
 
 def gaussian_causal(bars: DataFrame, sigma: float = 3, column: str = "Close") -> DataFrame:
     """Smoothed close from earlier bars only: filter of rows 0..i-1, last element."""
-    ship_package(bars.sparkSession)
-    out = (bars.select("ticker", "Date", "Timestamp", column)
-           .groupBy("ticker", "Date").applyInPandas(_causal_day(sigma, column),
-                                                    "ticker string, Timestamp long, gauss_causal double"))
+    out = map_days(bars.select("ticker", "Date", "Timestamp", column), _causal_day(sigma, column),
+                   "ticker string, Timestamp long, gauss_causal double")
     return _with_nulls(out, ["gauss_causal"])
 
 
@@ -183,10 +179,8 @@ def tail_blend(bars: DataFrame, base_sigma: float = 20, n_tail: int = 16, column
     weighted blend of sigma 2..9 smoothings, shifting weight to narrower
     kernels near the end (weights from `kernels.tail_blend_weights`).
     """
-    ship_package(bars.sparkSession)
-    out = (bars.select("ticker", "Date", "Timestamp", column)
-           .groupBy("ticker", "Date").applyInPandas(_blend_day(base_sigma, column, n_tail),
-                                                    "ticker string, Timestamp long, blended double"))
+    out = map_days(bars.select("ticker", "Date", "Timestamp", column), _blend_day(base_sigma, column, n_tail),
+                   "ticker string, Timestamp long, blended double")
     return _with_nulls(out, ["blended"])
 
 

@@ -8,7 +8,7 @@ difference count.  The day is scanned greedily: a match at window end i
 skips to i + window.
 
 The matcher is a data-dependent loop with early exit, so it runs as numpy
-and plain Python over one ticker-day per call (`applyInPandas`).  All the
+and plain Python over one ticker-day per call (`daywise.map_days`).  All the
 smoothing and line fits of one day are computed at once as matrix
 products; the loop only walks the leg rules.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
 from minuteflow.functions import kernels
+from minuteflow.operators.daywise import map_days
 
 # Leg rules of the default matcher, in search order (latest leg first):
 # (lower share, upper share, direction) of the 99 first differences.
@@ -167,10 +168,8 @@ def zigzag_search(bars: DataFrame, rules: ZigzagRules | None = None, column: str
 
     `end_row` is the first row after the window (the entry row of a trade).
     """
-    ship_package(bars.sparkSession)
     rules = rules or ZigzagRules()
-    return (bars.select("ticker", "Date", "Timestamp", column)
-            .groupBy("ticker", "Date").applyInPandas(_search_day(rules, column), HIT_SCHEMA))
+    return map_days(bars.select("ticker", "Date", "Timestamp", column), _search_day(rules, column), HIT_SCHEMA)
 
 
 def rising_zigzag_hits(hits: DataFrame, years=None) -> DataFrame:
