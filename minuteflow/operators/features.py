@@ -290,6 +290,14 @@ WITH {CLEAN_BARS_CTE}
 SELECT ticker, "Timestamp", {", ".join(_forward_max_sql(w) for w in FORWARD_WINDOWS)} FROM clean_bars
 """
 
+# The clean bars with the forward maxima merged in by (ticker, Timestamp), as a CTE named feature_table.
+FEATURE_TABLE_CTE = f"""{CLEAN_BARS_CTE},
+forward_max AS (
+  SELECT ticker, "Timestamp", {", ".join(_forward_max_sql(w) for w in FORWARD_WINDOWS)} FROM clean_bars),
+feature_table AS (
+  SELECT c.*, {", ".join(f"f.max_{w}" for w in FORWARD_WINDOWS)}
+  FROM clean_bars c LEFT JOIN forward_max f ON f.ticker = c.ticker AND f."Timestamp" = c."Timestamp")"""
+
 FORWARD_MAX_HOLD_SQL = f"""
 WITH {CLEAN_BARS_CTE}
 SELECT ticker, "Timestamp", max("Close") OVER ({_DAY} ROWS BETWEEN CURRENT ROW AND 64 FOLLOWING) - "Close" AS hold_max

@@ -273,17 +273,34 @@ SELECT h.ticker, h."end", l.tail_move
 FROM hits h LEFT JOIN lagged l ON l.ticker = h.ticker AND l."Date" = h."Date" AND l.c = h.end_row
 """
 
-OUTCOME_FIXED_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE},
+# Fixed-exit outcome of each monotone hit, as a CTE named fixed (after MONOTONE_SEARCH_CTE).
+FIXED_OUTCOME_CTE = """
 j AS (SELECT h.ticker, h."end", b.c - h.end_row AS o, b."Close" - e."Close" AS d
       FROM hits h
       JOIN steps b ON b.ticker = h.ticker AND b."Date" = h."Date" AND b.c BETWEEN h.end_row AND h.end_row + 64
       JOIN steps e ON e.ticker = h.ticker AND e."Date" = h."Date" AND e.c = h.end_row),
 ex AS (SELECT ticker, "end", COALESCE(min(o) FILTER (WHERE d > 0.15 OR d < -1), max(o)) AS exit_offset
-       FROM j GROUP BY ALL)
-SELECT ex.ticker, ex."end", CAST(ex.exit_offset AS INTEGER) AS exit_offset,
-       min(j.d) FILTER (WHERE j.o <= ex.exit_offset) AS min_diff, max(j.d) FILTER (WHERE j.o = ex.exit_offset) AS exit_diff
-FROM ex JOIN j ON j.ticker = ex.ticker AND j."end" = ex."end"
-GROUP BY ex.ticker, ex."end", ex.exit_offset
+       FROM j GROUP BY ALL),
+fixed AS (
+  SELECT ex.ticker, ex."end", CAST(ex.exit_offset AS INTEGER) AS exit_offset,
+         min(j.d) FILTER (WHERE j.o <= ex.exit_offset) AS min_diff,
+         max(j.d) FILTER (WHERE j.o = ex.exit_offset) AS exit_diff
+  FROM ex JOIN j ON j.ticker = ex.ticker AND j."end" = ex."end"
+  GROUP BY ex.ticker, ex."end", ex.exit_offset)"""
+
+OUTCOME_FIXED_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE},{FIXED_OUTCOME_CTE}
+SELECT * FROM fixed
+"""
+
+MONOTONE_HIT_OUTCOMES_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE},{FIXED_OUTCOME_CTE},
+lagged AS (SELECT ticker, "Date", c, "Close" - lag("Close", 20) OVER ({_DAY}) AS tail_move FROM steps),
+hold AS (SELECT ticker, "Date", c, max("Close") OVER ({_DAY} ROWS BETWEEN CURRENT ROW AND 64 FOLLOWING) - "Close"
+                AS hold_max FROM steps)
+SELECT h.ticker, h."Date", h.start, h."end", f.exit_offset, f.min_diff, f.exit_diff, l.tail_move, hd.hold_max
+FROM hits h
+LEFT JOIN fixed f ON f.ticker = h.ticker AND f."end" = h."end"
+LEFT JOIN lagged l ON l.ticker = h.ticker AND l."Date" = h."Date" AND l.c = h.end_row
+LEFT JOIN hold hd ON hd.ticker = h.ticker AND hd."Date" = h."Date" AND hd.c = h.end_row
 """
 
 INTERVAL_FLAG_SQL = f"""WITH RECURSIVE {MONOTONE_SEARCH_CTE}

@@ -201,7 +201,7 @@ def first_n_rows_per_day(spark, base_dir, n: int = 360):
 def quality_filtered_bars(spark, base_dir):
     bars = _clean(_tables(spark, base_dir))
     good = quality.day_quality(bars).where("quality").select("ticker", "Date")
-    return bars.join(good, on=["ticker", "Date"], how="left_semi")
+    return bars.join(good, on=["ticker", "Date"], how="left_semi").select(*bars.columns)
 
 
 # ---------------------------------------------------------------- quality analytics
@@ -446,3 +446,39 @@ def zigzag_hit_outcomes(spark, base_dir):
             .join(adaptive, on=["ticker", "Date", "end_row"], how="left")
             .join(hold, on=["ticker", "Date", "end_row"], how="left")
             .drop("end"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) of composed jobs
+
+UPDATE_MERGE_FEATURE_SQL = f"WITH {features.FEATURE_TABLE_CTE}\nSELECT * FROM feature_table"
+
+DROP_FEATURE_COLUMN_SQL = f"WITH {features.FEATURE_TABLE_CTE}\nSELECT * EXCLUDE (max_200) FROM feature_table"
+
+CAST_FEATURE_COLUMN_SQL = (f"WITH {features.FEATURE_TABLE_CTE}\n"
+                           "SELECT * REPLACE (CAST(max_10 AS FLOAT) AS max_10) FROM feature_table")
+
+# Split at the table's last Date: older rows carry the features, the last day is plain bars.
+UNION_ALIGN_SQL = f"""WITH {features.FEATURE_TABLE_CTE},
+split AS (SELECT max("Date") AS d FROM clean_bars)
+SELECT * FROM feature_table WHERE "Date" < (SELECT d FROM split)
+UNION ALL BY NAME
+SELECT * FROM clean_bars WHERE "Date" >= (SELECT d FROM split)
+"""
+
+DATE_RANGE_SCAN_SQL = clean.CLEAN_BARS_SQL
+
+QUALITY_FILTERED_BARS_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+good AS (SELECT ticker, "Date" FROM ({quality.DAY_QUALITY_SQL}) WHERE quality)
+SELECT c.* FROM clean_bars c
+WHERE EXISTS (SELECT 1 FROM good g WHERE g.ticker = c.ticker AND g."Date" = c."Date")
+"""
+
+# The ticker with the most vendor lines (ties: smallest name), on its last Date.
+DAY_TICKER_LOOKUP_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+busiest AS (SELECT split_part(file_name, '-', 1) AS ticker FROM vendor_bars WHERE NOT starts_with(file_name, '-')
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+last_day AS (SELECT max("Date") AS d FROM clean_bars WHERE ticker = (SELECT ticker FROM busiest))
+SELECT * FROM clean_bars
+WHERE ticker = (SELECT ticker FROM busiest) AND "Date" = (SELECT d FROM last_day)
+ORDER BY Datetime
+"""

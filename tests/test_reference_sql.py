@@ -47,6 +47,14 @@ CASES = {
     "latest_file_per_ticker": backfill.LATEST_FILE_PER_TICKER_SQL,
     "file_batches": backfill.FILE_BATCHES_SQL,
     "stable_shard": backfill.STABLE_SHARD_SQL,
+    "monotone_hit_outcomes": signals.MONOTONE_HIT_OUTCOMES_SQL,
+    "update_merge_feature": jobs.UPDATE_MERGE_FEATURE_SQL,
+    "drop_feature_column": jobs.DROP_FEATURE_COLUMN_SQL,
+    "cast_feature_column": jobs.CAST_FEATURE_COLUMN_SQL,
+    "union_align": jobs.UNION_ALIGN_SQL,
+    "date_range_scan": jobs.DATE_RANGE_SCAN_SQL,
+    "quality_filtered_bars": jobs.QUALITY_FILTERED_BARS_SQL,
+    "day_ticker_lookup": jobs.DAY_TICKER_LOOKUP_SQL,
 }
 
 
