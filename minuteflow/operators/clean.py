@@ -183,3 +183,8 @@ clean_bars AS (
   FROM filled)"""
 
 CLEAN_BARS_SQL = f"WITH {CLEAN_BARS_CTE}\nSELECT * FROM clean_bars"
+
+
+def clean_bars_over(lines_relation: str) -> str:
+    """Reference SQL (a full query) of the clean bars over another relation of vendor lines."""
+    return f"WITH {CLEAN_BARS_CTE.replace('FROM vendor_bars', f'FROM {lines_relation}')}\nSELECT * FROM clean_bars"

@@ -482,3 +482,54 @@ SELECT * FROM clean_bars
 WHERE ticker = (SELECT ticker FROM busiest) AND "Date" = (SELECT d FROM last_day)
 ORDER BY Datetime
 """
+
+# Lines split at the cutoff (first arrival of a re-fetch file, else the last arrival), cleaned apart.
+_CUTOFF_SPLIT_CTE = f"""cutoff AS (
+  SELECT COALESCE((SELECT min(fetched_at) FROM vendor_files WHERE fetch_kind = 'refetch'),
+                  (SELECT max(fetched_at) FROM vendor_files)) AS c),
+older_lines AS (SELECT * FROM vendor_bars
+                WHERE file_id IN (SELECT file_id FROM vendor_files WHERE fetched_at < (SELECT c FROM cutoff))),
+newer_lines AS (SELECT * FROM vendor_bars
+                WHERE file_id IN (SELECT file_id FROM vendor_files WHERE fetched_at >= (SELECT c FROM cutoff))),
+target AS ({clean.clean_bars_over('older_lines')}),
+source AS ({clean.clean_bars_over('newer_lines')})"""
+
+INSERT_ONLY_MERGE_SQL = f"""WITH {_CUTOFF_SPLIT_CTE}
+SELECT * FROM target
+UNION ALL
+SELECT * FROM source s
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.ticker = s.ticker AND t."Timestamp" = s."Timestamp")
+"""
+
+UPSERT_MERGE_SQL = f"""WITH {_CUTOFF_SPLIT_CTE}
+SELECT * FROM source
+UNION ALL
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.ticker = t.ticker AND s."Timestamp" = t."Timestamp")
+"""
+
+NOT_YET_COMPLETE_DAYS_SQL = f"""WITH {_CUTOFF_SPLIT_CTE},
+{raw.TYPED_LINES_CTE.strip().replace('FROM vendor_bars', 'FROM newer_lines')},
+pairs AS (SELECT DISTINCT file_id, ticker, COALESCE(strftime(dt, '%Y-%m-%d'), '{raw.SENTINEL_DATE}') AS "Date"
+          FROM typed_lines),
+existing AS (SELECT ticker, "Date", count(*) AS n FROM target WHERE NOT interpolate GROUP BY ALL)
+SELECT p.file_id, p.ticker, p."Date", COALESCE(e.n, 0) AS n_existing
+FROM pairs p LEFT JOIN existing e ON e.ticker = p.ticker AND e."Date" = p."Date"
+WHERE {calendar.business_day_sql('CAST(p."Date" AS DATE)')} AND COALESCE(e.n, 0) <= 140
+"""
+
+HIGH_WATER_MARKS_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+targets AS ({backfill.TICKER_TARGETS_SQL.strip()}),
+held AS (SELECT ticker, min(Datetime) AS min_datetime, max(Datetime) AS max_datetime FROM clean_bars GROUP BY ticker)
+SELECT t.ticker, h.min_datetime, h.max_datetime,
+       COALESCE(h.max_datetime, TIMESTAMP '{backfill.HISTORY_START}') AS next_start
+FROM targets t LEFT JOIN held h ON h.ticker = t.ticker
+"""
+
+COMPACT_TABLE_SQL = clean.CLEAN_BARS_SQL
+
+DELETE_TICKERS_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+busiest AS (SELECT split_part(file_name, '-', 1) AS ticker FROM vendor_bars WHERE NOT starts_with(file_name, '-')
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT * FROM clean_bars WHERE ticker <> (SELECT ticker FROM busiest)
+"""

@@ -55,6 +55,12 @@ CASES = {
     "date_range_scan": jobs.DATE_RANGE_SCAN_SQL,
     "quality_filtered_bars": jobs.QUALITY_FILTERED_BARS_SQL,
     "day_ticker_lookup": jobs.DAY_TICKER_LOOKUP_SQL,
+    "insert_only_merge": jobs.INSERT_ONLY_MERGE_SQL,
+    "upsert_merge": jobs.UPSERT_MERGE_SQL,
+    "not_yet_complete_days": jobs.NOT_YET_COMPLETE_DAYS_SQL,
+    "high_water_marks": jobs.HIGH_WATER_MARKS_SQL,
+    "compact_table": jobs.COMPACT_TABLE_SQL,
+    "delete_tickers": jobs.DELETE_TICKERS_SQL,
 }
 
 
