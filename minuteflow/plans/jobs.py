@@ -533,3 +533,32 @@ busiest AS (SELECT split_part(file_name, '-', 1) AS ticker FROM vendor_bars WHER
             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
 SELECT * FROM clean_bars WHERE ticker <> (SELECT ticker FROM busiest)
 """
+
+# Run time = the latest requested window end; windows of 120 days step back from it.
+BACKFILL_PLAN_SQL = f"""WITH marks AS ({HIGH_WATER_MARKS_SQL.strip()}),
+run AS (SELECT epoch_us(max(window_end)) AS r FROM vendor_files),
+sized AS (SELECT ticker, (SELECT r FROM run) AS r, epoch_us(next_start) AS s FROM marks),
+plan AS (SELECT ticker, r, unnest(range(0, CAST(ceil((r - s) / {backfill.WINDOW_DAYS * backfill.MICROS_PER_DAY})
+                                                 AS BIGINT))) AS k
+         FROM sized WHERE r > s)
+SELECT ticker, CAST(k AS INTEGER) AS k,
+       make_timestamp(r - (k + 1) * {backfill.WINDOW_DAYS * backfill.MICROS_PER_DAY}) AS window_start,
+       make_timestamp(r - k * {backfill.WINDOW_DAYS * backfill.MICROS_PER_DAY}) AS window_end
+FROM plan
+"""
+
+ALL_DAYS_PRESENT_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+plan AS ({BACKFILL_PLAN_SQL.strip()}),
+days AS (SELECT ticker, k, CAST(d AS DATE) AS d
+         FROM (SELECT ticker, k, unnest(generate_series(CAST(window_start AS DATE), CAST(window_end AS DATE),
+                                                        INTERVAL 1 DAY)) AS d FROM plan)),
+open_days AS (SELECT * FROM days WHERE {calendar.business_day_sql('d')}),
+held AS (SELECT DISTINCT ticker, "Date" FROM clean_bars),
+counted AS (
+  SELECT p.ticker, p.k, count(o.d) AS n_expected, count(h.ticker) AS n_present
+  FROM plan p
+  LEFT JOIN open_days o ON o.ticker = p.ticker AND o.k = p.k
+  LEFT JOIN held h ON h.ticker = o.ticker AND h."Date" = strftime(o.d, '%Y-%m-%d')
+  GROUP BY p.ticker, p.k)
+SELECT ticker, k, n_expected, n_present, n_expected = n_present AS complete FROM counted
+"""

@@ -61,6 +61,8 @@ CASES = {
     "high_water_marks": jobs.HIGH_WATER_MARKS_SQL,
     "compact_table": jobs.COMPACT_TABLE_SQL,
     "delete_tickers": jobs.DELETE_TICKERS_SQL,
+    "backfill_plan": jobs.BACKFILL_PLAN_SQL,
+    "all_days_present": jobs.ALL_DAYS_PRESENT_SQL,
 }
 
 
