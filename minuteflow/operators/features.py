@@ -19,6 +19,7 @@ from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql
 from minuteflow.operators.calendar import business_day_sql, business_days_only, with_session_bounds
 from minuteflow.operators.clean import CLEAN_BARS_CTE
 from minuteflow.operators.daywise import map_days
+from minuteflow.operators.raw import DEDUPE_BARS_CTE
 
 FORWARD_WINDOWS = [10, 20, 50, 75, 100, 150, 200]
 
@@ -340,3 +341,24 @@ SELECT f.ticker, f."Date", f.n, f.slope, f.my - f.slope * f.mx AS intercept,
 FROM f JOIN r ON f.ticker = r.ticker AND f."Date" = r."Date"
 GROUP BY f.ticker, f."Date", f.n, f.slope, f.my, f.mx
 """
+
+_HOURS = 'PARTITION BY ticker, "Date", hour ORDER BY "Timestamp"'
+
+GOOD_HOURS_FILTER_SQL = f"""
+WITH {DEDUPE_BARS_CTE},
+r AS (SELECT ticker, "Date", "Timestamp", Close_o, CAST(trunc(("Timestamp" % 86400) / 3600) AS INTEGER) AS hour,
+             {open_epoch_sql('CAST("Date" AS DATE)')} AS open_ts
+      FROM dedupe_bars WHERE {business_day_sql('CAST("Date" AS DATE)')}),
+g AS (SELECT ticker, "Date", hour, ("Timestamp" - lag("Timestamp") OVER ({_HOURS})) / 60.0 AS gap FROM r),
+ok AS (SELECT ticker, "Date", hour FROM g GROUP BY ALL HAVING count(*) >= 47 AND COALESCE(max(gap), 0) <= 4),
+up AS (SELECT ticker, "Date", hour FROM (
+         SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY hour) AS rk FROM ok WHERE hour >= 15)
+       WHERE hour - 14 = rk),
+down AS (SELECT ticker, "Date", hour FROM (
+           SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY hour DESC) AS rk FROM ok WHERE hour <= 15)
+         WHERE 16 - hour = rk),
+good AS (SELECT * FROM up UNION SELECT * FROM down)
+SELECT r.ticker, r."Timestamp", r.Close_o FROM r
+WHERE EXISTS (SELECT 1 FROM good WHERE good.ticker = r.ticker AND good."Date" = r."Date" AND good.hour = r.hour)
+   OR (r."Timestamp" >= r.open_ts AND r."Timestamp" < r.open_ts + 1800)
+"""

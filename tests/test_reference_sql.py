@@ -63,6 +63,7 @@ CASES = {
     "delete_tickers": jobs.DELETE_TICKERS_SQL,
     "backfill_plan": jobs.BACKFILL_PLAN_SQL,
     "all_days_present": jobs.ALL_DAYS_PRESENT_SQL,
+    "good_hours_filter": features.GOOD_HOURS_FILTER_SQL,
 }
 
 
