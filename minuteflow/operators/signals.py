@@ -334,3 +334,36 @@ FROM matched p JOIN b x ON x.ticker = p.ticker AND x."Date" = p."Date" AND x.n =
 
 
 RULE_INTERVALS_SQL = _rule_intervals_sql("slope < 0")
+
+# Second rule as an explicit row-by-row walk (recursive CTE): holding after row n is
+# (not holding before and E[n]) or (holding before and not X[n]).
+RULE_INTERVALS_V2_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+s AS (SELECT ticker, "Date", "Timestamp", Close_o, CAST(row_number() OVER ({_DAY}) - 1 AS INTEGER) AS n,
+             CASE WHEN row_number() OVER ({_DAY}) - 1 >= 5
+                  THEN 1000.0 * ("Close" - lag("Close", 5) OVER ({_DAY}))
+                       / (("Timestamp" - lag("Timestamp", 5) OVER ({_DAY})) / 60.0) END AS slope
+      FROM clean_bars),
+f AS (SELECT *, COALESCE(count(slope) OVER ({_DAY} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) = 10
+                         AND avg(slope) OVER ({_DAY} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) > 5, FALSE) AS e,
+             COALESCE(slope < 0, FALSE) AS x
+      FROM s),
+walk AS (
+  SELECT ticker, "Date", n, e AS holding FROM f WHERE n = 0
+  UNION ALL
+  SELECT f.ticker, f."Date", f.n, CASE WHEN w.holding THEN NOT f.x ELSE f.e END
+  FROM walk w JOIN f ON f.ticker = w.ticker AND f."Date" = w."Date" AND f.n = w.n + 1),
+steps AS (SELECT *, COALESCE(lag(holding) OVER (PARTITION BY ticker, "Date" ORDER BY n), FALSE) AS before FROM walk),
+entries AS (SELECT ticker, "Date", n FROM steps WHERE holding AND NOT before),
+matched AS (
+  SELECT e.*, COALESCE((SELECT min(x.n) FROM steps x WHERE x.ticker = e.ticker AND x."Date" = e."Date"
+                                                         AND x.n > e.n AND NOT x.holding),
+                       (SELECT max(x.n) FROM steps x WHERE x.ticker = e.ticker AND x."Date" = e."Date")) AS sold_n
+  FROM entries e)
+SELECT m.ticker, m."Date", m.n AS row_n_bought, m.sold_n AS row_n_sold,
+       make_timestamp(p."Timestamp" * 1000000) AS bought_time, make_timestamp(x."Timestamp" * 1000000) AS sold_time,
+       p.Close_o AS bought_price, x.Close_o AS sold_price, 100.0 * (x.Close_o - p.Close_o) / p.Close_o AS per_gain
+FROM matched m
+JOIN f p ON p.ticker = m.ticker AND p."Date" = m."Date" AND p.n = m.n
+JOIN f x ON x.ticker = m.ticker AND x."Date" = m."Date" AND x.n = m.sold_n
+"""

@@ -64,6 +64,7 @@ CASES = {
     "backfill_plan": jobs.BACKFILL_PLAN_SQL,
     "all_days_present": jobs.ALL_DAYS_PRESENT_SQL,
     "good_hours_filter": features.GOOD_HOURS_FILTER_SQL,
+    "rule_intervals_v2": signals.RULE_INTERVALS_V2_SQL,
 }
 
 
