@@ -367,3 +367,30 @@ FROM matched m
 JOIN f p ON p.ticker = m.ticker AND p."Date" = m."Date" AND p.n = m.n
 JOIN f x ON x.ticker = m.ticker AND x."Date" = m."Date" AND x.n = m.sold_n
 """
+
+# Yearly backtest of both rules on the ticker with the most vendor lines (ties: smallest name).
+RULE_YEAR_SUMMARY_SQL = f"""
+WITH bull AS ({_rule_intervals_sql("slope < 0").strip()}),
+bear AS ({_rule_intervals_sql("slope > 0").strip()}),
+{CLEAN_BARS_CTE},
+busiest AS (SELECT split_part(file_name, '-', 1) AS ticker FROM vendor_bars WHERE NOT starts_with(file_name, '-')
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+days AS (SELECT DISTINCT "Date" FROM clean_bars WHERE ticker = (SELECT ticker FROM busiest)),
+per_day AS (
+  SELECT d."Date",
+         COALESCE((SELECT sum(per_gain) FROM bull b WHERE b.ticker = (SELECT ticker FROM busiest)
+                   AND b."Date" = d."Date"), 0) AS bull_sum_gain,
+         COALESCE((SELECT sum(per_gain) FROM bear b WHERE b.ticker = (SELECT ticker FROM busiest)
+                   AND b."Date" = d."Date"), 0) AS bear_sum_gain,
+         (SELECT count(*) FROM bull b WHERE b.ticker = (SELECT ticker FROM busiest) AND b."Date" = d."Date") AS bull_bets,
+         (SELECT count(*) FROM bear b WHERE b.ticker = (SELECT ticker FROM busiest) AND b."Date" = d."Date") AS bear_bets
+  FROM days d)
+SELECT CAST(year(CAST("Date" AS DATE)) AS INTEGER) AS year,
+       avg(bull_sum_gain) AS mean_bull_sum_gain, avg(bear_sum_gain) AS mean_bear_sum_gain,
+       avg(bull_bets) AS mean_bull_bets, avg(bear_bets) AS mean_bear_bets,
+       avg(CASE WHEN bull_sum_gain > 0 THEN 1.0 ELSE 0.0 END) AS mean_bull_won,
+       avg(CASE WHEN bear_sum_gain < 0 THEN 1.0 ELSE 0.0 END) AS mean_bear_won,
+       avg(CASE WHEN bull_sum_gain - bear_sum_gain > 0 THEN 1.0 ELSE 0.0 END) AS mean_overall_won,
+       min(bull_sum_gain) AS min_bull_sum_gain, max(bear_sum_gain) AS max_bear_sum_gain, count(*) AS n_days
+FROM per_day GROUP BY 1
+"""

@@ -65,6 +65,7 @@ CASES = {
     "all_days_present": jobs.ALL_DAYS_PRESENT_SQL,
     "good_hours_filter": features.GOOD_HOURS_FILTER_SQL,
     "rule_intervals_v2": signals.RULE_INTERVALS_V2_SQL,
+    "rule_year_summary": signals.RULE_YEAR_SUMMARY_SQL,
 }
 
 
