@@ -1,16 +1,18 @@
 """The ingest clean: vendor lines to gap-filled, normalised minute bars.
 
-Plan, with a single shuffle over the raw lines:
+Plan, with one shuffle of the raw lines and one of the deduplicated bars:
 
 1. map side, cheap work only: drop nameless files and null Timestamps,
    Timestamp = floor of the epoch, Date = its UTC day, drop weekends;
-2. hash-partition the untyped lines by (ticker, Date);
+2. hash-partition the untyped lines by the bar key (ticker, Date, Timestamp),
+   so the many copies of a re-fetched ticker spread over all tasks;
 3. drop exchange holidays (anti join against the broadcast holiday list),
-   attach file arrival times (broadcast), and keep per Timestamp the version
-   from the newest file with a struct max (latest fetched_at, file_id,
-   Index) that also types the values and skips unparsable Datetime text;
-4. one window pass per ticker-day (already partitioned, no new exchange):
-   base = first Open of the day, next bar's time and values;
+   attach file arrival times (broadcast), and keep per bar the version from
+   the newest file with a struct max (latest fetched_at, file_id, Index)
+   that also types the values and skips unparsable Datetime text;
+4. one exchange of the deduplicated bars on (ticker, Date), then one window
+   pass per ticker-day: base = first Open of the day, next bar's time and
+   values;
 5. every bar becomes itself plus the linear fills toward the next bar when
    both lie inside the regular session: one `explode`, which keeps the
    (ticker, Date) partitioning for later per-day windows.
@@ -48,16 +50,21 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 
 
 def newest_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One typed bar per (ticker, Timestamp) on business days, partitioned by (ticker, Date).
-
-    Lines go through one exchange on (ticker, Date).  After it, non-trading
-    days are dropped (broadcast anti join), the file arrival time is attached
-    (broadcast join) and the newest version is chosen with a struct `max`
-    that also types the values and skips lines whose Datetime text does not
-    parse, so that work runs spread over the reduce tasks.
+    """One typed bar per (ticker, Timestamp) on business days.
+
+    Raw lines are shuffled on the full bar key (ticker, Date, Timestamp), not
+    on the day: a ticker fetched in full many times over can hold a large
+    share of all lines, and keyed by day all copies of its busy days would
+    meet in one task each; keyed by bar, a group holds only the copies of one
+    bar.  After the exchange, non-trading days are dropped (broadcast anti
+    join), the file arrival time is attached (broadcast join) and the newest
+    version is chosen with a struct `max` that also types the values and
+    skips lines whose Datetime text does not parse, so that work runs spread
+    over the reduce tasks.  The deduplicated bars (one row per bar) are then
+    small enough to shuffle again by day for the window passes.
     """
-    by_day = kept_lines(lines).repartition("ticker", "Date")
-    timed = with_fetch_time(business_days_only(by_day, holidays), files)
+    by_bar = kept_lines(lines).repartition("ticker", "Date", "Timestamp")
+    timed = with_fetch_time(business_days_only(by_bar, holidays), files)
     typed = typed_values()
     values = ORIGINAL_PRICE_COLUMNS + ["Volume"]
     version = F.struct(F.col("fetched_at"), F.col("file_id"), F.col("Index"), *[typed[c].alias(c) for c in values])
