@@ -117,7 +117,9 @@ def delete_tickers(spark, base_dir, tickers=None):
 
 def _feature_table(t: Tables) -> DataFrame:
     bars = _clean(t)
-    return merge.update_merge(bars, features.forward_max_features(bars, keep=DAY_BAR_KEY), keys=DAY_BAR_KEY)
+    # The key check runs inside the merge: the features are computed once, and a duplicate fails the write.
+    return merge.update_merge(bars, features.forward_max_features(bars, keep=DAY_BAR_KEY), keys=DAY_BAR_KEY,
+                              check="inline")
 
 
 def update_merge_feature(spark, base_dir):

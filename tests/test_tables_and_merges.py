@@ -62,6 +62,10 @@ def test_update_merge_semantics(spark):
     dup = spark.createDataFrame([("A", 1, 1.0), ("A", 1, 2.0)], "ticker string, Timestamp long, f double")
     with pytest.raises(merge.DuplicateKeyError):
         merge.update_merge(target, dup)
+    with pytest.raises(Exception, match=merge.DUPLICATE_KEY_MESSAGE):
+        merge.update_merge(target, dup, check="inline").collect()
+    inline = sorted(tuple(r) for r in merge.update_merge(target, source, check="inline").collect())
+    assert inline == out
     source2 = spark.createDataFrame([("A", 2, 9.0)], "ticker string, Timestamp long, x double")
     assert sorted(tuple(r) for r in merge.update_merge(target, source2).collect()) == [
         ("A", 1, 1.0), ("A", 2, 9.0), ("B", 1, 3.0)]
