@@ -42,8 +42,11 @@ def day_feature(bars: DataFrame, func: Callable[[pd.DataFrame], pd.DataFrame], s
 
 
 def add_feature(bars: DataFrame, func, schema: T.StructType, columns=None) -> DataFrame:
-    """The bar table with the function's columns merged in by (ticker, Timestamp)."""
-    return update_merge(bars, day_feature(bars, func, schema, columns))
+    """The bar table with the function's columns merged in by (ticker, Timestamp).
+
+    The key check runs inside the merge, so the user function runs once.
+    """
+    return update_merge(bars, day_feature(bars, func, schema, columns), check="inline")
 
 
 def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], span: int = 40,
