@@ -28,6 +28,7 @@ RECOMMENDED_CONF = {
 BROADCAST_MAX_ROWS = 2_000_000
 
 _row_counts: dict[int, int] = {}
+_own_roots: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "minuteflow",
@@ -53,18 +54,19 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 
     It is the cluster's `spark.checkpoint.dir`.  Only a local-mode session
-    without that setting gets a fresh temporary folder of its own.
+    without that setting gets a fresh temporary folder, the same one for the
+    whole application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="minuteflow-")
+        app = spark.sparkContext.applicationId
+        if app not in _own_roots:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            _own_roots[app] = tempfile.mkdtemp(prefix="minuteflow-")
+        root = _own_roots[app]
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
