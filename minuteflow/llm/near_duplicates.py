@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
 from minuteflow.llm.graph import components
-from minuteflow.llm.text import mix, stored, word_hashes
+from minuteflow.llm.text import mix, pieces, stored, word_hashes
 
 SAMPLE = 32  # tokens of a set compared before the exact test
 FREQUENT = 64  # texts per token bucket from which a token counts as frequent
@@ -72,7 +72,7 @@ def _unlists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, node (hash of the whole set, null if empty) and the set's extended prefix."""
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, nodes, heads = [], [], []
             for s in token_sets(batch.column("text"), width):
                 # At most this many tokens of the set are missing from a set it is linked with.
@@ -223,7 +223,7 @@ def _verified(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
               .select("doc_id", "node", "component", mates.alias("mates")))
 
     def sets(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("component"), batch.column("mates"), _lists(list(token_sets(batch.column("text"), width)))],
                 ["node", "component", "mates", "tokens"])

@@ -6,6 +6,8 @@ tab, line feed, vertical tab, form feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +94,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
+def pieces(batches: Iterable[pa.RecordBatch], size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column `text` holds at most about `size` bytes, or a single row."""
+    for batch in batches:
+        _, rows = utf8(batch.column("text"))
+        i = 0
+        while i < batch.num_rows:
+            j = max(i + 1, int(np.searchsorted(rows, rows[i] + size, side="right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
+
+
 def word_hashes(column: pa.Array, lower: bool = False, plain: bool = False,
                 step: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every row, and the n+1 offsets of rows in that array.

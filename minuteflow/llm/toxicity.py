@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
-from minuteflow.llm.text import mix, word_hashes
+from minuteflow.llm.text import mix, pieces, word_hashes
 
 BITS = 22
 MAX_ROWS = 24_000
@@ -73,7 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple[f
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
     def features(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             found = list(text_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
@@ -111,7 +111,7 @@ def score(docs: DataFrame, model: tuple[float, np.ndarray, np.ndarray]) -> DataF
         bias, at, w = sent.value
         dense = np.zeros(1 << BITS, np.float32)
         dense[at] = w
-        for batch in batches:
+        for batch in pieces(batches):
             logit = np.array([dense[f].sum(dtype=np.float64) for f in text_features(batch.column("text"))]) + bias
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(1.0 / (1.0 + np.exp(-np.clip(logit, -35, 35))), pa.float64())],
