@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from minuteflow.llm.text import word_count
+from minuteflow.llm.text import stored, word_count
 
 MAX_REPEATS = 3
 SHARDS = 64
@@ -76,6 +76,8 @@ def mix(docs: DataFrame) -> DataFrame:
     sized = (sized.withColumn("key", F.xxhash64(F.lit(SEED), "doc_id"))
              .withColumn("shard", F.pmod("key", F.lit(SHARDS)).cast("int"))
              .withColumn("origin", F.struct("source")))
+    # The texts are read once; everything below works on their sizes.
+    sized = stored(docs.sparkSession, sized, "sizes")
     targets = source_targets(sized).withColumn("origin", F.struct("source"))
     n_sources = F.count(F.lit(1)).over(W.partitionBy(F.lit(0)))
     total = F.sum("target").over(W.partitionBy(F.lit(0)))

@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
-from minuteflow.llm.text import word_array
+from minuteflow.llm.text import stored, word_array
 
 CAPACITY = 4096
 SHARD_DOCS = 20_000
@@ -76,6 +76,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     words = word_array(F.lower("text"))
     sized = docs.select("doc_id", F.struct("source").alias("origin"), F.size(words).alias("size"),
                         F.pmod(F.xxhash64(words), F.lit(BITS)).cast("int").alias("cluster"))
+    # The texts are read once; everything below works on their sizes.
+    sized = stored(docs.sparkSession, sized, "sizes")
     totals = sized.groupBy("origin").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
     # One row per source: totals of the corpus, and the source's first bit from a hash of its name.
     corpus = W.partitionBy(F.lit(0))
