@@ -141,9 +141,11 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
             start = np.concatenate([[True], key[1:] != key[:-1]])
             lead = node[np.flatnonzero(start)[np.cumsum(start) - 1]]
             # Of a batch, only a key's first node travels under the key; the others are linked to it here.
-            pair = ~start
+            # Rows go out text by text, since equal nodes in a row compress well.
+            back = np.argsort(order)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(pair, node ^ (lead << 1), key)), pa.array(node), pa.array(lead, mask=start)], ["key", "node", "lead"])
+                [pa.array(np.where(start, key, node ^ (lead << 1))[back]), pa.array(node[back]), pa.array(lead[back], mask=start[back])],
+                ["key", "node", "lead"])
 
     def stars(batches):
         last, lead = None, None
