@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minuteflow.config import broadcast_if_small
+from minuteflow.config import broadcast_if_small, work_root
 from minuteflow.functions.hashing import SHARD_MODULUS, sha1_mod
 from minuteflow.functions.timefmt import utc_date
 from minuteflow.operators.calendar import business_days_only, calendar_from_bounds
@@ -69,6 +69,7 @@ def global_positions(df: DataFrame, order_cols: list[str], name: str = "position
     partition, which is what gets broadcast).
     """
     ordered = df.repartitionByRange(*[F.col(c) for c in order_cols]).withColumn("_pid", F.spark_partition_id())
+    work_root(df.sparkSession)  # sets the checkpoint folder where the session has none
     ordered = ordered.checkpoint()
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -117,8 +117,11 @@ def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
 
     ts = F.when(k == 0, F.col("Timestamp")).otherwise(
         F.col("Timestamp") + F.floor(k.cast("long") * gap / divisor).cast("long"))
+    # Whole-number arithmetic: a rounded fraction could truncate to one less.
+    whole = (F.col("_n") + F.lit(fill_divisor_offset)).cast("long")
+    scaled = F.col("Volume").cast("long") * whole + k * (F.col("_Volume_2").cast("long") - F.col("Volume").cast("long"))
     volume = F.col("Volume") if not fill_volume else F.when(k == 0, F.col("Volume")).otherwise(
-        (F.col("Volume") + (F.col("_Volume_2") - F.col("Volume")) * frac).cast("long"))
+        ((scaled - scaled % whole) / whole).cast("long"))
     base = F.col("_base")
     out = staged.select(
         "ticker", ts.alias("Timestamp"), "Date",
@@ -180,7 +183,7 @@ filled AS (
          {_linear_sql('Open_o')} AS Open_o, {_linear_sql('High_o')} AS High_o,
          {_linear_sql('Low_o')} AS Low_o, {_linear_sql('Close_o')} AS Close_o,
          CASE WHEN k = 0 THEN Volume
-              ELSE CAST(trunc(Volume + (Volume_2 - Volume) * (CAST(k AS DOUBLE) / n)) AS BIGINT) END AS Volume,
+              ELSE (CAST(Volume AS BIGINT) * n + k * (CAST(Volume_2 AS BIGINT) - CAST(Volume AS BIGINT))) // n END AS Volume,
          k > 0 AS interpolate, base
   FROM expanded),
 clean_bars AS (

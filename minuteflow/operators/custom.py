@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -49,30 +50,28 @@ def add_feature(bars: DataFrame, func, schema: T.StructType, columns=None) -> Da
     return update_merge(bars, day_feature(bars, func, schema, columns), check="inline")
 
 
-def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], span: int = 40,
-                  columns=None, lookback: int | None = None) -> DataFrame:
+def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], span: int = 40, columns=None) -> DataFrame:
     """Intervals where `predicate` holds on the day's growing prefixes.
 
-    For c = span + 1, span + 2, ...: if predicate(rows 0..c-1) holds, the
-    interval (Timestamp of row c - span, Timestamp of row c) is reported and
-    the scan jumps span + 1 rows ahead.  `lookback`, when given, hands the
-    predicate only the last `lookback` rows of each prefix.
+    The predicate sees the first span + 1, span + 2, ... rows of the day.  When it holds for the first
+    c rows, the interval from the Timestamp of row c - span to that of row c is reported, and the
+    search goes on with prefixes longer by span + 1.
     """
     inputs = bars.select(*columns) if columns else bars
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("Timestamp").reset_index(drop=True)
-        ts = pdf["Timestamp"].to_numpy()
-        found = []
-        c = 0
-        while c < len(pdf):
-            if c > span:
-                lo = 0 if lookback is None else max(0, c - lookback)
-                if predicate(pdf.iloc[lo:c]):
-                    found.append((pdf["ticker"].iloc[0], pdf["Date"].iloc[0], int(ts[c - span]), int(ts[c])))
-                    c += span
-            c += 1
-        return pd.DataFrame(found, columns=["ticker", "Date", "start", "end"])
+        day = pdf.sort_values("Timestamp").reset_index(drop=True)
+
+        def holding(shortest: int):
+            return next((c for c in range(shortest, len(day)) if predicate(day.iloc[:c])), None)
+
+        ends, c = [], holding(span + 1)
+        while c is not None:
+            ends.append(c)
+            c = holding(c + span + 1)
+        times = day["Timestamp"].to_numpy(np.int64)
+        return pd.DataFrame({"ticker": day["ticker"].iloc[0], "Date": day["Date"].iloc[0],
+                             "start": times[[e - span for e in ends]], "end": times[ends]}, index=range(len(ends)))
 
     return map_days(inputs, run, INTERVAL_SCHEMA)
 
@@ -91,8 +90,8 @@ VWAP_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructFie
                             T.StructField("vwap", T.DoubleType())])
 
 
-def falling_smooth_tail(pdf: pd.DataFrame, span: int = 40) -> bool:
-    """Example predicate: the last `span` closes never rise (read backwards, never climbing)."""
+def never_rising_tail(pdf: pd.DataFrame, span: int = 40) -> bool:
+    """Example predicate: the last `span` closes never rise."""
     tail = pdf["Close"].tail(span).to_numpy()
     if len(tail) < span or pd.isna(tail).any():
         return False

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 def date_range_scan(bars: DataFrame, lower=None, upper=None) -> DataFrame:
     """Bars with lower <= Datetime <= upper; an absent bound is not applied.
 
-    A matching Date predicate is added next to the Datetime one so the scan
-    of a stored table can skip row groups by the day column too.
+    The bound's UTC day is a second filter, on Date, so that the scan of a stored table can
+    skip row groups by that column too.
     """
+    def day(moment):
+        return F.date_format(F.to_utc_timestamp(moment, F.current_timezone()), "yyyy-MM-dd")
+
     out = bars
     if lower is not None:
         lo = F.to_timestamp(F.lit(str(lower)))
-        out = out.where((F.col("Datetime") >= lo) & (F.col("Date") >= F.lit(str(lower))[0:10]))
+        out = out.where((F.col("Datetime") >= lo) & (F.col("Date") >= day(lo)))
     if upper is not None:
         hi = F.to_timestamp(F.lit(str(upper)))
-        out = out.where((F.col("Datetime") <= hi) & (F.col("Date") <= F.lit(str(upper))[0:10]))
+        out = out.where((F.col("Datetime") <= hi) & (F.col("Date") <= day(hi)))
     return out
 
 

@@ -67,61 +67,53 @@ def _orthogonal_fit(y: np.ndarray, x: np.ndarray):
     sxx = (dx * dx).mean()
     syy = (dy * dy).mean(axis=1)
     sxy = (dy * dx).mean(axis=1)
+    root = np.sqrt((syy - sxx) ** 2 + 4 * sxy * sxy)
     with np.errstate(divide="ignore", invalid="ignore"):
-        m = (syy - sxx + np.sqrt((syy - sxx) ** 2 + 4 * sxy * sxy)) / (2 * sxy)
+        # Two equal forms; each is used where it subtracts no nearly equal numbers.
+        m = np.where(sxx > syy, 2 * sxy / (sxx - syy + root), (syy - sxx + root) / (2 * sxy))
     m = np.where(sxy == 0, np.where(sxx >= syy, 0.0, np.nan), m)
     return m, my - m * mx
 
 
-def match_legs(slopes: np.ndarray, smooth: np.ndarray, legs, accept_early_end: bool = False):
-    """Walk the leg rules over one window's differences; leg stats on success, else None.
+def match_legs(slopes: np.ndarray, legs, accept_early_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of differences show the legs one after the other, and where each leg ends.
 
-    Rules, per step i with `iters` steps in the current leg:
-    at the last difference, succeed only on the last leg with iters >= its
-    lower bound; a difference of the wrong sign (or zero) closes the leg if
-    lower < iters <= upper (failing on the last leg), else fails; more than
-    `upper` steps in the leg held at the step's start fails.
+    A leg runs from the end of the one before to the next difference that does not have its sign.
+    Its length must lie above the lower and not above the upper share of the row.  The last leg
+    must last to the row's last difference; with `accept_early_end` it may also end before.
+    All rows are tested at once, leg by leg.
     """
-    n = len(slopes)
-    lower = [math.floor(lo * n) for lo, _, _ in legs]
-    upper = [math.floor(hi * n) for _, hi, _ in legs]
-    last = len(legs) - 1
-    i = iters = cur = 0
-    held = 0
-    out = []
-
-    def close(leg, it, at):
-        start_value = smooth[0] if leg == 0 else smooth[out[-1]["i_when_leave"]]
-        gain = float(smooth[at] - start_value)
-        out.append({"len_in_range": int(it), "i_when_leave": int(at), "gain": gain,
-                    "overall_slope": gain / it if it else float("nan")})
-
-    while True:
-        if i == n - 1:
-            if cur != last or iters < lower[held]:
-                return None
-            close(cur, iters, i)
-            return out
-        held = cur
-        s = slopes[i]
-        direction = legs[cur][2]
-        right = (s > 0 and direction == "+") or (s < 0 and direction == "-")
-        if not right:
-            if lower[cur] < iters <= upper[cur]:
-                if cur == last:
-                    if accept_early_end:
-                        close(cur, iters, i)
-                        return out
-                    return None
-                close(cur, iters, i)
-                cur += 1
-                iters = 0
-            else:
-                return None
-        if iters > upper[held]:
-            return None
-        i += 1
-        iters += 1
+    count, n = slopes.shape
+    places, row = np.arange(n), np.arange(count)
+    turns = {}
+    for sign, right in (("+", slopes > 0), ("-", slopes < 0)):
+        # Per place, the next one at or after it where the sign is broken; n if there is none.
+        turns[sign] = np.minimum.accumulate(np.where(right, n, places)[:, ::-1], axis=1)[:, ::-1]
+    ends = np.zeros((count, len(legs)), np.int64)
+    fits, begin, look = np.ones(count, bool), np.zeros(count, np.int64), np.zeros(count, np.int64)
+    least = 0
+    for number, (low, high, sign) in enumerate(legs):
+        shortest, longest = math.floor(low * n), math.floor(high * n)
+        turn = np.minimum(turns[sign][row, np.minimum(look, n - 1)], n - 1)
+        length = turn - begin
+        inside = (turn < n - 1) & (length > shortest) & (length <= longest)
+        if number == len(legs) - 1:
+            # A last leg of one step is measured against the leg it follows.
+            needed = np.where((begin == n - 2) & (number > 0), least, shortest)
+            lasting = (turn == n - 1) & (length >= needed) & (length - 1 <= longest)
+            inside = lasting | (inside & accept_early_end)
+        fits &= inside
+        ends[:, number] = turn
+        begin, look, least = turn, turn + 1, shortest
+    return fits, ends
+
+
+def _leg_stats(smooth: np.ndarray, ends: np.ndarray) -> list[dict]:
+    """Length, last place, gain and slope of every leg of one window."""
+    starts = np.concatenate([[0], ends[:-1]])
+    gains = smooth[ends] - smooth[starts]
+    return [{"len_in_range": int(e - b), "i_when_leave": int(e), "gain": float(g),
+             "overall_slope": float(g / (e - b)) if e > b else float("nan")} for b, e, g in zip(starts, ends, gains)]
 
 
 def _search_day(rules: ZigzagRules, column: str):
@@ -144,19 +136,15 @@ def _search_day(rules: ZigzagRules, column: str):
             flat = smooth - (m[:, None] * xs[None, :] + c[:, None])
             slopes = np.diff(flat, axis=1)
             resid = np.abs(reversed_ - smooth).mean(axis=1)
-            ok = ~np.isnan(windows).any(axis=1)
-            i = win
-            while i < n:
-                s = i - win
-                if ok[s]:
-                    legs = match_legs(slopes[s], smooth[s], rules.legs, rules.accept_early_end)
-                    if legs is not None:
-                        fitted = float(np.polyfit(xs, windows[s], 1)[0])
-                        rows.append((pdf["ticker"].iloc[0], pdf["Date"].iloc[0], int(s), int(i), int(ts[s]),
-                                     int(ts[i]), fitted, float(resid[s]), float(m[s]), float(c[s]), legs))
-                        i += win
-                        continue
-                i += 1
+            fits, ends = match_legs(slopes, rules.legs, rules.accept_early_end)
+            free = 0
+            for s in np.flatnonzero(fits & ~np.isnan(windows).any(axis=1)):
+                if s < free:  # overlaps the hit before
+                    continue
+                free = s + win
+                fitted = float(np.polyfit(xs, windows[s], 1)[0])
+                rows.append((pdf["ticker"].iloc[0], pdf["Date"].iloc[0], int(s), int(free), int(ts[s]), int(ts[free]),
+                             fitted, float(resid[s]), float(m[s]), float(c[s]), _leg_stats(smooth[s], ends[s])))
         cols = ["ticker", "Date", "start_row", "end_row", "start_ts", "end_ts", "fittedslope",
                 "residuals_mean", "coef_slope", "coef_intercept", "legs"]
         return pd.DataFrame(rows, columns=cols)
@@ -187,25 +175,22 @@ def _adaptive_day(horizon, take_profit, sigma, residual_multiple, column):
             return pd.DataFrame([], columns=cols)
         bars = bars.sort_values("Timestamp")
         x = bars[column].to_numpy(dtype=np.float64, na_value=np.nan)
-        out = []
-        for i2, residuals_mean in zip(hits["end_row"].astype(int), hits["residuals_mean"].astype(float)):
-            if i2 < 2 or i2 >= len(x):
-                continue
-            bought = x[i2 - 1]
-            trail = kernels.gaussian_smooth(x[:i2 - 1], sigma)[-1]
-            floor_gap = residual_multiple * residuals_mean
-            mi, exit_o, diff = math.inf, None, None
-            ahead = x[i2:i2 + horizon]
-            for o, price in enumerate(ahead):
-                diff = price - bought
-                mi = min(mi, diff)
-                if diff > take_profit or (price - trail) < floor_gap:
-                    exit_o = o
-                    break
-            if exit_o is None:
-                exit_o = len(ahead) - 1
-            out.append((bars["ticker"].iloc[0], bars["Date"].iloc[0], i2, int(exit_o),
-                        None if mi == math.inf else float(mi), None if diff is None else float(diff)))
+        hits = hits[(hits["end_row"] >= 2) & (hits["end_row"] < len(x))]
+        if hits.empty:
+            return pd.DataFrame([], columns=cols)
+        entry = hits["end_row"].to_numpy(np.int64)
+        level = np.array([kernels.gaussian_smooth(x[:e - 1], sigma)[-1] for e in entry])
+        place = entry[:, None] + np.arange(horizon)
+        price = x[np.minimum(place, len(x) - 1)]
+        change = price - x[entry - 1][:, None]
+        near = price - level[:, None] < residual_multiple * hits["residuals_mean"].to_numpy(np.float64)[:, None]
+        # The last row looked at always ends the trade.
+        leave = (change > take_profit) | near | (place == len(x) - 1)
+        leave[:, -1] = True
+        first = leave.argmax(axis=1)
+        row = np.arange(len(entry))
+        out = {"ticker": bars["ticker"].iloc[0], "Date": bars["Date"].iloc[0], "end_row": entry, "exit_offset": first,
+               "min_diff": np.fmin.accumulate(change, axis=1)[row, first], "exit_diff": change[row, first]}
         return pd.DataFrame(out, columns=cols)
     return run
 

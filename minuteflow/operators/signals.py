@@ -150,7 +150,7 @@ def _pair_intervals(rows: DataFrame, entry: str, exit_: str, price: str = "Close
         "ticker", "Date", F.col("row_n").alias("row_n_bought"), sold["n"].alias("row_n_sold"),
         F.timestamp_seconds("Timestamp").alias("bought_time"), F.timestamp_seconds(sold["t"]).alias("sold_time"),
         F.col(price).alias("bought_price"), sold["p"].alias("sold_price"))
-    return ents.withColumn("per_gain", F.lit(100.0) * (F.col("sold_price") - F.col("bought_price")) / F.col("bought_price"))
+    return ents.withColumn("per_gain", F.try_divide(F.lit(100.0) * (F.col("sold_price") - F.col("bought_price")), F.col("bought_price")))
 
 
 def rule_intervals(bars: DataFrame, inverse: bool = False, skip: int = 0, run_length: int = 11,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minuteflow.config import apply_recommended
+from minuteflow.config import apply_recommended, new_location
 from minuteflow.operators import (backfill, calendar, clean, custom, features, lookup, merge, patterns, quality,
                                   raw, signals, tables)
 from minuteflow.plans import defaults
@@ -356,7 +356,7 @@ def custom_feature_job(spark, base_dir):
 
 def custom_search_job(spark, base_dir):
     bars = _clean(_tables(spark, base_dir))
-    return custom.prefix_search(bars, custom.falling_smooth_tail, 40, ["ticker", "Date", "Timestamp", "Close"], 40)
+    return custom.prefix_search(bars, custom.never_rising_tail, 40, ["ticker", "Date", "Timestamp", "Close"])
 
 
 # ---------------------------------------------------------------- signals and searches
@@ -428,12 +428,20 @@ def zigzag_variant_search(spark, base_dir):
 
 def outcome_adaptive(spark, base_dir):
     bars = _clean(_tables(spark, base_dir))
-    return patterns.outcome_adaptive(bars, patterns.zigzag_search(bars))
+    return patterns.outcome_adaptive(bars, _stored_hits(spark, bars))
+
+
+def _stored_hits(spark, bars):
+    """Zig-zag hits written once, for jobs that use them several times."""
+    hits = patterns.zigzag_search(bars)
+    path = new_location(spark, "zigzag-hits")
+    hits.write.parquet(path)
+    return spark.read.schema(hits.schema).parquet(path)
 
 
 def zigzag_hit_outcomes(spark, base_dir):
     bars = _clean(_tables(spark, base_dir))
-    hits = patterns.zigzag_search(bars)
+    hits = _stored_hits(spark, bars)
     keyed = hits.select("ticker", "Date", "start_row", "end_row", "end_ts", "fittedslope",
                         F.col("end_ts").alias("end"))
     fixed = signals.outcome_fixed(bars, keyed.select("ticker", "Date", "end", "end_row"), keep_date=True).select(

@@ -176,12 +176,15 @@ def test_tail_blend_weights_are_normalised():
     assert table[0].argmax() < table[-1].argmax()
 
 
-def test_leg_walk_accepts_a_five_leg_shape():
-    slopes = np.array([-1.0] * 6 + [1.0] * 20 + [-1.0] * 20 + [1.0] * 20 + [-1.0] * 33)
-    legs = patterns.match_legs(slopes, np.concatenate([[0.0], np.cumsum(slopes)]), patterns.FIVE_LEGS)
-    assert [leg["len_in_range"] for leg in legs] == [6, 20, 20, 20, 32]
-    assert patterns.match_legs(-slopes, np.zeros(100), patterns.FIVE_LEGS) is None
-    assert patterns.match_legs(np.array([-1.0] * 12 + [1.0] * 87), np.zeros(100), patterns.FIVE_LEGS) is None
+def test_legs_of_several_windows_at_once():
+    shape = np.array([-1.0] * 6 + [1.0] * 20 + [-1.0] * 20 + [1.0] * 20 + [-1.0] * 33)
+    early = np.array([-1.0] * 6 + [1.0] * 20 + [-1.0] * 20 + [1.0] * 20 + [-1.0] * 25 + [1.0] * 8)
+    rows = np.stack([shape, -shape, np.array([-1.0] * 12 + [1.0] * 87), early])
+    fits, ends = patterns.match_legs(rows, patterns.FIVE_LEGS)
+    assert fits.tolist() == [True, False, False, False]
+    assert ends[0].tolist() == [6, 26, 46, 66, 98]
+    fits, ends = patterns.match_legs(rows, patterns.FIVE_LEGS, accept_early_end=True)
+    assert fits.tolist() == [True, False, False, True] and ends[3, -1] == 91
 
 
 def test_zigzag_search_finds_planted_window(spark):
@@ -194,3 +197,18 @@ def test_zigzag_search_finds_planted_window(spark):
     hits = patterns.zigzag_search(bars_df(spark, {("T", "2030-01-02"): vals}), rules).collect()
     assert [(h.start_row, h.end_row) for h in hits] == [(0, 100)]
     assert [leg.len_in_range for leg in hits[0].legs] == [6, 20, 20, 20, 32]
+    assert [leg.gain for leg in hits[0].legs] == [-6.0, 20.0, -20.0, 20.0, -32.0]
+    assert {leg.overall_slope for leg in hits[0].legs} == {-1.0, 1.0}
+    assert hits[0].fittedslope > 0 and hits[0].residuals_mean == 0.0
+
+
+def test_adaptive_exit_values(spark):
+    # Flat at 5 up to the entry, so the smoothed level is 5 as well.
+    closes = [5.0] * 20 + [5.05, 5.04, 5.2, 4.0]
+    bars = bars_df(spark, {("T", "2030-01-02"): [(T0 + 60 * i, c, c) for i, c in enumerate(closes)]})
+    hits = spark.createDataFrame([("T", "2030-01-02", 20, 0.0), ("T", "2030-01-02", 23, 0.0), ("T", "2030-01-02", 99, 0.0)],
+                                 "ticker string, Date string, end_row int, residuals_mean double")
+    found = {r.end_row: r for r in patterns.outcome_adaptive(bars, hits).collect()}
+    assert set(found) == {20, 23}
+    assert found[20].exit_offset == 2 and abs(found[20].exit_diff - 0.2) < 1e-9 and abs(found[20].min_diff - 0.04) < 1e-9
+    assert found[23].exit_offset == 0 and abs(found[23].exit_diff + 1.2) < 1e-9

@@ -92,6 +92,6 @@ def test_custom_feature_and_search(spark):
     first = with_vwap.orderBy("Timestamp").first()
     assert abs(first.vwap - first.Close_o) < 1e-9
     rising = custom.prefix_search(bars, lambda pdf: bool(pdf["Close"].is_monotonic_increasing), 10,
-                                  ["ticker", "Date", "Timestamp", "Close"], 10)
+                                  ["ticker", "Date", "Timestamp", "Close"])
     hits = sorted((r.start, r.end) for r in rising.collect())
     assert hits and all(b > a for a, b in hits)
