@@ -4,9 +4,12 @@ A text is the set of hashes of its word runs ("tokens"), and hash order is the g
 Two sets above the threshold must share a token among the first few of each (the prefix).  Rare
 tokens are indexed singly.  A frequent token says little, so a text with one in its prefix extends
 the prefix and is indexed by pairs of neighbouring tokens: the extension is long enough that two
-similar sets must agree on some whole pair.  Texts that meet under a key are linked to the key's first
-text; links between clearly different texts are dropped by a small sample of their tokens; what hangs
-together is a candidate group.  Inside candidate groups all similarities are computed exactly.
+similar sets must agree on some whole pair.  Among the texts that meet under a key, pairs with close
+marks (64 bits, one per random order of the tokens) become candidate links.  A text whose mark is all but
+that of an earlier one is left out of further pairs, as whatever is similar to it is close to the earlier
+one too; so copies do not multiply.  Candidate links between clearly different texts are dropped by a
+small sample of their tokens; what hangs together is a candidate group.  Inside candidate groups all
+similarities are computed exactly.
 
 Texts with equal sets are one node from the start, so large groups of copies cost no more than one
 text.  A candidate group too large for one task is cut into blocks, and each pair of blocks is compared.
@@ -29,6 +32,12 @@ SAMPLE = 32  # tokens of a set compared before the exact test
 FREQUENT = 64  # texts per token bucket from which a token counts as frequent
 CLASS_BITS = 20
 BLOCK_TOKENS = 2_000_000
+# Bits by which the marks of two texts differ: at 0.8 similarity 6.4 on average, and over 20 once in a million pairs.
+SAME_BITS = 1  # so near that one text stands for both
+CLOSE_BITS = 22  # 20, and one more for each of the two places where a text can be stood for
+MARKED = 256  # first tokens of a set that its mark is made of
+ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+PAIRS_HELD = 1 << 20
 
 
 def token_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -69,20 +78,27 @@ def _unlists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64))
 
 
+def set_mark(tokens: np.ndarray) -> int:
+    """64 bits of a non-empty set, each one bit of the token that comes first in another order."""
+    first = (tokens[:MARKED, None] * ORDERS).min(axis=0)
+    return int(np.packbits((mix(first) >> np.uint64(63)).astype(np.uint8)).view(np.int64)[0])
+
+
 def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the whole set, null if empty) and the set's extended prefix."""
+    """doc_id, n_shingles, node (hash of the whole set, null if empty), mark and the set's extended prefix."""
     def run(batches):
         for batch in pieces(batches):
-            sizes, nodes, heads = [], [], []
+            sizes, nodes, marks, heads = [], [], [], []
             for s in token_sets(batch.column("text"), width):
                 # At most this many tokens of the set are missing from a set it is linked with.
                 missing = len(s) * (100 - percent) // percent
                 sizes.append(len(s))
                 nodes.append(int(_signed(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))))[0]) if len(s) else None)
+                marks.append(set_mark(s) if len(s) else None)
                 heads.append(s[: max(2 * missing + 2, SAMPLE)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                              _lists(heads)], ["doc_id", "n_shingles", "node", "head"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, head array<long>")
+                                              pa.array(marks, pa.int64()), _lists(heads)], ["doc_id", "n_shingles", "node", "mark", "head"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, mark long, head array<long>")
 
 
 def _frequent_buckets(sketches: DataFrame, percent: int) -> np.ndarray:
@@ -110,8 +126,50 @@ def _prefix(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs (a, b) in sorted order."""
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    fresh = np.ones(len(a), bool)
+    fresh[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[fresh], b[fresh]
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the marks a and b differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
+def _leads(key: np.ndarray) -> np.ndarray:
+    """For every place in a sorted array, the first place with the same value."""
+    start = np.concatenate([[True], key[1:] != key[:-1]])
+    return np.maximum.accumulate(np.where(start, np.arange(len(key)), 0))
+
+
+def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes under equal keys whose marks are close; `key` is sorted.
+
+    In every round each key's first node is compared with the others and leaves, along with those it stands for.
+    """
+    found, size = [], 0
+    while len(key) > 1:
+        lead = _leads(key)
+        apart = _apart(mark, mark[lead])
+        other = lead != np.arange(len(key))
+        close = other & (apart <= CLOSE_BITS) & (node != node[lead])
+        found.append((node[close], node[lead[close]]))
+        size += len(found[-1][0])
+        if size > PAIRS_HELD:
+            yield _distinct(*(np.concatenate(x) for x in zip(*found)))
+            found, size = [], 0
+        stay = other & (apart > SAME_BITS)
+        key, node, mark = key[stay], node[stay], mark[stay]
+    if size:
+        yield _distinct(*(np.concatenate(x) for x in zip(*found)))
+
+
 def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between each index key's first node and its other nodes."""
+    """Candidate links (a, b) between nodes that share an index key and have close marks."""
     spark = sketches.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_buckets(sketches, percent))
 
@@ -120,7 +178,8 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             flat, cut = _unlists(batch.column("head"))
             found, owners, seen = [], [], set()
-            for a, b, n, node in zip(cut[:-1], cut[1:], batch.column("n_shingles").to_numpy(), batch.column("node").to_pylist()):
+            names = zip(*[batch.column(c).to_pylist() for c in ("n_shingles", "node")])
+            for row, (a, b, (n, node)) in enumerate(zip(cut[:-1], cut[1:], names)):
                 # Sets too small to miss a token are linked only with their equals, which share a node.
                 if node is None or node in seen or n * (100 - percent) // percent == 0:
                     continue
@@ -132,42 +191,48 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
                     head = flat[a : min(b, a + 2 * (n * (100 - percent) // percent) + 2)]
                     own = np.concatenate([own, mix(head[:-1] * np.uint64(3) + head[1:])])
                 found.append(own)
-                owners.append(np.full(len(own), node, np.int64))
+                owners.append(np.full(len(own), row, np.int64))
             if not found:
                 continue
-            key, node = _signed(np.concatenate(found)), np.concatenate(owners)
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            start = np.concatenate([[True], key[1:] != key[:-1]])
-            lead = node[np.flatnonzero(start)[np.cumsum(start) - 1]]
-            # Of a batch, only a key's first node travels under the key; the others are linked to it here.
-            # Rows go out text by text, since equal nodes in a row compress well.
-            back = np.argsort(order)
+            key, row = _signed(np.concatenate(found)), np.concatenate(owners)
+            nodes, marks = (batch.column(c).fill_null(0).to_numpy() for c in ("node", "mark"))
+            order = np.argsort(key, kind="stable")
+            key, row = key[order], row[order]
+            lead = row[_leads(key)]
+            # Whom a key's first node stands for is linked to it here; only the others travel under the key,
+            # text by text, since equal nodes in a row compress well.
+            same = (lead != row) & (_apart(marks[row], marks[lead]) <= SAME_BITS)
+            a, b = _distinct(nodes[row[same]], nodes[lead[same]])
+            back = np.argsort(row[~same], kind="stable")
+            key, row = key[~same][back], row[~same][back]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(start, key, node ^ (lead << 1))[back]), pa.array(node[back]), pa.array(lead[back], mask=start[back])],
-                ["key", "node", "lead"])
+                [pa.array(np.concatenate(x)) for x in ((a ^ (b << 1), key), (a, nodes[row]), (b, marks[row]),
+                                                       (np.ones(len(a), bool), np.zeros(len(row), bool)))],
+                ["key", "node", "other", "linked"])
 
-    def stars(batches):
-        last, lead = None, None
+    def pairs(batches):
+        pack = lambda a, b: pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        held: list[tuple[np.ndarray, ...]] = []  # rows of the last key seen, which may go on in the next batch
         for batch in batches:
-            key, node = batch.column("key").to_numpy(), batch.column("node").to_numpy()
-            local = batch.column("lead").is_valid().to_numpy(zero_copy_only=False)
-            made = batch.column("lead").fill_null(0).to_numpy()
-            a, b = [node[local]], [made[local]]
-            key, node = key[~local], node[~local]
-            if len(key):
-                start = np.concatenate([[key[0] != last], key[1:] != key[:-1]])
-                at = np.maximum.accumulate(np.where(start, np.arange(len(key)), -1))
-                first = np.where(at >= 0, node[at], lead if lead is not None else 0)
-                a.append(node[~start])
-                b.append(first[~start])
-                last, lead = key[-1], first[-1]
-            pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return (sketches.select("n_shingles", "node", "head").mapInArrow(keys, "key long, node long, lead long")
-            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(stars, "a long, b long")
+            key, node, other = (batch.column(c).to_numpy() for c in ("key", "node", "other"))
+            linked = batch.column("linked").to_numpy(zero_copy_only=False)
+            yield pack(node[linked], other[linked])
+            key, node, other = key[~linked], node[~linked], other[~linked]
+            if not len(key):
+                continue
+            last = int(np.searchsorted(key, key[-1]))
+            if last or (held and held[0][0][0] != key[0]):
+                held.append((key[:last], node[:last], other[:last]))
+                for found in close_pairs(*(np.concatenate(x) for x in zip(*held))):
+                    yield pack(*found)
+                held = []
+            held.append((key[last:], node[last:], other[last:]))
+        if held:
+            for found in close_pairs(*(np.concatenate(x) for x in zip(*held))):
+                yield pack(*found)
+
+    return (sketches.select("n_shingles", "node", "mark", "head").mapInArrow(keys, "key long, node long, other long, linked boolean")
+            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(pairs, "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

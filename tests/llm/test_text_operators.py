@@ -46,8 +46,8 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
-def test_near_duplicates_match_all_pairs(docs, nothing, rows, width, percent):
+def linked_groups(rows, width, percent):
+    """Set sizes and smallest linked ids of made-up texts, by comparing all pairs."""
     sets = {}
     for i, t, *_ in rows:
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words_of(t)]
@@ -59,11 +59,33 @@ def test_near_duplicates_match_all_pairs(docs, nothing, rows, width, percent):
                 both = len(sets[a] & sets[b])
                 if both and 100 * both >= percent * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, width, percent).collect()}
-    assert found == {i: (len(sets[i]), root[i]) for i in sets}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def found_groups(docs, width, percent):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, width, percent).collect()}
+
+
+@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
+def test_near_duplicates_match_all_pairs(docs, nothing, rows, width, percent):
+    assert found_groups(docs, width, percent) == linked_groups(rows, width, percent)
     assert near_duplicates.near_duplicates(nothing, width, percent).count() == 0
 
 
+@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
+def test_near_duplicates_among_texts_that_share_phrases(spark, width, percent):
+    """Pairs stay linked although each shares its phrases with many unlike texts."""
+    rng = random.Random(8)
+    phrases, texts = [sentence(rng, 7) for _ in range(12)], []
+    for _ in range(250):
+        text = " ".join([rng.choice(phrases), sentence(rng, 8), rng.choice(phrases)])
+        texts += [text, text + " more"]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    assert found_groups(made, width, percent) == linked_groups(rows, width, percent)
+
+
 def test_keep_one_of_each_group(docs, rows):
     kept = near_duplicates.keep_one(docs)
     assert kept.columns == docs.columns
