@@ -6,8 +6,11 @@ rotation, built from three rounds of random signs and a fast Hadamard transform,
 vector under the signed axis it lies nearest to.  A query probes its nearest axes in every table,
 and all candidates found are ranked by their exact inner product in double precision.
 
-Axes that hold many vectors are split, so no task gets an unbounded bucket.  Queries that find fewer
-neighbours than asked for are searched again on all axes, which is exact.
+Neighbouring axes of a table form a sector.  A vector moves once per table and a query once per sector,
+where its probed axes are told from its vector again, so little is shuffled however many axes a query
+probes.  Sectors that hold many vectors are split into parts, and many queries into blocks, so no task
+holds an unbounded number of either.  Queries that find fewer neighbours than asked for are searched
+again on all axes, which is exact.
 """
 
 from __future__ import annotations
@@ -21,11 +24,15 @@ from pyspark.sql import functions as F
 from minuteflow.config import ship_package
 from minuteflow.llm.text import stored
 
-TABLES = 8
-PROBE_SHARE = 8  # a query probes one in so many axes of every table
+TABLES = 2
+PROBE_SHARE = 2  # a query probes one in so many axes of every table
 NEIGHBOURS = 20
-SPLIT_ROWS = 50_000
+SECTORS = 4  # per table
+PARTS = 16  # into which all filed vectors are split at least
+PART_ROWS = 1_000_000  # vectors of one part
+BLOCK_ROWS = 200_000  # queries held by a task
 PAIRS = 1 << 22  # scores held at once
+HELD_RESULTS = 2_000_000
 
 
 def rotate(x: np.ndarray, table: int) -> np.ndarray:
@@ -70,57 +77,73 @@ def _best(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) -> tu
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(column), len(flat) // max(1, len(column)))
 
 
-def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, k: int, tables: int, width: int, probes: int) -> DataFrame:
+def _units(x: np.ndarray, longest: float | None) -> np.ndarray:
+    """Unit vectors with one more coordinate: 0 for queries, what `longest` leaves for all others."""
+    norm = (x * x).sum(axis=1, keepdims=True)
+    if longest is None:
+        return np.hstack([x / np.sqrt(norm), np.zeros_like(norm)])
+    return np.hstack([x / longest, np.sqrt(np.maximum(0, 1 - norm / longest**2))])
+
+
+def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, tables: int, width: int, probes: int, k: int) -> DataFrame:
     """query_id, vec_id, score: each task's k best candidates per query; probes = all axes makes it exact."""
-    def hashed(n: int, kind: int):
-        def run(batches):
-            for batch in batches:
-                ids, x = batch.column("id"), _matrix(batch.column("vector"))
-                norm = (x * x).sum(axis=1, keepdims=True)
-                unit = (np.hstack([x / np.sqrt(norm), np.zeros_like(norm)]) if kind == 0 else
-                        np.hstack([x / longest, np.sqrt(np.maximum(0, 1 - norm / longest**2))]))
-                for table in range(tables):
-                    at = axes(unit, table, n).reshape(-1) + table * 2 * width
-                    rows = pa.array(np.repeat(np.arange(len(ids)), n))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(at.astype(np.int32)), pa.array(np.full(len(at), kind, np.int32)), ids.take(rows),
-                         batch.column("vector").take(rows)], ["axis", "kind", "id", "vector"])
-        return run
-
-    schema = "axis int, kind int, id long, vector array<double>"
-    filed = vectors.mapInArrow(hashed(1, 1), schema)
-    asked = queries.mapInArrow(hashed(probes, 0), schema)
-    # One row per axis: at most tables * 2 * width of them, whatever the data.
-    parts = (filed.groupBy("axis").agg(F.ceil(F.count(F.lit(1)) / SPLIT_ROWS).cast("int").alias("parts")))
-    parts = F.broadcast(parts)
-    filed = filed.join(parts, "axis").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    asked = asked.join(parts, "axis").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    wide = 2 * width // SECTORS
+    vector = f"vector {vectors.schema['vector'].dataType.simpleString()}"
+
+    def file(batches):
+        for batch in batches:
+            unit = _units(_matrix(batch.column("vector")), longest)
+            for table in range(tables):
+                at = axes(unit, table, 1)[:, 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((table * SECTORS + at // wide).astype(np.int32)), pa.array(at.astype(np.int32)),
+                     batch.column("id"), batch.column("vector")], ["sector", "axis", "id", "vector"])
+
+    filed = vectors.mapInArrow(file, f"sector int, axis int, id long, {vector}")
+    # One row per sector, whatever the data.
+    counts = {r.sector: r["count"] for r in filed.groupBy("sector").count().collect()}
+    most = min(PART_ROWS, max(1, -(-sum(counts.values()) // PARTS)))
+    parts = F.array(*[F.lit(-(-counts.get(i, 1) // most)) for i in range(tables * SECTORS)])
+    blocks = -(-queries.count() // BLOCK_ROWS)
+    # Copies of a vector have ids of their own, so they spread over the parts of their sector.
+    filed = (filed.withColumn("part", F.pmod(F.xxhash64("id"), F.get(parts, F.col("sector"))).cast("int"))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1))))))
+    asked = (queries.withColumn("sector", F.explode(F.sequence(F.lit(0), F.lit(tables * SECTORS - 1))))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("sector")) - 1)))
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))).cast("int")).withColumn("axis", F.lit(-1)))
 
     def search(batches):
-        key, ids, matrix, kept, size = None, [], [], [], 0
+        cell, held, kept, size = None, [], [], 0
+        ids = matrix = hits = None
         for batch in batches:
-            axis, part, kind, number = (batch.column(c).to_numpy() for c in ("axis", "part", "kind", "id"))
-            x = _matrix(batch.column("vector"))
-            cut = np.flatnonzero((np.diff(axis) != 0) | (np.diff(part) != 0) | (np.diff(kind) != 0)) + 1
-            for a, b in zip([0, *cut], [*cut, len(axis)]):
+            names = [batch.column(c).to_numpy() for c in ("sector", "part", "block", "axis")]
+            number, x = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+            cut = np.flatnonzero(np.any([np.diff(n) != 0 for n in names], axis=0)) + 1
+            for a, b in zip([0, *cut], [*cut, len(number)]):
                 if a == b:
                     continue
-                if (axis[a], part[a]) != key:
-                    key, ids, matrix = (axis[a], part[a]), [], []
-                if kind[a] == 0:
-                    ids.append(number[a:b])
-                    matrix.append(x[a:b])
+                *here, axis = (int(n[a]) for n in names)
+                if here != cell:
+                    cell, held, ids = here, [], None
+                if axis < 0:
+                    held.append((number[a:b], x[a:b]))
                     continue
-                if not ids:
+                if not held:
                     continue
-                if len(ids) > 1:
-                    ids, matrix = [np.concatenate(ids)], [np.concatenate(matrix)]
+                if ids is None:
+                    ids, matrix = (np.concatenate(v) for v in zip(*held))
+                    hits = np.zeros((2 * width, len(ids)), bool)
+                    for i in range(0, len(ids), 10_000):
+                        probed = axes(_units(matrix[i : i + 10_000], None), here[0] // SECTORS, probes)
+                        hits[probed, np.arange(i, i + len(probed))[:, None]] = True
+                asking = np.flatnonzero(hits[axis])
                 step = max(1, PAIRS // (b - a))
-                for i in range(0, len(ids[0]), step):
-                    q, qx = ids[0][i : i + step], matrix[0][i : i + step]
+                for i in range(0, len(asking), step):
+                    q, qx = ids[asking[i : i + step]], matrix[asking[i : i + step]]
                     close = qx @ x[a:b].T
                     if close.shape[1] > k + 1:
                         least = np.partition(close, -k - 1, axis=1)[:, -k - 1]
@@ -134,20 +157,28 @@ def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, k: int,
                                             for j in range(0, len(row), 65536)] or [np.zeros(0)])
                     kept.append(_best(q[row], number[a + col], exact, k))
                     size += len(kept[-1][0])
-                if size > 2_000_000:
-                    kept = [_best(*(np.concatenate(v) for v in zip(*kept)), k)]
-                    size = len(kept[0][0])
-                    if size > 1_000_000:
+                    if size > HELD_RESULTS:
+                        kept = [_best(*(np.concatenate(v) for v in zip(*kept)), k)]
+                        size = len(kept[0][0])
+                    if size > HELD_RESULTS // 2:
                         yield pa.RecordBatch.from_arrays([pa.array(v) for v in kept[0]], ["query_id", "vec_id", "score"])
                         kept, size = [], 0
         if kept:
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in _best(*(np.concatenate(v) for v in zip(*kept)), k)],
                                              ["query_id", "vec_id", "score"])
 
-    return (filed.unionByName(asked).repartition("axis", "part").sortWithinPartitions("axis", "part", "kind", "id")
+    cells = ["sector", "part", "block"]
+    return (filed.unionByName(asked).repartition(*cells).sortWithinPartitions(*cells, "axis")
             .mapInArrow(search, "query_id long, vec_id long, score double"))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
 def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     """The k nearest other rows of every row of `vectors` (vec_id, embedding) that meets `is_query`.
 
@@ -156,22 +187,20 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    good = (vectors.where(usable(F.col("embedding")))
-            .select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector")))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    good = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     size = good.agg(F.max(F.size("vector")).alias("dims")).first().dims or 1
     good = good.where(F.size("vector") == size)
     longest = good.agg(F.max(norm)).first()[0] or 1.0
     width = 1 << size.bit_length()
     asked = good.where(is_query(F.col("id")))
-    found = stored(spark, _candidates(good, asked, longest, k, TABLES, width, max(1, 2 * width // PROBE_SHARE)), "neighbours")
-    enough = found.groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).where(F.col("n") >= k)
+    found = stored(spark, _ranked(_candidates(good, asked, longest, TABLES, width, max(1, 2 * width // PROBE_SHARE), k), k), "neighbours")
+    enough = found.where(F.col("rank") == k).select("query_id")
     rest = asked.join(enough, asked.id == enough.query_id, "left_anti")
-    found = found.unionByName(_candidates(good, rest, longest, k, 1, width, 2 * width))
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    if rest.isEmpty():
+        return found
+    return (found.join(enough, "query_id", "left_semi")
+            .unionByName(_ranked(_candidates(good, rest, longest, 1, width, 2 * width, k), k)))
 
 
 def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
