@@ -114,9 +114,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     part = F.col("_mix.taken") - (F.col("_mix.time") - 1) * F.col("_mix.size")
     text = F.when(part >= F.col("_mix.size"), F.col("text")).otherwise(
         F.array_join(F.slice(pieces, F.lit(1), F.greatest(part, F.lit(1)).cast("int")), ""))
-    taken = mix(docs).where("taken > 0").select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(1), times), lambda i: F.struct("taken", "size", i.alias("time")))).alias("_mix"))
-    return docs.join(taken, "doc_id").withColumn("text", text).select(*docs.columns)
+    # Rows that repeat an id and a size are taken alike; a struct matches null ids too.
+    taken = (mix(docs).where("taken > 0").groupBy(F.struct("doc_id", "size").alias("_row")).agg(F.max("taken").alias("taken"))
+             .withColumn("size", F.col("_row.size"))
+             .select("_row", F.explode(F.transform(
+                 F.sequence(F.lit(1), times), lambda i: F.struct("taken", "size", i.alias("time")))).alias("_mix")))
+    return (docs.withColumn("_row", F.struct("doc_id", word_count(F.col("text")).alias("size"))).join(taken, "_row")
+            .withColumn("text", text).select(*docs.columns))
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,11 @@ def _unlists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64))
 
 
+def set_node(tokens: np.ndarray) -> int:
+    """Hash of a whole non-empty set."""
+    return int(_signed(mix(np.add.reduce(mix(tokens), keepdims=True) + np.uint64(len(tokens))))[0])
+
+
 def set_mark(tokens: np.ndarray) -> int:
     """64 bits of a non-empty set, each one bit of the token that comes first in another order."""
     first = (tokens[:MARKED, None] * ORDERS).min(axis=0)
@@ -93,7 +98,7 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 # At most this many tokens of the set are missing from a set it is linked with.
                 missing = len(s) * (100 - percent) // percent
                 sizes.append(len(s))
-                nodes.append(int(_signed(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))))[0]) if len(s) else None)
+                nodes.append(set_node(s) if len(s) else None)
                 marks.append(set_mark(s) if len(s) else None)
                 heads.append(s[: max(2 * missing + 2, SAMPLE)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -291,8 +296,12 @@ def _verified(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
 
     def sets(batches):
         for batch in pieces(batches):
+            found = list(token_sets(batch.column("text"), width))
+            # Another text may have the same doc_id.
+            own = [i for i, (s, node) in enumerate(zip(found, batch.column("node").to_pylist())) if len(s) and set_node(s) == node]
+            batch = batch.take(pa.array(own, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("component"), batch.column("mates"), _lists(list(token_sets(batch.column("text"), width)))],
+                [*(batch.column(c) for c in ("node", "component", "mates")), _lists([found[i] for i in own])],
                 ["node", "component", "mates", "tokens"])
 
     def link(batches):

@@ -160,9 +160,9 @@ def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, tables:
                     if size > HELD_RESULTS:
                         kept = [_best(*(np.concatenate(v) for v in zip(*kept)), k)]
                         size = len(kept[0][0])
-                    if size > HELD_RESULTS // 2:
-                        yield pa.RecordBatch.from_arrays([pa.array(v) for v in kept[0]], ["query_id", "vec_id", "score"])
-                        kept, size = [], 0
+                        if size > HELD_RESULTS // 2:
+                            yield pa.RecordBatch.from_arrays([pa.array(v) for v in kept[0]], ["query_id", "vec_id", "score"])
+                            kept, size = [], 0
         if kept:
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in _best(*(np.concatenate(v) for v in zip(*kept)), k)],
                                              ["query_id", "vec_id", "score"])

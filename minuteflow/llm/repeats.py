@@ -22,6 +22,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
@@ -173,10 +174,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the bytes).
     Repeats are judged on the input, not on what is left.  Rows without a doc_id have no place in the
-    order and are left out.
+    order and are left out.  Rows that share a doc_id are documents of their own, in the order of their texts.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    most = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most > 1:  # then ids are spread to make room for a number within each
+        number = F.row_number().over(W.partitionBy("doc_id").orderBy("text")) - 1
+        docs = docs.select((F.col("doc_id") * most + number).alias("doc_id"), "text")
 
     def cut_out(batches):
         for batch in batches:
@@ -199,7 +204,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return docs.join(_places(find_repeats(docs)), "doc_id", "left").mapInArrow(
-        cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumn(
+        "doc_id", F.expr(f"(doc_id - pmod(doc_id, {most})) div {most}"))
 
 
 def remove_document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -173,20 +173,23 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def page_records(pages: DataFrame) -> DataFrame:
     """Records for pages (page_id, url, html): of equal payloads, the smallest page_id is the response.
 
-    A null html is an empty payload.  Repeats are found on digests alone; whole pages move only by page_id.
+    A null html is an empty payload; a row without a page_id is a response without a number.  Rows that
+    repeat a page_id are records of their own.  Repeats are found on digests alone; whole pages move only by page_id.
     """
-    digests = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
+    digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")
+    digests = pages.select("page_id", digest)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeats = digests.join(first, "digest").where("page_id > first").select("page_id", "first")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c))
-    return (pages.select("page_id", F.col("url").alias("uri"), F.col("html").alias("payload")).join(repeats, "page_id", "left")
-            .select(name("page_id").alias("record_id"), "uri", "payload", name("first").alias("refers_to")))
+    repeats = digests.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    return (pages.select("page_id", digest, F.col("url").alias("uri"), F.col("html").alias("payload"))
+            .join(repeats, ["page_id", "digest"], "left")
+            .select(name("page_id").alias("record_id"), "uri", "payload", F.when(F.col("first").isNotNull(), name("first")).alias("refers_to")))
 
 
 def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list every record with its digest and type."""
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
     records = read_archives(write_archives(page_records(pages), new_location(spark, "warc")))
-    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           number("refers_to").alias("refers_to"))

@@ -57,6 +57,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.page_records(pages.limit(0)).count() == 0
 
 
+def test_archived_rows_that_repeat_an_id(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    found = sorted((r.record_id, r.payload, r.refers_to) for r in warc.page_records(pages).collect())
+    assert found == [("urn:page:", "c", None), ("urn:page:1", "a", None), *[("urn:page:2", "a", "urn:page:1")] * 2, ("urn:page:2", "b", None)]
+
+
 def test_magic_number_inside_a_record_is_no_record():
     import io
 

@@ -111,6 +111,21 @@ def test_repeats_match_all_strings(docs, nothing, rows):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_rows_that_repeat_an_id(spark):
+    """Each row counts as a document of its own, and none is multiplied."""
+    rng = random.Random(5)
+    long, other, third = (sentence(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(-3, long, "x"), (-3, long, "x"), (4, long + other, "x"), (4, third, "x"), (4, None, None)],
+                                 "doc_id long, text string, source string")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+    size = len(long)
+    assert found == sorted([(-3, size, 0), (-3, size, size), (4, len(long + other), size), (4, len(third), 0), (4, 0, 0)])
+    groups = sorted((r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect())
+    assert groups == [(-3, -3)] * 2 + [(4, 4)] * 3
+    mixed = mixing.mixed_documents(docs).collect()
+    assert 5 > len(mixed) > 0 and {r.text[:9] for r in mixed} <= {long[:9], third[:9]}
+
+
 def test_quality_measures(docs, nothing, rows):
     found = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
     for i, t, *_ in rows:
