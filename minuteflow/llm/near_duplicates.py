@@ -35,6 +35,7 @@ BLOCK_TOKENS = 2_000_000
 # Bits by which the marks of two texts differ: at 0.8 similarity 6.4 on average, and over 20 once in a million pairs.
 SAME_BITS = 1  # so near that one text stands for both
 CLOSE_BITS = 22  # 20, and one more for each of the two places where a text can be stood for
+STRONG_BITS = 10  # links this close hold in the later tests, so what they join needs no further link
 MARKED = 256  # first tokens of a set that its mark is made of
 ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 PAIRS_HELD = 1 << 20
@@ -155,20 +156,23 @@ def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray) -> Iterator
     """Pairs of nodes under equal keys whose marks are close; `key` is sorted.
 
     In every round each key's first node is compared with the others and leaves, along with those it stands for.
+    Nodes that strong links join already are not paired again, so a group of near copies gives a star, not all pairs.
     """
     found, size = [], 0
+    root = node
     while len(key) > 1:
         lead = _leads(key)
         apart = _apart(mark, mark[lead])
         other = lead != np.arange(len(key))
-        close = other & (apart <= CLOSE_BITS) & (node != node[lead])
+        close = other & (apart <= CLOSE_BITS) & (root != root[lead])
         found.append((node[close], node[lead[close]]))
         size += len(found[-1][0])
         if size > PAIRS_HELD:
             yield _distinct(*(np.concatenate(x) for x in zip(*found)))
             found, size = [], 0
+        root = np.where(close & (apart <= STRONG_BITS) & (root == node), root[lead], root)
         stay = other & (apart > SAME_BITS)
-        key, node, mark = key[stay], node[stay], mark[stay]
+        key, node, mark, root = key[stay], node[stay], mark[stay], root[stay]
     if size:
         yield _distinct(*(np.concatenate(x) for x in zip(*found)))
 
