@@ -32,9 +32,7 @@ SAMPLE = 32  # tokens of a set compared before the exact test
 FREQUENT = 64  # texts per token bucket from which a token counts as frequent
 CLASS_BITS = 20
 BLOCK_TOKENS = 2_000_000
-# Bits by which the marks of two texts differ: at 0.8 similarity 6.4 on average, and over 20 once in a million pairs.
-SAME_BITS = 1  # so near that one text stands for both
-CLOSE_BITS = 22  # 20, and one more for each of the two places where a text can be stood for
+SAME_BITS = 1  # texts whose marks differ by so few bits stand for each other
 STRONG_BITS = 10  # links this close hold in the later tests, so what they join needs no further link
 MARKED = 256  # first tokens of a set that its mark is made of
 ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -146,14 +144,23 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64))
 
 
+def close_bits(percent: int) -> int:
+    """By how many bits the marks of two linked texts can differ: six standard deviations over the mean.
+
+    Each of the two places where a text can be stood for by another adds SAME_BITS.
+    """
+    mean = 64 * (100 - percent) / 200
+    return int(np.ceil(mean + 6 * np.sqrt(mean * (1 - mean / 64)))) + 2 * SAME_BITS
+
+
 def _leads(key: np.ndarray) -> np.ndarray:
     """For every place in a sorted array, the first place with the same value."""
     start = np.concatenate([[True], key[1:] != key[:-1]])
     return np.maximum.accumulate(np.where(start, np.arange(len(key)), 0))
 
 
-def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of nodes under equal keys whose marks are close; `key` is sorted.
+def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes under equal keys whose marks differ by at most `limit` bits; `key` is sorted.
 
     In every round each key's first node is compared with the others and leaves, along with those it stands for.
     Nodes that strong links join already are not paired again, so a group of near copies gives a star, not all pairs.
@@ -164,7 +171,7 @@ def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray) -> Iterator
         lead = _leads(key)
         apart = _apart(mark, mark[lead])
         other = lead != np.arange(len(key))
-        close = other & (apart <= CLOSE_BITS) & (root != root[lead])
+        close = other & (apart <= limit) & (root != root[lead])
         found.append((node[close], node[lead[close]]))
         size += len(found[-1][0])
         if size > PAIRS_HELD:
@@ -232,12 +239,12 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
             last = int(np.searchsorted(key, key[-1]))
             if last or (held and held[0][0][0] != key[0]):
                 held.append((key[:last], node[:last], other[:last]))
-                for found in close_pairs(*(np.concatenate(x) for x in zip(*held))):
+                for found in close_pairs(*(np.concatenate(x) for x in zip(*held)), close_bits(percent)):
                     yield pack(*found)
                 held = []
             held.append((key[last:], node[last:], other[last:]))
         if held:
-            for found in close_pairs(*(np.concatenate(x) for x in zip(*held))):
+            for found in close_pairs(*(np.concatenate(x) for x in zip(*held)), close_bits(percent)):
                 yield pack(*found)
 
     return (sketches.select("n_shingles", "node", "mark", "head").mapInArrow(keys, "key long, node long, other long, linked boolean")
