@@ -4,12 +4,12 @@ A text is the set of hashes of its word runs ("tokens"), and hash order is the g
 Two sets above the threshold must share a token among the first few of each (the prefix).  Rare
 tokens are indexed singly.  A frequent token says little, so a text with one in its prefix extends
 the prefix and is indexed by pairs of neighbouring tokens: the extension is long enough that two
-similar sets must agree on some whole pair.  Among the texts that meet under a key, pairs with close
-marks (64 bits, one per random order of the tokens) become candidate links.  A text whose mark is all but
-that of an earlier one is left out of further pairs, as whatever is similar to it is close to the earlier
-one too; so copies do not multiply.  Candidate links between clearly different texts are dropped by a
-small sample of their tokens; what hangs together is a candidate group.  Inside candidate groups all
-similarities are computed exactly.
+similar sets must agree on some whole pair.  Among the texts that meet under a key, those with close
+marks (256 bits, one per random order of the tokens) belong together, and just enough candidate links are
+kept to join them: never more than there are texts under the key.  A text whose mark is all but that of an
+earlier one is left out of further comparisons, as whatever is similar to it is close to the earlier one
+too.  What candidate links join is a candidate group.  Inside candidate groups all similarities are
+computed exactly.
 
 Texts with equal sets are one node from the start, so large groups of copies cost no more than one
 text.  A candidate group too large for one task is cut into blocks, and each pair of blocks is compared.
@@ -28,14 +28,13 @@ from minuteflow.config import ship_package
 from minuteflow.llm.graph import components
 from minuteflow.llm.text import mix, pieces, stored, word_hashes
 
-SAMPLE = 32  # tokens of a set compared before the exact test
 FREQUENT = 64  # texts per token bucket from which a token counts as frequent
 CLASS_BITS = 20
 BLOCK_TOKENS = 2_000_000
 SAME_BITS = 1  # texts whose marks differ by so few bits stand for each other
-STRONG_BITS = 10  # links this close hold in the later tests, so what they join needs no further link
-MARKED = 256  # first tokens of a set that its mark is made of
-ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+MARK_BITS = 256
+ORDERS = (mix(np.arange(1, MARK_BITS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+MARK_STEP = 1024  # tokens marked at a time, so that the work stays in the processor's cache
 PAIRS_HELD = 1 << 20
 
 
@@ -82,10 +81,25 @@ def set_node(tokens: np.ndarray) -> int:
     return int(_signed(mix(np.add.reduce(mix(tokens), keepdims=True) + np.uint64(len(tokens))))[0])
 
 
-def set_mark(tokens: np.ndarray) -> int:
-    """64 bits of a non-empty set, each one bit of the token that comes first in another order."""
-    first = (tokens[:MARKED, None] * ORDERS).min(axis=0)
-    return int(np.packbits((mix(first) >> np.uint64(63)).astype(np.uint8)).view(np.int64)[0])
+def set_mark(tokens: np.ndarray) -> bytes:
+    """MARK_BITS bits of a non-empty set, each one bit of the token that comes first in another order."""
+    short = tokens.astype(np.uint32)
+    first = np.full(MARK_BITS, np.iinfo(np.uint32).max, np.uint32)
+    for i in range(0, len(short), MARK_STEP):
+        np.minimum(first, (short[i : i + MARK_STEP, None] * ORDERS).min(axis=0), out=first)
+    return np.packbits((mix(first.astype(np.uint64)) >> np.uint64(63)).astype(np.uint8)).tobytes()
+
+
+def _marks(column: pa.Array) -> np.ndarray:
+    """Marks as rows of 64-bit numbers; zeros for null."""
+    whole = column.fill_null(bytes(MARK_BITS // 8)).to_pylist()
+    return np.frombuffer(b"".join(whole), np.uint64).reshape(-1, MARK_BITS // 64)
+
+
+def _packed(marks: np.ndarray) -> pa.Array:
+    """The reverse of `_marks`."""
+    kind = pa.binary(MARK_BITS // 8)
+    return pa.Array.from_buffers(kind, len(marks), [None, pa.py_buffer(np.ascontiguousarray(marks))]).cast(pa.binary())
 
 
 def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -99,10 +113,10 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 nodes.append(set_node(s) if len(s) else None)
                 marks.append(set_mark(s) if len(s) else None)
-                heads.append(s[: max(2 * missing + 2, SAMPLE)])
+                heads.append(s[: 2 * missing + 2])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.array(marks, pa.int64()), _lists(heads)], ["doc_id", "n_shingles", "node", "mark", "head"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, mark long, head array<long>")
+                                              pa.array(marks, pa.binary()), _lists(heads)], ["doc_id", "n_shingles", "node", "mark", "head"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, mark binary, head array<long>")
 
 
 def _frequent_buckets(sketches: DataFrame, percent: int) -> np.ndarray:
@@ -140,17 +154,18 @@ def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many bits the marks a and b differ."""
-    return np.bitwise_count((a ^ b).view(np.uint64))
+    """In how many bits the marks a and b differ, row by row."""
+    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
 
 
 def close_bits(percent: int) -> int:
     """By how many bits the marks of two linked texts can differ: six standard deviations over the mean.
 
-    Each of the two places where a text can be stood for by another adds SAME_BITS.
+    Each text can be stood for by another once in its batch, and one of the two once more under the key;
+    each time adds SAME_BITS.
     """
-    mean = 64 * (100 - percent) / 200
-    return int(np.ceil(mean + 6 * np.sqrt(mean * (1 - mean / 64)))) + 2 * SAME_BITS
+    mean = MARK_BITS * (100 - percent) / 200
+    return int(np.ceil(mean + 6 * np.sqrt(mean * (1 - mean / MARK_BITS)))) + 3 * SAME_BITS
 
 
 def _leads(key: np.ndarray) -> np.ndarray:
@@ -160,26 +175,31 @@ def _leads(key: np.ndarray) -> np.ndarray:
 
 
 def close_pairs(key: np.ndarray, node: np.ndarray, mark: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of nodes under equal keys whose marks differ by at most `limit` bits; `key` is sorted.
+    """Pairs that join all nodes under equal keys whose marks differ by at most `limit` bits; `key` is sorted.
 
     In every round each key's first node is compared with the others and leaves, along with those it stands for.
-    Nodes that strong links join already are not paired again, so a group of near copies gives a star, not all pairs.
+    Nodes joined so far share a label, and each label is joined to another only once, so a key gives fewer pairs
+    than it has nodes.
     """
     found, size = [], 0
-    root = node
+    label = np.arange(len(key))
+    becomes = label.copy()
     while len(key) > 1:
         lead = _leads(key)
         apart = _apart(mark, mark[lead])
         other = lead != np.arange(len(key))
-        close = other & (apart <= limit) & (root != root[lead])
+        close = np.flatnonzero(other & (apart <= limit) & (label != label[lead]))
+        old, at = np.unique(label[close], return_index=True)
+        close = close[at]
         found.append((node[close], node[lead[close]]))
-        size += len(found[-1][0])
+        size += len(close)
         if size > PAIRS_HELD:
             yield _distinct(*(np.concatenate(x) for x in zip(*found)))
             found, size = [], 0
-        root = np.where(close & (apart <= STRONG_BITS) & (root == node), root[lead], root)
+        becomes[old] = label[lead[close]]
+        label = becomes[label]
         stay = other & (apart > SAME_BITS)
-        key, node, mark, root = key[stay], node[stay], mark[stay], root[stay]
+        key, node, mark, label = key[stay], node[stay], mark[stay], label[stay]
     if size:
         yield _distinct(*(np.concatenate(x) for x in zip(*found)))
 
@@ -211,7 +231,7 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
             if not found:
                 continue
             key, row = _signed(np.concatenate(found)), np.concatenate(owners)
-            nodes, marks = (batch.column(c).fill_null(0).to_numpy() for c in ("node", "mark"))
+            nodes, marks = batch.column("node").fill_null(0).to_numpy(), _marks(batch.column("mark"))
             order = np.argsort(key, kind="stable")
             key, row = key[order], row[order]
             lead = row[_leads(key)]
@@ -221,33 +241,34 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
             a, b = _distinct(nodes[row[same]], nodes[lead[same]])
             back = np.argsort(row[~same], kind="stable")
             key, row = key[~same][back], row[~same][back]
+            # A row is either a link already found (node, other) or a text under its key (node, mark).
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in ((a ^ (b << 1), key), (a, nodes[row]), (b, marks[row]),
-                                                       (np.ones(len(a), bool), np.zeros(len(row), bool)))],
-                ["key", "node", "other", "linked"])
+                [pa.array(np.concatenate([a ^ (b << 1), key])), pa.array(np.concatenate([a, nodes[row]])),
+                 pa.concat_arrays([pa.array(b), pa.nulls(len(row), pa.int64())]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.binary()), _packed(marks[row])])], ["key", "node", "other", "mark"])
 
     def pairs(batches):
-        pack = lambda a, b: pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        pack = lambda a, b: pa.record_batch({"a": a, "b": b})
         held: list[tuple[np.ndarray, ...]] = []  # rows of the last key seen, which may go on in the next batch
         for batch in batches:
-            key, node, other = (batch.column(c).to_numpy() for c in ("key", "node", "other"))
-            linked = batch.column("linked").to_numpy(zero_copy_only=False)
-            yield pack(node[linked], other[linked])
-            key, node, other = key[~linked], node[~linked], other[~linked]
-            if not len(key):
+            linked = batch.filter(batch.column("other").is_valid())
+            yield pack(linked.column("node"), linked.column("other"))
+            batch = batch.filter(batch.column("other").is_null())
+            if not batch.num_rows:
                 continue
+            key, node, mark = batch.column("key").to_numpy(), batch.column("node").to_numpy(), _marks(batch.column("mark"))
             last = int(np.searchsorted(key, key[-1]))
             if last or (held and held[0][0][0] != key[0]):
-                held.append((key[:last], node[:last], other[:last]))
+                held.append((key[:last], node[:last], mark[:last]))
                 for found in close_pairs(*(np.concatenate(x) for x in zip(*held)), close_bits(percent)):
                     yield pack(*found)
                 held = []
-            held.append((key[last:], node[last:], other[last:]))
+            held.append((key[last:], node[last:], mark[last:]))
         if held:
             for found in close_pairs(*(np.concatenate(x) for x in zip(*held)), close_bits(percent)):
                 yield pack(*found)
 
-    return (sketches.select("n_shingles", "node", "mark", "head").mapInArrow(keys, "key long, node long, other long, linked boolean")
+    return (sketches.select("n_shingles", "node", "mark", "head").mapInArrow(keys, "key long, node long, other long, mark binary")
             .repartition("key").sortWithinPartitions("key", "node").mapInArrow(pairs, "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -354,20 +375,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     ship_package(spark)
     sketches = stored(spark, sketch(docs, width, percent), "sketches")
-    sample = (sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                           F.first(F.slice("head", 1, SAMPLE)).alias("sample")))
-    sample = stored(spark, sample.where(F.col("node").isNotNull()), "samples")
-    alike = F.size(F.array_intersect("sample_a", "sample_b")) * 3 >= F.least(F.size("sample_a"), F.size("sample_b"))
-    side = lambda s: sample.select(F.col("node").alias(s), F.col("sample").alias(f"sample_{s}"))
-    links = _meetings(sketches, percent).join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
-    members = sample.drop("sample").join(components(links), "node")
+    sets = (sketches.where(F.col("node").isNotNull()).groupBy("node")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    sets = stored(spark, sets, "sets")
+    members = sets.join(components(_meetings(sketches, percent)), "node")
     exact = components(_verified(docs, members, width, percent))
     named = (sketches.select("doc_id", "n_shingles", "node").join(exact, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    least = (sample.select("node", F.col("doc_id").alias("first")).join(exact, "node")
+    least = (sets.select("node", F.col("doc_id").alias("first")).join(exact, "node")
              .groupBy("component").agg(F.min("first").alias("first")))
     # A set of its own takes its first text's id; only linked sets need the component's.
-    return (named.join(least, "component", "left").join(sample.select("node", F.col("doc_id").alias("own")), "node", "left")
+    return (named.join(least, "component", "left").join(sets.select("node", F.col("doc_id").alias("own")), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("first", "own", "doc_id").alias("component_id")))
 
 
