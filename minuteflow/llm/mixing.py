@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-The corpus' words are divided into equal blocks.  Sources win blocks by the highest quotients
-target / (2k + 1), which rounds every source's share to whole blocks without bias, and each
-source's blocks are apportioned to its shards in the same way.  Within a shard the documents lie
-end to end in a seeded order, and the shard's quota is read off from the start of that line, going
-round again when the quota exceeds the shard.  So a hot source is spread over all its shards, no
+Every source's target is divided into equal blocks of its own, so that a small source has as many
+as a large one.  The source's shards win blocks by the highest quotients size / (2k + 1), which
+rounds every shard's share to whole blocks without bias.  What a shard cannot take, being full, goes
+to the source's other shards, so each source reaches its target to the word.  Within a shard the
+documents lie end to end in a seeded order, and the shard's quota is read off from the start of that
+line, going round again when the quota exceeds the shard.  So a hot source is spread over all its shards, no
 document is taken more often than `MAX_REPEATS` times, and equal input gives an equal mix.
 """
 
@@ -18,7 +19,7 @@ from minuteflow.llm.text import stored, word_count
 
 MAX_REPEATS = 3
 SHARDS = 64
-BLOCKS_PER_SHARE = 1000
+BLOCKS_PER_SHARD = 16  # on average
 SEED = 20
 
 
@@ -65,6 +66,24 @@ def apportion(votes: DataFrame, within: list[str], each: list[str], vote: str, t
             .groupBy(*dict.fromkeys(within + each)).agg(F.count(F.lit(1)).alias("seats")))
 
 
+def fill_up(shards: DataFrame) -> DataFrame:
+    """origin, shard, shard_size, quota, with quotas raised until every origin has the words `wanted`.
+
+    The missing words go to the shards by the room they have left below `MAX_REPEATS` times their size.
+    Running sums are rounded, not the parts, so nothing is lost and no shard gets more than its room.
+    """
+    group = W.partitionBy("origin")
+    until = group.orderBy("shard").rowsBetween(W.unboundedPreceding, 0)
+    room = F.col("shard_size") * MAX_REPEATS - F.col("quota")
+    share = "cast(missing as decimal(18, 0)) * cast({} as decimal(18, 0)) div greatest(all_room, 1)"
+    return (shards.withColumn("room", room)
+            .withColumn("missing", F.col("wanted") - F.sum("quota").over(group))
+            .withColumn("all_room", F.sum("room").over(group))
+            .withColumn("room_until", F.sum("room").over(until))
+            .withColumn("quota", F.col("quota") + F.expr(share.format("room_until")) - F.expr(share.format("(room_until - room)")))
+            .select("origin", "shard", "shard_size", "quota"))
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """For each row of `docs` (doc_id, source, text): size, source_size, target and taken, in words.
 
@@ -79,20 +98,13 @@ def mix(docs: DataFrame) -> DataFrame:
     # The texts are read once; everything below works on their sizes.
     sized = stored(docs.sparkSession, sized, "sizes")
     targets = source_targets(sized).withColumn("origin", F.struct("source"))
-    n_sources = F.count(F.lit(1)).over(W.partitionBy(F.lit(0)))
-    total = F.sum("target").over(W.partitionBy(F.lit(0)))
-    shares = (targets.withColumn("blocks", n_sources * BLOCKS_PER_SHARE)
-              .withColumn("block_size", total / F.col("blocks")))
-    won = (apportion(shares, [], ["origin"], "target", F.col("blocks"))
-           .withColumnRenamed("seats", "source_blocks"))
-    shares = shares.join(won, "origin", "left")
-    shards = (sized.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size"))
-              .join(shares.select("origin", "source_blocks", "block_size"), "origin"))
-    quotas = (apportion(shards, ["origin"], ["shard"], "shard_size", F.col("source_blocks"))
-              .join(shards, ["origin", "shard"], "right")
-              .withColumn("quota", F.least(F.floor(F.coalesce("seats", F.lit(0)) * F.col("block_size")),
-                                           F.col("shard_size") * MAX_REPEATS))
-              .select("origin", "shard", "shard_size", "quota"))
+    wanted = F.when(F.col("source_size") > 0, F.greatest(F.lit(1), F.round("target"))).otherwise(0).cast("long")
+    shares = (targets.select("origin", wanted.alias("wanted"))
+              .withColumn("blocks", F.least("wanted", F.lit(SHARDS * BLOCKS_PER_SHARD))))
+    shards = sized.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size")).join(shares, "origin")
+    won = apportion(shards, ["origin"], ["shard"], "shard_size", F.col("blocks"))
+    quotas = fill_up(shards.join(won, ["origin", "shard"], "left").withColumn("quota", F.least(
+        F.expr("coalesce(seats, 0) * wanted div greatest(blocks, 1)"), F.col("shard_size") * MAX_REPEATS)))
     line = W.partitionBy("origin", "shard").orderBy("key", "doc_id")
     rest = F.col("quota") % F.greatest(F.col("shard_size"), F.lit(1))
     rounds = F.floor(F.col("quota") / F.greatest(F.col("shard_size"), F.lit(1)))

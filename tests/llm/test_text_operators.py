@@ -175,6 +175,16 @@ def test_mix_reaches_targets(docs, nothing, rows):
     assert sum(len(words_of(r.text)) for r in out.collect()) == sum(r.taken for r in found.values())
 
 
+def test_mix_keeps_small_sources(spark):
+    """Sources of 20 words and of one word among 190,000 reach three times their size like any other."""
+    sources = [(f"s{i:02}", 500) for i in range(19) for _ in range(20)] + [("t-small", 4)] * 5 + [("u-tiny", 1)]
+    docs = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(sources)], "doc_id long, text string, source string")
+    taken = {r.source: r for r in mixing.mix(docs).join(docs, "doc_id").groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max(F.col("taken") / F.col("size")).alias("times")).collect()}
+    assert taken["t-small"].taken == 60 and taken["u-tiny"].taken == 3
+    assert all(abs(r.taken - r.target) <= 1 and r.times <= 3 for r in taken.values())
+
+
 def test_packing(docs, nothing, rows):
     found = packing.pack(docs, capacity=128).collect()
     size = {i: len(words_of(t)) for i, t, *_ in rows}
