@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by largest inner product, with cross-polytope hashing.
 
-Vectors are scaled by the largest length and given one more coordinate that makes them unit vectors,
-so the largest inner product becomes the smallest angle.  Each hash table turns them by a random
+Vectors of similar length form a band.  They are scaled by the longest one of their band and given one
+more coordinate that makes them unit vectors, so the largest inner product becomes the smallest angle,
+and a few long vectors do not push all others together.  Queries probe all bands alike.  The longest
+vectors of all, which have large inner products at wide angles too, are compared with every query.  Each hash table turns them by a random
 rotation, built from three rounds of random signs and a fast Hadamard transform, and files every
 vector under the signed axis it lies nearest to.  A query probes its nearest axes in every table,
 and all candidates found are ranked by their exact inner product in double precision.
@@ -27,6 +29,8 @@ from minuteflow.llm.text import stored
 TABLES = 2
 PROBE_SHARE = 2  # a query probes one in so many axes of every table
 NEIGHBOURS = 20
+BAND = 1.1  # longest to shortest vector of a band
+LONG_SHARE = 20  # at most one in so many vectors is compared with every query
 SECTORS = 4  # per table
 PARTS = 16  # into which all filed vectors are split at least
 PART_ROWS = 1_000_000  # vectors of one part
@@ -81,27 +85,46 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), len(flat) // max(1, len(column)))
 
 
-def _units(x: np.ndarray, longest: float | None) -> np.ndarray:
-    """Unit vectors with one more coordinate: 0 for queries, what `longest` leaves for all others."""
+def _units(x: np.ndarray, longest: np.ndarray | None) -> np.ndarray:
+    """Unit vectors with one more coordinate: 0 for queries, what `longest` (one per row) leaves for all others."""
     norm = (x * x).sum(axis=1, keepdims=True)
     if longest is None:
         return np.hstack([x / np.sqrt(norm), np.zeros_like(norm)])
     return np.hstack([x / longest, np.sqrt(np.maximum(0, 1 - norm / longest**2))])
 
 
-def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, tables: int, width: int, probes: int, k: int) -> DataFrame:
+def band_lengths(vectors: DataFrame) -> tuple[dict[int, float], int]:
+    """The longest vector of every band, and the first of the bands that are compared with every query."""
+    # Finite lengths fall into fewer than 15,000 bands, whatever the data.
+    bands = sorted(vectors.groupBy("band").agg(F.max("norm").alias("norm"), F.count(F.lit(1)).alias("n")).collect(), reverse=True)
+    left, first = sum(b.n for b in bands) // LONG_SHARE, bands[0].band + 1 if bands else 0
+    for b in bands:
+        left -= b.n
+        if left < 0:
+            break
+        first = b.band
+    return {b.band: b.norm or 1.0 for b in bands}, first
+
+
+def _candidates(vectors: DataFrame, queries: DataFrame, lengths: tuple[dict[int, float], int], tables: int, width: int, probes: int, k: int) -> DataFrame:
     """query_id, vec_id, score: each task's k best candidates per query; probes = all axes makes it exact."""
     wide = 2 * width // SECTORS
+    longest, first_long = lengths
     vector = f"vector {vectors.schema['vector'].dataType.simpleString()}"
 
     def file(batches):
         for batch in batches:
-            unit = _units(_matrix(batch.column("vector")), longest)
+            band = batch.column("band").to_numpy()
+            long = band >= first_long
+            unit = _units(_matrix(batch.column("vector")), np.array([longest[b] for b in band.tolist()])[:, None])
             for table in range(tables):
                 at = axes(unit, table, 1)[:, 0]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((table * SECTORS + at // wide).astype(np.int32)), pa.array(at.astype(np.int32)),
+                # Long vectors are filed once, under an axis of their own that every query probes.
+                sector = table * SECTORS + np.where(long, np.arange(len(at)) % SECTORS, at // wide)
+                filed = pa.RecordBatch.from_arrays(
+                    [pa.array(sector.astype(np.int32)), pa.array(np.where(long, 2 * width, at).astype(np.int32)),
                      batch.column("id"), batch.column("vector")], ["sector", "axis", "id", "vector"])
+                yield filed if table == 0 else filed.filter(pa.array(~long))
 
     filed = vectors.mapInArrow(file, f"sector int, axis int, id long, {vector}")
     # One row per sector, whatever the data.
@@ -136,7 +159,8 @@ def _candidates(vectors: DataFrame, queries: DataFrame, longest: float, tables:
                     continue
                 if ids is None:
                     ids, matrix = (np.concatenate(v) for v in zip(*held))
-                    hits = np.zeros((2 * width, len(ids)), bool)
+                    hits = np.zeros((2 * width + 1, len(ids)), bool)
+                    hits[2 * width] = True
                     for i in range(0, len(ids), 10_000):
                         probed = axes(_units(matrix[i : i + 10_000], None), here[0] // SECTORS, probes)
                         hits[probed, np.arange(i, i + len(probed))[:, None]] = True
@@ -183,24 +207,28 @@ def search(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     """The k nearest other rows of every row of `vectors` (vec_id, embedding) that meets `is_query`.
 
     Returns query_id, rank (from 1), vec_id and score.  Rows without a direction (see `usable`) and
-    rows shorter than the longest vector take no part; no rows, no result.
+    rows with another number of components than most take no part; no rows, no result.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     good = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    size = good.agg(F.max(F.size("vector")).alias("dims")).first().dims or 1
+    usual = good.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
+    size = usual.dims if usual else 1
     good = good.where(F.size("vector") == size)
-    longest = good.agg(F.max(norm)).first()[0] or 1.0
+    bounded = F.greatest(F.lit(1e-300), F.least(F.lit(1e300), "norm"))
+    banded = good.withColumn("norm", norm).withColumn("band", F.floor(F.log(bounded) / float(np.log(BAND))).cast("int"))
+    lengths = band_lengths(banded)
+    banded = banded.drop("norm")
     width = 1 << size.bit_length()
     asked = good.where(is_query(F.col("id")))
-    found = stored(spark, _ranked(_candidates(good, asked, longest, TABLES, width, max(1, 2 * width // PROBE_SHARE), k), k), "neighbours")
+    found = stored(spark, _ranked(_candidates(banded, asked, lengths, TABLES, width, max(1, 2 * width // PROBE_SHARE), k), k), "neighbours")
     enough = found.where(F.col("rank") == k).select("query_id")
     rest = asked.join(enough, asked.id == enough.query_id, "left_anti")
     if rest.isEmpty():
         return found
     return (found.join(enough, "query_id", "left_semi")
-            .unionByName(_ranked(_candidates(good, rest, longest, 1, width, 2 * width, k), k)))
+            .unionByName(_ranked(_candidates(banded, rest, lengths, 1, width, 2 * width, k), k)))
 
 
 def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

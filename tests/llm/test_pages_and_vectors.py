@@ -1,6 +1,7 @@
 """Page, archive and vector operators: held-out accuracy, exact round trips, brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from minuteflow.llm import main_text, nearest, warc
@@ -100,3 +101,24 @@ def test_nearest_neighbours(spark):
     few = nearest.search(vectors.where(F.col("vec_id") < 6), lambda i: i == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2, 3, 4, 5]
     assert nearest.search(vectors.limit(0), lambda i: i == 0).count() == 0
+
+
+@pytest.mark.parametrize("spread", ["one long", "all lengths"])
+def test_nearest_neighbours_of_uneven_lengths(spark, spread):
+    """Neither long vectors nor a single overlong row hide the neighbours of the others."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    if spread == "one long":
+        x[7] *= 10
+    else:
+        x *= np.exp(0.5 * rng.normal(size=(6000, 1)))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(9000, [1.0] * 65)]
+    found = {}
+    for r in nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda i: i % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == set(range(0, 6000, 50))
+    score = x[::50] @ x.T
+    score[np.arange(120), np.arange(0, 6000, 50)] = -np.inf
+    shares = [len(set(np.argsort(-s)[:20]) & found[50 * i]) / 20 for i, s in enumerate(score)]
+    assert np.mean(shares) >= 0.95 and min(shares) >= 0.5
