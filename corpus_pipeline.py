@@ -2,7 +2,8 @@
 
 `run` applies the stages in order to the `documents` table: toxic documents go, one document of every
 group of near-duplicates stays, personal data get pseudonyms, sources are mixed to their target
-weights, and the mix is packed into sequences.  Each stage's result is stored before the next one
+weights, and the mix is packed into sequences.  The result holds the texts as packed, with pseudonyms,
+so no stage's work is lost by going back to the raw documents.  Each stage's result is stored before the next one
 reads it, so a lost executor costs a stage's own work at most.
 """
 
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return packing.pack(docs)
+    return packing.pack_texts(docs)
 
 
 STAGES = [
@@ -49,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The packed sequences of all documents under `base_dir`."""
+    """The packed sequences of all documents under `base_dir`: every piece's text and place."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = text.stored(spark, stage(spark, docs, base_dir), name.replace(" ", "-"))

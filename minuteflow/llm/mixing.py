@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from minuteflow.llm.text import stored, word_count
+from minuteflow.llm.text import spaced_words, stored, word_count
 
 MAX_REPEATS = 3
 SHARDS = 64
@@ -121,11 +121,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A cut text ends after the last word taken; all other columns are repeated as they are.
     """
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     times = F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
     part = F.col("_mix.taken") - (F.col("_mix.time") - 1) * F.col("_mix.size")
     text = F.when(part >= F.col("_mix.size"), F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), F.greatest(part, F.lit(1)).cast("int")), ""))
+        F.array_join(F.slice(spaced_words(F.col("text")), F.lit(1), F.greatest(part, F.lit(1)).cast("int")), ""))
     # Rows that repeat an id and a size are taken alike; a struct matches null ids too.
     taken = (mix(docs).where("taken > 0").groupBy(F.struct("doc_id", "size").alias("_row")).agg(F.max("taken").alias("taken"))
              .withColumn("size", F.col("_row.size"))

@@ -7,18 +7,18 @@ all words owns about s * 64 of the bits, and every document takes one of its sou
 source crowds a bin beyond its share.  The second marks duplicate clusters, so copies of a text
 never meet in one sequence.  Two clusters may share a bit; that only makes the rule stricter.
 
-Only sizes and keys are shuffled, never texts.
+Packing shuffles only sizes and keys.  `pack_texts` then brings every piece's text to its place.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
-from minuteflow.llm.text import stored, word_array
+from minuteflow.llm.text import SPACES, spaced_words, stored, word_array
 
 CAPACITY = 4096
 SHARD_DOCS = 20_000
@@ -63,6 +63,11 @@ def pack_bins(sizes: list[int], sources: list[int], clusters: list[int], capacit
     return result
 
 
+def _text_key() -> Column:
+    """128 bits that stand for a row's id and text."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b"))
+
+
 def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Where every document goes: doc_id, piece, first_word, n_words, bin_id, bin_start.
 
@@ -72,10 +77,37 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns doc_id, source and text; a null source is a source of its own.  Texts with the same
     words, letter case aside, are one duplicate cluster.
     """
+    return _places(docs, capacity).drop("copy", "key_a", "key_b")
+
+
+def pack_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The places of `pack`, with the text of every piece and a number for each row that repeats an id.
+
+    copy counts from 1, longer texts first, so a copy cut short comes after the whole ones.  Texts keep
+    the white space between and before their words; a null text stays null.
+    """
+    def cut(words: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(words) - 1) / capacity).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(words, i * capacity + 1, F.lit(capacity)), ""))
+
+    text = F.rtrim("text", F.lit(SPACES))
+    # A text of up to twice as many characters has no more words than a bin.
+    pieces = F.when(F.length("text") <= 2 * capacity, F.array(text)).otherwise(
+        F.flatten(F.transform(F.array(spaced_words(text)), cut)))
+    # Rows with the same id and text share one row here, so none is multiplied.
+    texts = (docs.select(_text_key().alias("key"), F.posexplode(pieces).alias("piece", "text"))
+             .groupBy(F.struct("key.a", "key.b", "piece").alias("at")).agg(F.first("text").alias("text")))
+    places = _places(docs, capacity).withColumn("at", F.struct(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "piece"))
+    return places.join(texts, "at").select("doc_id", "copy", "piece", "first_word", "n_words", "bin_id", "bin_start", "text")
+
+
+def _places(docs: DataFrame, capacity: int) -> DataFrame:
+    """The columns of `pack`, the copy number and the two halves of the text key."""
     ship_package(docs.sparkSession)
     words = word_array(F.lower("text"))
     sized = docs.select("doc_id", F.struct("source").alias("origin"), F.size(words).alias("size"),
-                        F.pmod(F.xxhash64(words), F.lit(BITS)).cast("int").alias("cluster"))
+                        F.pmod(F.xxhash64(words), F.lit(BITS)).cast("int").alias("cluster"),
+                        _text_key().alias("key"))
     # The texts are read once; everything below works on their sizes.
     sized = stored(docs.sparkSession, sized, "sizes")
     totals = sized.groupBy("origin").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
@@ -86,11 +118,14 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.pmod(F.xxhash64("origin"), F.lit(BITS)).alias("first"),
         F.greatest(F.lit(1), F.round(F.col("words") * BITS / F.greatest(F.sum("words").over(corpus), F.lit(1)))).alias("slots"))
     placed = sized.join(shares, "origin").select(
-        "doc_id", "size", "cluster",
+        "doc_id", "size", "cluster", F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"),
         F.pmod(F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("slots").cast("long")), F.lit(BITS)).cast("int").alias("source"),
         F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("shards")).alias("shard"))
 
     def shard_bins(rows: pd.DataFrame) -> pd.DataFrame:
+        # Rows with the same id are all in one shard.
+        by_id = rows.sort_values(["doc_id", "size", "key_a"], ascending=[True, False, True]).groupby("doc_id", dropna=False)
+        rows = rows.assign(copy=by_id.cumcount() + 1)
         whole = rows["size"] // capacity
         rest = rows[(rows["size"] % capacity > 0) | (rows["size"] == 0)]
         rest = rest.assign(piece=rest["size"] // capacity, n_words=rest["size"] % capacity)
@@ -106,10 +141,11 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         name = f"{rows.shard.iloc[0]}-"
         return pd.DataFrame({
             "doc_id": out.doc_id, "piece": out.piece, "first_word": out.piece * capacity, "n_words": out.n_words,
-            "bin_id": [None if pd.isna(b) else name + str(int(b)) for b in out.bin], "bin_start": out.bin_start.astype("Int64")})
+            "bin_id": [None if pd.isna(b) else name + str(int(b)) for b in out.bin], "bin_start": out.bin_start.astype("Int64"),
+            "copy": out["copy"], "key_a": out.key_a, "key_b": out.key_b})
 
     return placed.groupBy("shard").applyInPandas(
-        shard_bins, "doc_id long, piece int, first_word long, n_words int, bin_id string, bin_start long")
+        shard_bins, "doc_id long, piece int, first_word long, n_words int, bin_id string, bin_start long, copy int, key_a long, key_b long")
 
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def word_array(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
 
 
+def spaced_words(text: Column) -> Column:
+    """Array of the words of a text, each with the white space before it."""
+    return F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for null."""
     return F.size(word_array(text)).cast("long")

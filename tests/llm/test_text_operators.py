@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from minuteflow.llm import mixing, near_duplicates, packing, pseudonyms, quality_rules, repeats, toxicity
 
 DOCS = "doc_id long, text string, source string, size long, rank string"
@@ -205,6 +206,30 @@ def test_packing(docs, nothing, rows):
     assert packing.pack(nothing).count() == 0
 
 
+def test_packed_texts(docs, nothing, rows):
+    """Pieces put together give back every row's text, copies of a row and rows that share an id included."""
+    again = docs.union(docs.where("doc_id < 9")).union(docs.where("doc_id = 3").withColumn("text", F.lit("cut short")))
+    want = [(i, (t or "").rstrip(" \t\n")) for i, t, *_ in rows + rows[:9]] + [(3, "cut short")]
+    parts = {}
+    for r in sorted(packing.pack_texts(again, capacity=128).collect(), key=lambda r: r.piece):
+        assert len(words_of(r.text)) == r.n_words
+        parts[r.doc_id, r.copy] = parts.get((r.doc_id, r.copy), "") + (r.text or "")
+    assert sorted((i, t) for (i, _), t in parts.items()) == sorted(want)
+    assert parts[3, 1] == parts[3, 2] and parts[3, 3] == "cut short"
+    assert packing.pack_texts(nothing).count() == 0
+
+
+def test_pipeline_returns_pseudonymised_texts(spark):
+    # The telephone number is made up.
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, sentence(rng, 40) + " Call +1 (212) 555-0100 now.", "xy"[i % 2]) for i in range(40)],
+                                 "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.replace_personal_data, corpus_pipeline.mix_sources, corpus_pipeline.pack_sequences):
+        docs = stage(spark, docs, "")
+    texts = [r.text for r in docs.collect()]
+    assert any("Call +1 (" in t for t in texts) and not any("555-0100" in t for t in texts)
+
+
 def test_best_fit_takes_tightest_compatible_bin():
     # Rooms after three pieces: 30, 40, 50 of 100.  20 fits the first best; with a conflict there, the second.
     assert packing.pack_bins([70, 60, 50, 20], [0, 1, 2, 3], [0, 1, 2, 3], 100) == [0, 1, 2, 0]
