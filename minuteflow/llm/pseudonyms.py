@@ -16,23 +16,29 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DEFAULT_KEY = "minuteflow-pseudonyms"
 # What each kind looks like.  No pattern can match inside a longer word or number.
-CARD = r"[1-9][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
-PHONE = r"\+1 \([2-9][0-9]{2}\) [2-9][0-9]{2}-[0-9]{4}"
+CARD = r"[1-9][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})|4[0-9]{12}|[46][0-9]{18}"
+CARD_NUMBER = "[1-9][0-9]{15}|4[0-9]{12}|3[0689][0-9]{12}|3[47][0-9]{13}|[46][0-9]{18}"
+NATIONAL = r"(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}"
+PHONE = NATIONAL + r"|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}"
+COUNTRY = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 SOCIAL = r"[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}"
 ADDRESS = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
-DATE = r"[12][0-9]{3}-[01][0-9]-[0-3][0-9]"
+DATE = (r"[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[12][0-9]{3}/[01]?[0-9]/[0-3]?[0-9]|"
+        + "|".join(f"[0-3]?[0-9]{gap}[0-3]?[0-9]{gap}[12][0-9]{{3}}" for gap in ("/", "-", r"\.")))
 MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = r"AKIA[0-9A-Z]{16}|password=[^\x20\x09-\x0D]++|token = \"[^\"\n]++\""
+SECRET = r"AKIA[0-9A-Z]{16}|(?i:password)=[^\x20\x09-\x0D]++|(?i:token) = \"[^\"\n]++\""
 ANY = (r"(?<![\w.%+-])(?:" + "|".join([MAIL, SECRET, CARD.replace("([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>"),
-                                      SOCIAL, DATE, ADDRESS]) + r")(?![\w%+-]|\.[0-9])|(?<![\w+])" + PHONE + r"(?![\w-])")
+                                      SOCIAL, DATE, ADDRESS]) + r")(?![\w%+-]|\.[0-9])|(?<![\w.%+-])(?:" + DATE + r")(?=T[0-9])"
+       r"|(?<![\w+])(?<![0-9][.-])(?:" + PHONE + r")(?![\w-]|\.[0-9])")
 CENTURY = 36525  # days from 1950-01-01 to 2049-12-31
+WALK = 64
 
 
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("/", F.lit(key), *[p.cast("string") for p in parts]), 256)
 
 
-def feistel(key: str, kind: str, left: Column, right: Column, lefts: int, rights: int) -> Column:
+def feistel(key: str, kind: str, left: Column, right: Column, lefts: int | Column, rights: int | Column) -> Column:
     """Keyed permutation of the pairs (left < lefts, right < rights), as a struct of two longs."""
     def step(s: Column, i: Column) -> Column:
         noise = F.conv(F.substring(_digest(key, F.lit(kind), i, F.when(i % 2 == 0, s["r"]).otherwise(s["l"])), 1, 14),
@@ -58,23 +64,50 @@ def _pad(x: Column, n: int) -> Column:
     return F.lpad(x.cast("string"), n, "0")
 
 
+def _permuted(digits: Column, key: str, kind: str) -> Column:
+    """Another string of as many digits."""
+    n = F.length(digits)
+    half = F.floor(n / 2).cast("int")
+    left, right = F.substr(digits, F.lit(1), half), F.substr(digits, half + 1)
+    size = lambda x: F.pow(F.lit(10), x).cast("long")
+    return F.transform(F.array(feistel(key, kind, left, right, size(half), size(n - half))), lambda p: F.concat(
+        F.lpad(p["l"].cast("string"), half, F.lit("0")), F.lpad(p["r"].cast("string"), n - half, F.lit("0"))))[0]
+
+
+def _spelled(digits: Column, x: Column) -> Column:
+    """The digits in place of those of x, everything between them kept."""
+    fill = F.aggregate(F.split(x, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), lambda a, c: F.struct(
+        F.concat(a["text"], F.when(c.rlike("[0-9]"), F.substr(digits, a["at"], F.lit(1))).otherwise(c)).alias("text"),
+        (a["at"] + c.rlike("[0-9]").cast("int")).alias("at")))
+    return fill["text"]
+
+
 def _card(x: Column, key: str) -> Column:
-    """First digit kept, fourteen permuted, the check digit computed anew, the grouping kept."""
+    """The digits that tell the length are kept, the others permuted, the check digit computed anew."""
     d = _digits(x)
-    new = F.transform(F.array(feistel(key, "card", F.substring(d, 2, 7), F.substring(d, 9, 7), 10**7, 10**7)),
-                      lambda p: F.concat(F.substring(d, 1, 1), _pad(p["l"], 7), _pad(p["r"], 7)))
-    full = F.transform(new, lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))[0]
-    gap = F.regexp_extract(x, "[ -]", 0)
-    return F.when(check_sum(d) % 10 == 0, F.concat_ws("", F.substring(full, 1, 4), gap, F.substring(full, 5, 4), gap,
-                                                      F.substring(full, 9, 4), gap, F.substring(full, 13, 4))).otherwise(x)
+    kept = F.when(F.length(d) == 16, 1).otherwise(2)
+    body = F.concat(F.substr(d, F.lit(1), kept), _permuted(F.substr(d, kept + 1, F.length(d) - kept - 1), key, "card"))
+    full = F.transform(F.array(body), lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
+    new = F.transform(full, lambda b: _spelled(b, x))[0]
+    return F.when(d.rlike(f"^(?:{CARD_NUMBER})$") & (check_sum(d) % 10 == 0), new).otherwise(x)
 
 
 def _phone(x: Column, key: str) -> Column:
+    """Ten-digit numbers keep a valid area, whether or not +1 stands before them; others keep their country.
+
+    Exchanges below 200, which are not in use but are written, are permuted among themselves.
+    """
     d = _digits(x)
-    pair = feistel(key, "phone", F.substring(d, 2, 3).cast("int") - 200, F.substring(d, 5, 7).cast("int") - 2_000_000, 800, 8_000_000)
-    return F.transform(F.array(pair), lambda p: F.concat(
-        F.lit("+1 ("), (p["l"] + 200).cast("string"), F.lit(") "), F.substring((p["r"] + 2_000_000).cast("string"), 1, 3),
-        F.lit("-"), F.substring((p["r"] + 2_000_000).cast("string"), 4, 4)))[0]
+    ten, head = F.right(d, F.lit(10)), F.substr(d, F.lit(1), F.length(d) - 10)
+    area, rest = F.substring(ten, 1, 3).cast("int") - 200, F.substring(ten, 4, 7).cast("int")
+    join = lambda pair, low: F.transform(F.array(pair), lambda p: F.concat(head, (p["l"] + 200).cast("string"), _pad(p["r"] + low, 7)))[0]
+    national = F.when(rest >= 2_000_000, join(feistel(key, "phone", area, rest - 2_000_000, 800, 8_000_000), 2_000_000)
+                      ).otherwise(join(feistel(key, "phone", area, rest, 800, 2_000_000), 0))
+    country = F.regexp_extract(d, f"^(?:{COUNTRY})", 0)
+    abroad = F.concat(country, _permuted(F.substr(d, F.length(country) + 1), key, "abroad"))
+    is_national = d.rlike("^1?[2-9][0-9]{9}$") & (~x.startswith("+") | x.startswith("+1"))
+    new = F.when(is_national, national).otherwise(abroad)
+    return F.transform(F.array(new), lambda n: _spelled(n, x))[0]
 
 
 def _social(x: Column, key: str) -> Column:
@@ -96,13 +129,42 @@ def _address(x: Column, key: str) -> Column:
     return F.when(F.array_max(part) < 256, new).otherwise(x)
 
 
-def _date(x: Column, key: str) -> Column:
-    """Permuted among the days of its own hundred years, counted from 1950."""
-    day = F.datediff(F.try_to_timestamp(x, F.lit("yyyy-MM-dd")).cast("date"), F.lit("1950-01-01").cast("date"))
+def _other_day(day: Column, key: str) -> Column:
+    """Permuted among the days of its own hundred years, counted from 1950-01-01."""
     offset = F.pmod(day, F.lit(CENTURY))
-    new = F.transform(F.array(feistel(key, "date", F.floor(offset / 487), offset % 487, 75, 487)), lambda p: F.date_format(
-        F.date_add(F.lit("1950-01-01").cast("date"), (day - offset + p["l"] * 487 + p["r"]).cast("int")), "yyyy-MM-dd"))[0]
-    return F.when(day.isNotNull(), new).otherwise(x)
+    return F.transform(F.array(feistel(key, "date", F.floor(offset / 487), offset % 487, 75, 487)),
+                       lambda p: (day - offset + p["l"] * 487 + p["r"]).cast("int"))[0]
+
+
+def _date(x: Column, key: str) -> Column:
+    """The same day gets the same pseudonym in every spelling.
+
+    With the year last, dots stand for day.month and other signs for month/day, unless the month would be
+    over 12.  Such dates go to days after the 12th, where the order is plain again: the permutation is
+    repeated until it meets one.
+    """
+    part, gap = F.split(x, "[-/.]"), F.regexp_extract(x, "[-/.]", 0)
+    year_first, dots = F.length(part[0]) == 4, gap == "."
+    turned = ~year_first & (F.when(dots, part[1]).otherwise(part[0]).cast("int") > 12)
+    day_first = dots != turned
+    short = (F.length(part[0]) == 1) | (F.length(part[1]) == 1) | (F.length(part[2]) == 1)
+    iso = F.when(year_first, F.concat_ws("-", part[0], _pad(part[1], 2), _pad(part[2], 2))).when(
+        day_first, F.concat_ws("-", part[2], _pad(part[1], 2), _pad(part[0], 2))).otherwise(
+        F.concat_ws("-", part[2], _pad(part[0], 2), _pad(part[1], 2)))
+    start = F.lit("1950-01-01").cast("date")
+    day = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), start)
+    late = lambda d: F.dayofmonth(F.date_add(start, d)) > 12
+    walked = lambda d: F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), _other_day(d, key), lambda a, _: (
+        F.when(turned & ~late(a), _other_day(a, key)).otherwise(a)))
+
+    def spell(d: Column) -> Column:
+        new = F.date_add(start, d)
+        year, month, number = F.date_format(new, "yyyy"), F.date_format(new, "MM"), F.date_format(new, "dd")
+        month, number = (F.when(short, v.cast("int").cast("string")).otherwise(v) for v in (month, number))
+        return F.when(year_first, F.concat_ws("-", year, month, number)).when(
+            day_first, F.concat_ws("-", number, month, year)).otherwise(F.concat_ws("-", month, number, year))
+    new = F.transform(F.transform(F.array(day), walked), spell)[0]
+    return F.when(day.isNotNull(), F.replace(new, F.lit("-"), gap)).otherwise(x)
 
 
 def _like(x: Column, key: str, skip: str) -> Column:
@@ -119,10 +181,10 @@ def pseudonym(x: Column, key: str = DEFAULT_KEY) -> Column:
     """The pseudonym of one matched value."""
     at = F.instr(x, "@")
     whole = lambda p: x.rlike(f"^(?:{p})$")
-    return (F.when(whole(SECRET), _like(x, key, 'AKIA|password=|token = "'))
+    return (F.when(whole(SECRET), _like(x, key, 'AKIA|(?i:password)=|(?i:token) = "'))
             .when(at > 0, F.concat(_like(F.substring_index(x, "@", 1), key + "/mail", ""), F.lit("@"),
                                    F.substring_index(x, "@", -1)))
-            .when(x.startswith("+"), _phone(x, key))
+            .when(whole(PHONE), _phone(x, key))
             .when(whole(DATE), _date(x, key))
             .when(whole(SOCIAL), _social(x, key))
             .when(whole(ADDRESS), _address(x, key))

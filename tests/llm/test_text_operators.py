@@ -255,6 +255,27 @@ def test_pseudonyms(spark):
     assert other != found[0]
 
 
+def test_pseudonyms_of_usual_spellings(spark):
+    # All numbers, dates and secrets are made up.
+    same = [["555-123-4567", "(555) 123-4567", "+1 555 123 4567", "555.123.4567"], ["+44 20 7946 0958", "+442079460958"],
+            ["3782 822463 10005", "378282246310005"], ["1999-12-31", "12/31/1999", "31.12.1999"]]
+    alone = ["(212) 555-0143", "30/11/1998", "7/4/1976", "1999/12/31", 'TOKEN = "aB3dE5gH"', "Password=x7Yz9"]
+    values = [v for group in same for v in group] + alone
+    docs = spark.createDataFrame([(i, f"On {v} again") for i, v in enumerate(values)] + [(99, "At 1999-12-31T08:00 sharp"), (100, "37 and 45/45/1999")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs).collect()}
+    new = {v: found[i][3:-6] for i, v in enumerate(values)}
+    shape = lambda x: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", x)))
+    assert all(new[v] != v and (v == "7/4/1976" or shape(new[v]) == shape(v)) for v in values), new
+    digits = lambda v: re.sub("[^0-9]", "", new[v])[-10:]
+    assert all(len({digits(v) for v in group}) == 1 for group in same[:3])
+    year, month, day = new["1999-12-31"].split("-")
+    assert new["12/31/1999"] == f"{month}/{day}/{year}" and new["31.12.1999"] == f"{day}.{month}.{year}"
+    assert int(new["30/11/1998"][:2]) > 12 >= int(new["30/11/1998"][3:5])
+    assert found[99] == f"At {new['1999-12-31']}T08:00 sharp" and found[100] == "37 and 45/45/1999"
+    assert new['TOKEN = "aB3dE5gH"'].startswith('TOKEN = "') and new["Password=x7Yz9"].startswith("Password=")
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(35).select(pseudonyms.feistel("k", "t", F.col("id") % 5, F.floor(F.col("id") / 5), 5, 7).alias("p"))
     assert {(r.p.l, r.p.r) for r in pairs.collect()} == {(a, b) for a in range(5) for b in range(7)}
