@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return packing.pack_texts(docs)
+    # Near-duplicates are gone, so only the copies that the mix made of a document are alike.
+    return packing.pack_texts(docs, cluster=F.col("doc_id"))
 
 
 STAGES = [

@@ -2,10 +2,11 @@
 
 Documents are dealt to shards of bounded size, and every shard is packed by itself: pieces in
 falling size each go to the open bin with the least room that still fits and does not conflict.  A
-bin carries two 64-bit maps of what it holds.  The first marks sources: a source with share s of
-all words owns about s * 64 of the bits, and every document takes one of its source's bits, so no
-source crowds a bin beyond its share.  The second marks duplicate clusters, so copies of a text
-never meet in one sequence.  Two clusters may share a bit; that only makes the rule stricter.
+bin carries two bit maps of what it holds.  The first marks sources: a source owns `CROWD` times as
+many bits as a full bin would hold of its documents on average, and its documents take them in turn, so
+no source crowds a bin far beyond its share.  The second marks groups of near-duplicates with more than
+one text in the shard, each by a bit of its own, so copies and near copies never meet in one sequence
+and unrelated texts are never kept apart.
 
 Packing shuffles only sizes and keys.  `pack_texts` then brings every piece's text to its place.
 """
@@ -14,28 +15,28 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
+from minuteflow.llm.near_duplicates import near_duplicates
 from minuteflow.llm.text import SPACES, spaced_words, stored, word_array
 
 CAPACITY = 4096
 SHARD_DOCS = 20_000
-BITS = 64
+CROWD = 4
 
 
 def pack_bins(sizes: list[int], sources: list[int], clusters: list[int], capacity: int = CAPACITY) -> list[int]:
     """Bin number of every piece, for pieces given in falling order of size.
 
-    `sources` and `clusters` are bit numbers below 64.  Open bins are kept by their room.  A number
+    `sources` and `clusters` are bit numbers; -1 conflicts with nothing.  Open bins are kept by their room.  A number
     with one bit per room value marks which rooms exist, so the next larger room is found at once;
     the search goes on to larger rooms until a bin without a conflict turns up.
     """
     rooms: list[dict[tuple[int, int], list[int]]] = [{} for _ in range(capacity + 1)]
     present, result, opened = 0, [], 0
     for size, source, cluster in zip(sizes, sources, clusters):
-        source_bit, cluster_bit = 1 << source, 1 << cluster
+        source_bit, cluster_bit = (1 << n if n >= 0 else 0 for n in (source, cluster))
         rest, room, found = present >> size, size, None
         while rest:
             step = (rest & -rest).bit_length() - 1
@@ -63,24 +64,40 @@ def pack_bins(sizes: list[int], sources: list[int], clusters: list[int], capacit
     return result
 
 
+def source_bits(sources: pd.Series, sizes: pd.Series, capacity: int) -> pd.Series:
+    """A bit number for every piece; -1 if all are of one source."""
+    if sources.nunique() < 2:
+        return pd.Series(-1, sources.index)
+    counts = sources.value_counts().sort_index()
+    slots = -(-CROWD * capacity * counts // int(sizes.sum()))
+    return sources.map(slots.cumsum() - slots) + sources.groupby(sources).cumcount() % sources.map(slots)
+
+
+def cluster_bits(clusters: pd.Series) -> pd.Series:
+    """A bit number for every cluster with several pieces, -1 for pieces that are alone in theirs."""
+    several = clusters[clusters.duplicated(keep=False)]
+    return pd.Series(pd.factorize(several)[0], several.index).reindex(clusters.index, fill_value=-1)
+
+
 def _text_key() -> Column:
     """128 bits that stand for a row's id and text."""
     return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b"))
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None) -> DataFrame:
     """Where every document goes: doc_id, piece, first_word, n_words, bin_id, bin_start.
 
     A text longer than a bin fills whole bins of its own; its remainder is packed like a short text.
     piece counts from 0, first_word is the piece's place in the text and bin_start its place in the
     bin.  Null and empty texts need no room: one row with n_words 0 and a null bin.  Needs the
-    columns doc_id, source and text; a null source is a source of its own.  Texts with the same
-    words, letter case aside, are one duplicate cluster.
+    columns doc_id, source and text; a null source is a source of its own.  Rows with the same
+    `cluster`, a column of whole numbers, never share a bin.  Without it, near-duplicates don't: texts
+    whose runs of five words are at least 80 percent alike, letter case aside.
     """
-    return _places(docs, capacity).drop("copy", "key_a", "key_b")
+    return _places(docs, capacity, cluster).drop("copy", "key_a", "key_b")
 
 
-def pack_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_texts(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None) -> DataFrame:
     """The places of `pack`, with the text of every piece and a number for each row that repeats an id.
 
     copy counts from 1, longer texts first, so a copy cut short comes after the whole ones.  Texts keep
@@ -97,30 +114,29 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Rows with the same id and text share one row here, so none is multiplied.
     texts = (docs.select(_text_key().alias("key"), F.posexplode(pieces).alias("piece", "text"))
              .groupBy(F.struct("key.a", "key.b", "piece").alias("at")).agg(F.first("text").alias("text")))
-    places = _places(docs, capacity).withColumn("at", F.struct(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "piece"))
+    places = _places(docs, capacity, cluster).withColumn("at", F.struct(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "piece"))
     return places.join(texts, "at").select("doc_id", "copy", "piece", "first_word", "n_words", "bin_id", "bin_start", "text")
 
 
-def _places(docs: DataFrame, capacity: int) -> DataFrame:
+def _places(docs: DataFrame, capacity: int, cluster: Column | None) -> DataFrame:
     """The columns of `pack`, the copy number and the two halves of the text key."""
     ship_package(docs.sparkSession)
     words = word_array(F.lower("text"))
-    sized = docs.select("doc_id", F.struct("source").alias("origin"), F.size(words).alias("size"),
-                        F.pmod(F.xxhash64(words), F.lit(BITS)).cast("int").alias("cluster"),
-                        _text_key().alias("key"))
-    # The texts are read once; everything below works on their sizes.
+    sized = docs.select("doc_id", F.xxhash64(F.struct("source")).alias("source"), F.size(words).alias("size"),
+                        _text_key().alias("key"), (F.lit(None) if cluster is None else cluster).cast("long").alias("cluster"))
+    # The texts are read once for sizes; everything below works on those.
     sized = stored(docs.sparkSession, sized, "sizes")
-    totals = sized.groupBy("origin").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
-    # One row per source: totals of the corpus, and the source's first bit from a hash of its name.
-    corpus = W.partitionBy(F.lit(0))
-    shares = totals.select(
-        "origin", F.ceil(F.sum("n").over(corpus) / SHARD_DOCS).alias("shards"),
-        F.pmod(F.xxhash64("origin"), F.lit(BITS)).alias("first"),
-        F.greatest(F.lit(1), F.round(F.col("words") * BITS / F.greatest(F.sum("words").over(corpus), F.lit(1)))).alias("slots"))
-    placed = sized.join(shares, "origin").select(
-        "doc_id", "size", "cluster", F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"),
-        F.pmod(F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("slots").cast("long")), F.lit(BITS)).cast("int").alias("source"),
-        F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("shards")).alias("shard"))
+    n_docs = sized.count()
+    if cluster is None:
+        # Rows that share an id may hold different texts, so the groups are found by id and text.
+        groups = near_duplicates(docs.select(_text_key()["a"].alias("doc_id"), F.lower("text").alias("text")))
+        groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("group")).withColumnRenamed("doc_id", "of")
+        sized = sized.join(groups, F.col("key.a") == F.col("of"), "left").withColumn("cluster", F.col("group"))
+    shards = max(1, -(-n_docs // SHARD_DOCS))
+    placed = sized.select(
+        "doc_id", "size", "source", F.coalesce("cluster", "key.a").alias("cluster"),
+        F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"),
+        F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(shards)).alias("shard"))
 
     def shard_bins(rows: pd.DataFrame) -> pd.DataFrame:
         # Rows with the same id are all in one shard.
@@ -133,7 +149,8 @@ def _places(docs: DataFrame, capacity: int) -> DataFrame:
         full = full.assign(piece=full.groupby(level=0).cumcount(), n_words=capacity)
         rest = rest.sort_values(["n_words", "doc_id"], ascending=[False, True])
         some = rest[rest.n_words > 0]
-        bins = pack_bins(some.n_words.tolist(), some.source.tolist(), some.cluster.tolist(), capacity)
+        bins = pack_bins(some.n_words.tolist(), source_bits(some.source, some.n_words, capacity).tolist(),
+                         cluster_bits(some.cluster).tolist(), capacity)
         some = some.assign(bin=bins)
         some["bin_start"] = some.groupby("bin").n_words.cumsum() - some.n_words
         full = full.assign(bin=range(len(set(bins)), len(set(bins)) + len(full)), bin_start=0)

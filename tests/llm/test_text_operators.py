@@ -230,6 +230,18 @@ def test_pipeline_returns_pseudonymised_texts(spark):
     assert any("Call +1 (" in t for t in texts) and not any("555-0100" in t for t in texts)
 
 
+def test_packing_parts_near_copies_only(spark):
+    """Near copies never share a sequence, and short unrelated texts fill theirs."""
+    rng = random.Random(6)
+    texts = [sentence(rng, 10) for _ in range(3000)]
+    near = [sentence(rng, 60) for _ in range(40)]
+    texts += near + [t + " more" for t in near]
+    docs = spark.createDataFrame([(i, t, "xxy"[i % 3]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    place = {r.doc_id: r.bin_id for r in packing.pack(docs).collect()}
+    assert all(place[3000 + i] != place[3040 + i] for i in range(40))
+    assert len(set(place.values())) <= 1.2 * sum(len(words_of(t)) for t in texts) / packing.CAPACITY + 1
+
+
 def test_best_fit_takes_tightest_compatible_bin():
     # Rooms after three pieces: 30, 40, 50 of 100.  20 fits the first best; with a conflict there, the second.
     assert packing.pack_bins([70, 60, 50, 20], [0, 1, 2, 3], [0, 1, 2, 3], 100) == [0, 1, 2, 0]
