@@ -16,9 +16,10 @@ from minuteflow.llm.text import SPACES, word_array
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»·•"
 # Phrases of licence notes, consent notes and calls to action, not of running text.
-BOILERPLATE = ("(?i)all rights reserved|licensed under|released under the|under the terms of|copyright|"
-               "cookie|javascript|privacy policy|terms of (use|service)|subscribe|newsletter|sign (up|in)|"
-               "log ?in|click here|read more|lorem ipsum")
+BOILERPLATE = (r"(?i)(?<!\p{L})(?:all rights reserved|licensed under|released under the|under the terms of|copyright(?:s|ed)?|"
+               r"cookies?|javascript|privacy policy|terms of (?:use|service)|(?:un)?subscribe(?:d|s|rs?)?|newsletters?|"
+               r"sign (?:up|in)|log ?in|click here|read more|lorem ipsum)(?!\p{L})")
+PHRASE_REACH = 200  # characters of a line that one such phrase speaks for
 MIN_KEPT_SHARE = 0.5
 WINDOW = 5
 
@@ -34,13 +35,16 @@ def solid_chars(text: Column) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """True for a line that passes all four rules; a line without words is neither good nor kept."""
+    """True for a line that passes all four rules; a line without words is neither good nor kept.
+
+    A line is boilerplate when its phrases speak for all of it, so a long text on one line may hold a few.
+    """
     chars = solid_chars(line)
     long_line = chars > 30
     unpunctuated = long_line & ~line.rlike("[.!?…]")
     navigation = (_count(line, SEPARATORS) >= 2) & (_count(line, SEPARATORS) * 12 >= chars)
     noise = (_count(line, SYMBOLS) * 10 >= chars) | (long_line & (line == F.upper(line)) & (line != F.lower(line)))
-    return (chars > 0) & ~unpunctuated & ~navigation & ~noise & ~line.rlike(BOILERPLATE)
+    return (chars > 0) & ~unpunctuated & ~navigation & ~noise & (F.regexp_count(line, F.lit(BOILERPLATE)) * PHRASE_REACH < F.length(line))
 
 
 def run_hashes(n_words: Column) -> Column:

@@ -152,6 +152,19 @@ def test_quality_lines(spark):
     assert found[3].clean_text == "" and not found[3].kept
 
 
+def test_quality_of_lines_with_boilerplate_phrases(spark):
+    """A phrase fails a short line, not a whole article on one line, and only as words of its own."""
+    rng = random.Random(9)
+    article = " ".join(sentence(rng, 12) for _ in range(300))
+    good = [article + " She ate a cookie. " + article, "They wrote a blog in Spanish and chose a design in blue for it.",
+            "You can spread more butter on the bread if you like it that way."]
+    bad = ["We use cookies to improve this site for you and for others.", "Unsubscribe from our newsletters at any time you want to.",
+           " ".join(["Subscribe to the newsletter, accept all cookies and read more."] * 20)]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    found = {r.line: r.good for r in lines.select("line", quality_rules.good_line(F.col("line")).alias("good")).collect()}
+    assert [found[x] for x in good + bad] == [True] * 3 + [False] * 3
+
+
 def test_mix_reaches_targets(docs, nothing, rows):
     found = {r.doc_id: r for r in mixing.mix(docs).collect()}
     assert set(found) == {r[0] for r in rows}
