@@ -1,9 +1,9 @@
-"""Removal of long repeated passages by distributed prefix doubling over sampled text positions.
+"""Removal of long repeated passages by fingerprints of text positions sampled by content.
 
 A byte goes when some string of 100 bytes that covers it also starts earlier: in a document with a
 smaller id, or earlier in the same one.  A full suffix array would sort every position of the corpus.
 Here each 100-byte string is represented by one position inside it, the one whose next 32 bytes hash
-lowest, so equal strings are represented at equal places.  Ranks grow by rounds, as in a suffix array:
+lowest, so equal strings are represented at equal places.  Positions are told apart in three steps:
 
 1. Positions are sorted by the rank of their first 32 bytes.  Unique ones leave.
 2. The others are ranked by the pair of that rank and the rank of the whole stretch their strings span.
