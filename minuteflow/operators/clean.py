@@ -34,6 +34,9 @@ from minuteflow.schemas import CLEAN_BAR_COLUMNS, ORIGINAL_PRICE_COLUMNS, PRICE_
 
 FILL_STEP_SECONDS = 60
 
+# Where a bar comes from, in the order that decides which version is the newest.
+ORIGIN_COLUMNS = ["fetched_at", "file_id", "Index"]
+
 
 def kept_lines(lines: DataFrame) -> DataFrame:
     """Untyped lines with a Timestamp, on weekdays, keyed by ticker and UTC Date.
@@ -49,8 +52,8 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return keyed.withColumn("Date", utc_date_str(F.col("Timestamp")))
 
 
-def newest_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One typed bar per (ticker, Timestamp) on business days.
+def newest_versions(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One typed bar per (ticker, Timestamp) on business days, with its origin.
 
     Raw lines are shuffled on the full bar key (ticker, Date, Timestamp), not
     on the day: a ticker fetched in full many times over can hold a large
@@ -66,16 +69,29 @@ def newest_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> Data
     by_bar = kept_lines(lines).repartition("ticker", "Date", "Timestamp")
     timed = with_fetch_time(business_days_only(by_bar, holidays), files)
     typed = typed_values()
-    values = ORIGINAL_PRICE_COLUMNS + ["Volume"]
-    version = F.struct(F.col("fetched_at"), F.col("file_id"), F.col("Index"), *[typed[c].alias(c) for c in values])
-    best = F.max(F.when(typed["Datetime"].isNotNull(), version)).alias("_best")
-    out = timed.groupBy("ticker", "Date", "Timestamp").agg(best).where(F.col("_best").isNotNull())
-    return out.select("ticker", "Date", "Timestamp", *[F.col("_best")[c].alias(c) for c in values])
+    return newest_of(timed.select("ticker", "Date", "Timestamp", *ORIGIN_COLUMNS, typed["Datetime"].isNotNull().alias("_valid"),
+                                  *[typed[c].alias(c) for c in ORIGINAL_PRICE_COLUMNS + ["Volume"]]), "_valid")
+
+
+def newest_of(versions: DataFrame, valid: str | None = None) -> DataFrame:
+    """Per bar the version of the latest fetched file, then larger file id, then larger line number.
+
+    With `valid`, only versions with that flag count, and bars without one are left out.
+    """
+    version = F.struct(*ORIGIN_COLUMNS, *ORIGINAL_PRICE_COLUMNS, "Volume")
+    best = F.max(F.when(F.col(valid), version) if valid else version).alias("_best")
+    out = versions.groupBy("ticker", "Date", "Timestamp").agg(best).where(F.col("_best").isNotNull())
+    return out.select("ticker", "Date", "Timestamp", "_best.*")
+
+
+def newest_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One typed bar per (ticker, Timestamp) on business days, without its origin."""
+    return newest_versions(lines, files, holidays).drop(*ORIGIN_COLUMNS)
 
 
 def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
                        step_seconds: int = FILL_STEP_SECONDS, fill_divisor_offset: int = 0,
-                       fill_volume: bool = True, strict_session: bool = False) -> DataFrame:
+                       fill_volume: bool = True, strict_session: bool = False, keep=()) -> DataFrame:
     """Percent-of-first-open prices and linear fills inside the regular session.
 
     `bars` has ticker, Date, Timestamp, the `_o` prices and Volume, one row
@@ -84,7 +100,8 @@ def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
     when n >= 2, rows k = 1..n-1 are added at floor(t1 + k (t2 - t1) / n)
     with every price and Volume linear between the two (Volume truncated).
     `fill_divisor_offset`, `fill_volume` and `strict_session` give the older
-    variant (divisor n + 1, no Volume fill, open < t < close).
+    variant (divisor n + 1, no Volume fill, open < t < close).  Columns named
+    in `keep` stay with their bars and are null in fills.
     """
     w = Window.partitionBy("ticker", "Date").orderBy("Timestamp")
     open_ts = session_open_epoch(F.col("Date"))
@@ -97,7 +114,7 @@ def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
 
     carried = ORIGINAL_PRICE_COLUMNS + ["Volume"]
     staged = bars.select(
-        "ticker", "Date", "Timestamp", *carried,
+        "ticker", "Date", "Timestamp", *carried, *keep,
         F.first("Open_o").over(w).alias("_base"),
         F.lead("Timestamp").over(w).alias("_t2"),
         *[F.lead(c).over(w).alias(f"_{c}_2") for c in carried],
@@ -127,14 +144,14 @@ def normalise_and_fill(bars: DataFrame, session_seconds: int = SESSION_SECONDS,
         "ticker", ts.alias("Timestamp"), "Date",
         *[linear(c).alias(c) for c in ORIGINAL_PRICE_COLUMNS],
         F.when(k == 0, volume).otherwise(volume if fill_volume else F.lit(0)).cast("long").alias("Volume"),
-        (k > 0).alias("interpolate"), base,
+        (k > 0).alias("interpolate"), base, *[F.when(k == 0, F.col(c)).alias(c) for c in keep],
     )
     out = out.select(
         "ticker", "Timestamp", F.timestamp_seconds("Timestamp").alias("Datetime"), "Date",
         *[F.when(base != 0, F.lit(100.0) * (F.col(f"{p}_o") - base) / base).alias(p) for p in PRICE_COLUMNS],
-        *ORIGINAL_PRICE_COLUMNS, "Volume", "interpolate",
+        *ORIGINAL_PRICE_COLUMNS, "Volume", "interpolate", *keep,
     )
-    return out.select(*CLEAN_BAR_COLUMNS)
+    return out.select(*CLEAN_BAR_COLUMNS, *keep)
 
 
 def clean_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame,

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from minuteflow.config import apply_recommended, new_location
 from minuteflow.operators import (backfill, calendar, clean, custom, features, lookup, merge, patterns, quality,
-                                  raw, signals, tables)
+                                  raw, refresh, signals, tables)
+from minuteflow.operators.snapshots import BarTable
 from minuteflow.plans import defaults
 from minuteflow.schemas import CLEAN_BAR_COLUMNS, CLEAN_BAR_SCHEMA, DAY_BAR_KEY
-from minuteflow.sources.vendor import Tables
+from minuteflow.sources.vendor import Tables, read_fetched_csv
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -107,12 +108,47 @@ def compact_table(spark, base_dir, files_per_partition: int = 1):
 
 
 def delete_tickers(spark, base_dir, tickers=None):
+    """The stored table without some tickers (default: the busiest one); no kept file is written again."""
     t = _tables(spark, base_dir)
-    source = _stored_clean(spark, t)
-    doomed = tickers if tickers is not None else defaults.busiest_ticker(t.lines())
-    dest = tables.delete_partitions(spark, source, tables.new_snapshot(spark, "clean_bars"), doomed,
-                                    CLEAN_BAR_SCHEMA)
-    return read_bars(spark, dest)
+    table = BarTable.create(spark, new_location(spark, "tables/bars"), CLEAN_BAR_SCHEMA)
+    table.replace(None, _clean(t))
+    table.delete_tickers(tickers if tickers is not None else defaults.busiest_ticker(t.lines()))
+    return table.read()
+
+
+def _with_forward_max(bars: DataFrame) -> DataFrame:
+    """The bars with their forward-maximum columns, from one pass over each day."""
+    return features.forward_max_features(bars, keep=bars.columns)
+
+
+def refresh_stored_table(spark, base_dir):
+    """The recurring load: later files join the stored feature table, and only the days they touch are computed anew.
+
+    The first load holds what was fetched before the first file that is not part of the backfill.
+    """
+    t = _tables(spark, base_dir)
+    cutoff = t.files().where("fetch_kind <> 'backfill'").agg(F.min("fetched_at").alias("c")).select("c").scalar()
+    later = backfill.files_fetched(t.files(), at_or_after=cutoff)
+    origin = [c for c in refresh.VERSIONED_BAR_SCHEMA.names if c not in CLEAN_BAR_COLUMNS]
+    first = _with_forward_max(refresh.versioned_bars(t.lines().join(later, "file_id", "left_anti"), t.files(), t.holidays()))
+    table = BarTable.create(spark, new_location(spark, "tables/bars"), first.schema)
+    table.replace(None, first)
+    refresh.add_lines(table, backfill.lines_of_files(t.lines(), later), t.files(), t.holidays(), _with_forward_max)
+    return table.read().drop(*origin)
+
+
+def ingest_csv_folder(spark, folder: str, files: DataFrame, holidays: DataFrame, root: str) -> BarTable:
+    """Take a folder of vendor CSV files, `<file id>/<file name>`, into the bar table at `root`.
+
+    The table is made first, with all its columns, where it does not exist yet.  Taking in the same files
+    again adds no rows.
+    """
+    apply_recommended(spark)
+    table = BarTable(spark, root)
+    if not table.exists():
+        table = BarTable.create(spark, root, refresh.VERSIONED_BAR_SCHEMA)
+    refresh.add_lines(table, read_fetched_csv(spark, folder), files, holidays)
+    return table
 
 
 def _feature_table(t: Tables) -> DataFrame:

@@ -57,6 +57,19 @@ def read_bars_csv(spark: SparkSession, paths) -> DataFrame:
     )
 
 
+def read_fetched_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all vendor CSV files of a folder `<file id>/<file name>`, as in the vendor line table.
+
+    Files of one name, fetched more than once, stay apart by their file id, which is also their id in the file listing.
+    Columns bind by position, whatever the header says; an empty field is null.  A file may hold only its header.
+    """
+    raw = (spark.read.schema(RAW_CSV_SCHEMA).option("header", True).option("enforceSchema", True)
+           .option("mode", "PERMISSIVE").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(folder))
+    return raw.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).cast("long").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"), *RAW_CSV_SCHEMA.names)
+
+
 def read_ticker_list_text(spark: SparkSession, path: str) -> DataFrame:
     """A ticker list text file, one name per line, with line positions."""
     lines = spark.read.text(path)
