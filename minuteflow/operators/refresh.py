@@ -27,11 +27,11 @@ def versioned_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> D
 
 
 def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: DataFrame,
-              features: Callable[[DataFrame], DataFrame] = lambda bars: bars, number: int | None = None) -> int:
+              features: Callable[[DataFrame], DataFrame] = lambda bars: bars, load: str | None = None) -> int:
     """New snapshot of `table` that also holds the bars of `lines`; returns its number.
 
     Only files with touched ticker-days are read, and of these only the touched days are computed anew; `features`
-    adds the table's further columns to them.
+    adds the table's further columns to them.  `load` names the change, so that a caller can tell that it was made.
     """
     spark = table.spark
     path = new_location(spark, "new-bars")
@@ -43,4 +43,4 @@ def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: Dat
     known = held.where(~held.interpolate).join(days, ["ticker", "Date"], "left_semi").select(*fresh.columns)
     bars = clean.normalise_and_fill(clean.newest_of(known.unionByName(fresh)), keep=clean.ORIGIN_COLUMNS)
     others = held.join(days, ["ticker", "Date"], "left_anti")
-    return table.replace(touched, others.unionByName(features(bars)), number)
+    return table.replace(touched, others.unionByName(features(bars)), load)
