@@ -117,6 +117,41 @@ def all_days_present(plan: DataFrame, bars: DataFrame, holidays: DataFrame) -> D
     return out.withColumn("complete", F.col("n_present") == F.col("n_expected"))
 
 
+def download_worklist(targets: DataFrame, held: DataFrame, holidays: DataFrame, run_time: Column,
+                      window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Time ranges to request per ticker: single days if few are missing, else whole windows.
+
+    `held` has the ticker-days in the bar table.  The days wanted are the business days from the first one held by any
+    ticker whose session has closed by `run_time`.  A ticker that holds more than nine tenths of them asks for each missing day
+    (00:00 to 23:00 UTC); any other asks for those windows, stepping back from `run_time`, that hold a missing day.
+    A missing day names its windows by its distance from the run, so no days are compared with ranges.
+    """
+    day = utc_date(F.unix_seconds(run_time))
+    span = held.agg(F.to_date(F.min("Date")).alias("start"), F.max(day).alias("end"))
+    wanted = calendar_from_bounds(span, holidays).where(F.col("close_ts") <= F.unix_seconds(run_time)).select("Date")
+    # The trading days since the first bar: some thousands at most.
+    days = wanted.agg(F.collect_list("Date").alias("days")).select("days").scalar()
+    asked = targets.select("ticker", days.alias("days")).select("ticker", F.explode("days").alias("Date"), F.size("days").alias("n"),
+                                                                F.array_min("days").alias("first"))
+    missing = asked.join(held, ["ticker", "Date"], "left_anti")
+    missing = missing.withColumn("n_missing", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
+    few = 10 * (F.col("n") - F.col("n_missing")) > 9 * F.col("n")
+    start = F.to_timestamp("Date")
+    single = missing.where(few).select("ticker", F.lit("missing_days").alias("mode"), start.alias("request_start"),
+                                       (start + F.expr("INTERVAL 23 HOURS")).alias("request_end"))
+    # Windows share their boundary days.  The oldest one starts at or before the first day wanted.
+    back = F.datediff(day, F.to_date("Date"))
+    step = window_days * 86_400
+    last = F.greatest(F.ceil((F.unix_seconds(run_time) - F.unix_seconds(F.to_timestamp("first"))) / step) - 1, F.lit(0))
+    k = F.explode(F.array_distinct(F.array(F.floor(back / window_days), F.greatest(F.ceil(back / window_days) - 1, F.lit(0)))))
+    windows = missing.where(~few).select("ticker", last.alias("last"), k.alias("k")).where("k <= last").select("ticker", "k").distinct()
+
+    def back_by(windows):
+        return F.timestamp_micros(F.unix_micros(run_time) - windows.cast("long") * F.lit(step * 1_000_000))
+
+    return single.union(windows.select("ticker", F.lit("full_reload"), back_by(F.col("k") + 1), back_by(F.col("k"))))
+
+
 def files_fetched(files: DataFrame, before=None, at_or_after=None) -> DataFrame:
     """File ids fetched before and/or at-or-after given instants (Columns or literals)."""
     out = files

@@ -168,6 +168,34 @@ def rising_zigzag_hits(hits: DataFrame, years=None) -> DataFrame:
     return out
 
 
+def _adaptive_exits(x: np.ndarray, entry: np.ndarray, residuals: np.ndarray, horizon: int = 30, take_profit: float = 0.10,
+                    sigma: float = 3, residual_multiple: float = 3.0):
+    """Offset, lowest and last change of every trade that enters a day's series x at the rows `entry` (at least 2)."""
+    level = np.array([kernels.gaussian_smooth(x[:e - 1], sigma)[-1] for e in entry])
+    place = entry[:, None] + np.arange(horizon)
+    price = x[np.minimum(place, len(x) - 1)]
+    change = price - x[entry - 1][:, None]
+    near = price - level[:, None] < residual_multiple * residuals[:, None]
+    # The last row looked at always ends the trade.
+    leave = (change > take_profit) | near | (place == len(x) - 1)
+    leave[:, -1] = True
+    return _at_exit(change, leave.argmax(axis=1))
+
+
+def _at_exit(change: np.ndarray, first: np.ndarray):
+    row = np.arange(len(first))
+    return first, np.fmin.accumulate(change, axis=1)[row, first], change[row, first]
+
+
+def _fixed_exits(x: np.ndarray, entry: np.ndarray, horizon: int = 65, take_profit: float = 0.15, stop_loss: float = -1.0):
+    """As `signals.outcome_fixed`, for rows of one day, and the best gain within the same rows."""
+    place = entry[:, None] + np.arange(horizon)
+    change = np.where(place < len(x), x[np.minimum(place, len(x) - 1)], np.nan) - x[entry][:, None]
+    leave = (change > take_profit) | (change < stop_loss) | (place == len(x) - 1)
+    leave[:, -1] = True
+    return *_at_exit(change, leave.argmax(axis=1)), np.fmax.reduce(change, axis=1)
+
+
 def _adaptive_day(horizon, take_profit, sigma, residual_multiple, column):
     def run(bars: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         cols = ["ticker", "Date", "end_row", "exit_offset", "min_diff", "exit_diff"]
@@ -179,22 +207,48 @@ def _adaptive_day(horizon, take_profit, sigma, residual_multiple, column):
         if hits.empty:
             return pd.DataFrame([], columns=cols)
         entry = hits["end_row"].to_numpy(np.int64)
-        level = np.array([kernels.gaussian_smooth(x[:e - 1], sigma)[-1] for e in entry])
-        place = entry[:, None] + np.arange(horizon)
-        price = x[np.minimum(place, len(x) - 1)]
-        change = price - x[entry - 1][:, None]
-        near = price - level[:, None] < residual_multiple * hits["residuals_mean"].to_numpy(np.float64)[:, None]
-        # The last row looked at always ends the trade.
-        leave = (change > take_profit) | near | (place == len(x) - 1)
-        leave[:, -1] = True
-        first = leave.argmax(axis=1)
-        row = np.arange(len(entry))
-        out = {"ticker": bars["ticker"].iloc[0], "Date": bars["Date"].iloc[0], "end_row": entry, "exit_offset": first,
-               "min_diff": np.fmin.accumulate(change, axis=1)[row, first], "exit_diff": change[row, first]}
+        offset, low, last = _adaptive_exits(x, entry, hits["residuals_mean"].to_numpy(np.float64), horizon, take_profit,
+                                            sigma, residual_multiple)
+        out = {"ticker": bars["ticker"].iloc[0], "Date": bars["Date"].iloc[0], "end_row": entry, "exit_offset": offset,
+               "min_diff": low, "exit_diff": last}
         return pd.DataFrame(out, columns=cols)
     return run
 
 
+OUTCOME_COLUMNS = ["fixed_exit_offset", "fixed_min_diff", "fixed_exit_diff", "adaptive_exit_offset", "adaptive_min_diff",
+                   "adaptive_exit_diff", "hold_max"]
+OUTCOME_SCHEMA = ("ticker string, Date string, end_row int, start_row int, end_ts long, fittedslope double, "
+                  + ", ".join(f"{c} {'int' if c.endswith('offset') else 'double'}" for c in OUTCOME_COLUMNS))
+
+
+def zigzag_outcomes(bars: DataFrame, rules: ZigzagRules | None = None, column: str = "Close") -> DataFrame:
+    """Zig-zag hits with the outcomes of buying after each: fixed exit, adaptive exit and best reachable gain.
+
+    The call that finds a day's hits also follows them up, so the bars are read and dealt out once.
+    """
+    search = _search_day(rules or ZigzagRules(), column)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        hits = search(pdf)
+        if hits.empty:
+            return hits
+        x = pdf.sort_values("Timestamp")[column].to_numpy(dtype=np.float64, na_value=np.nan)
+        entry = hits["end_row"].to_numpy(np.int64)
+        *fixed, best = _fixed_exits(x, entry)
+        found = [*fixed, *_adaptive_exits(x, entry, hits["residuals_mean"].to_numpy(np.float64)), best]
+        return hits.assign(**dict(zip(OUTCOME_COLUMNS, found)))
+
+    out = map_days(bars.select("ticker", "Date", "Timestamp", column), run, OUTCOME_SCHEMA)
+    return out.select(*[F.nullif(c, F.lit(float("nan"))).alias(c) if t == "double" else c for c, t in out.dtypes])
+
+
+def outcomes_by_year(outcomes: DataFrame) -> DataFrame:
+    """Number and mean outcomes of rising zig-zag hits per calendar year."""
+    return (rising_zigzag_hits(outcomes).groupBy(F.year(F.to_date("Date")).alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_hits"), F.avg("fixed_exit_diff").alias("mean_fixed_exit"),
+                 F.avg("adaptive_exit_diff").alias("mean_adaptive_exit"), F.avg("hold_max").alias("mean_hold_max")))
+
+
 def outcome_adaptive(bars: DataFrame, hits: DataFrame, horizon: int = 30, take_profit: float = 0.10,
                      sigma: float = 3, residual_multiple: float = 3.0, column: str = "Close") -> DataFrame:
     """Exit when the gain passes `take_profit` or the price falls near a trailing smoothed level.

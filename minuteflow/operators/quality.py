@@ -46,6 +46,53 @@ def day_quality(bars: DataFrame, max_gap_below: int = 13, missing_below: int = 1
     return day.select(*DAY_QUALITY_COLUMNS)
 
 
+def load_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a load changed, per ticker-day with added or revised real bars.
+
+    `before` and `after` hold the bars of all days that may differ.  A bar counts as added if no real bar stood at its time,
+    and as revised if a price or the volume differs; a bar fetched again unchanged does not count.
+    """
+    values = ["Open_o", "High_o", "Low_o", "Close_o", "Volume"]
+
+    def real(bars):
+        return bars.where(~F.col("interpolate")).select("ticker", "Date", "Timestamp", F.struct(*values).alias("values"))
+
+    new, old = real(after).withColumnRenamed("values", "now"), real(before)
+    pairs = new.join(old, ["ticker", "Date", "Timestamp"], "left")
+    added = F.col("values").isNull()
+    days = pairs.groupBy("ticker", "Date").agg(F.count_if(added).alias("n_added"),
+                                               F.count_if(~added & ~F.col("now").eqNullSafe(F.col("values"))).alias("n_revised"))
+
+    def measured(bars, name):
+        return day_quality(bars).select("ticker", "Date", F.col("item_count").cast("long").alias(f"n_{name}"),
+                                        F.col("quality").alias(f"quality_{name}"))
+
+    key = ["ticker", "Date"]
+    out = (days.where("n_added + n_revised > 0").join(measured(before, "before"), key, "left").join(measured(after, "after"), key, "left"))
+    return out.select(*key, F.coalesce("n_before", F.lit(0).cast("long")).alias("n_before"),
+                      F.coalesce("n_after", F.lit(0).cast("long")).alias("n_after"), "n_added", "n_revised",
+                      "quality_before", "quality_after")
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One price bar per ticker-day from the real bars of its regular session, and the change since the last day held.
+
+    Prices that are null or 0 are left out.  A ticker has one row a day here, so its days fit one window.
+    """
+    def price(column):
+        return F.when(F.col(column) != 0, F.col(column))
+
+    session = with_session_bounds(bars).where(F.col("Timestamp").between(F.col("open_ts"), F.col("close_ts")))
+    # A struct's minimum and maximum skip null ones, so the first and last price are those of bars that have one.
+    first = F.min(F.when(price("Open_o").isNotNull(), F.struct("Timestamp", "Open_o")))
+    last = F.max(F.when(price("Close_o").isNotNull(), F.struct("Timestamp", "Close_o")))
+    days = session.groupBy("ticker", "Date").agg(
+        first["Open_o"].alias("Open"), F.max(price("High_o")).alias("High"), F.min(price("Low_o")).alias("Low"),
+        last["Close_o"].alias("Close"), F.sum("Volume").alias("Volume"), F.count(F.lit(1)).alias("n_bars"))
+    days = days.withColumn("prev_close", F.lag("Close").over(Window.partitionBy("ticker").orderBy("Date")))
+    return days.withColumn("change_pct", 100 * (F.col("Close") - F.col("prev_close")) / F.col("prev_close"))
+
+
 def ticker_metadata(meta: DataFrame) -> DataFrame:
     """Distinct (ticker, etf, bear) rows; a ticker with disagreeing rows keeps both."""
     return meta.select("ticker", "etf", "bear").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minuteflow.config import apply_recommended, new_location
+from minuteflow.functions.timefmt import open_epoch_sql
 from minuteflow.operators import (backfill, calendar, clean, custom, features, lookup, merge, patterns, quality,
                                   raw, refresh, signals, tables)
 from minuteflow.operators.snapshots import BarTable
@@ -121,14 +122,16 @@ def _with_forward_max(bars: DataFrame) -> DataFrame:
     return features.forward_max_features(bars, keep=bars.columns)
 
 
-def refresh_stored_table(spark, base_dir):
-    """The recurring load: later files join the stored feature table, and only the days they touch are computed anew.
+def _later_files(t: Tables) -> DataFrame:
+    """Files fetched since the first one that is not part of the backfill."""
+    cutoff = t.files().where("fetch_kind <> 'backfill'").agg(F.min("fetched_at").alias("c")).select("c").scalar()
+    return backfill.files_fetched(t.files(), at_or_after=cutoff)
 
-    The first load holds what was fetched before the first file that is not part of the backfill.
-    """
+
+def refresh_stored_table(spark, base_dir):
+    """The recurring load: later files join the stored feature table, and only the days they touch are computed anew."""
     t = _tables(spark, base_dir)
-    cutoff = t.files().where("fetch_kind <> 'backfill'").agg(F.min("fetched_at").alias("c")).select("c").scalar()
-    later = backfill.files_fetched(t.files(), at_or_after=cutoff)
+    later = _later_files(t)
     origin = [c for c in refresh.VERSIONED_BAR_SCHEMA.names if c not in CLEAN_BAR_COLUMNS]
     first = _with_forward_max(refresh.versioned_bars(t.lines().join(later, "file_id", "left_anti"), t.files(), t.holidays()))
     table = BarTable.create(spark, new_location(spark, "tables/bars"), first.schema)
@@ -151,6 +154,16 @@ def ingest_csv_folder(spark, folder: str, files: DataFrame, holidays: DataFrame,
     return table
 
 
+def load_report(spark, base_dir):
+    """What the latest loads changed in the stored table, per ticker-day, and whether the day became complete."""
+    t = _tables(spark, base_dir)
+    later = _later_files(t)
+    table = BarTable.create(spark, new_location(spark, "tables/bars"), refresh.VERSIONED_BAR_SCHEMA)
+    before = table.replace(None, refresh.versioned_bars(t.lines().join(later, "file_id", "left_anti"), t.files(), t.holidays()))
+    after = refresh.add_lines(table, backfill.lines_of_files(t.lines(), later), t.files(), t.holidays())
+    return quality.load_report(*table.changed_rows(before, after))
+
+
 def _feature_table(t: Tables) -> DataFrame:
     bars = _clean(t)
     # The key check runs inside the merge: the features are computed once, and a duplicate fails the write.
@@ -167,11 +180,11 @@ def update_merge_feature(spark, base_dir):
 
 
 def drop_feature_column(spark, base_dir, column: str = "max_200"):
-    return tables.drop_column(_feature_table(_tables(spark, base_dir)), column)
+    return tables.drop_column(_with_forward_max(_clean(_tables(spark, base_dir))), column)
 
 
 def cast_feature_column(spark, base_dir, column: str = "max_10"):
-    return tables.cast_column(_feature_table(_tables(spark, base_dir)), column, "float")
+    return tables.cast_column(_with_forward_max(_clean(_tables(spark, base_dir))), column, "float")
 
 
 def _split_by_cutoff(t: Tables):
@@ -197,11 +210,11 @@ def upsert_merge(spark, base_dir):
 
 def union_align(spark, base_dir):
     t = _tables(spark, base_dir)
-    with_features = _feature_table(t)
-    bars = _clean(t)
-    split = defaults.last_date(bars)
-    out = merge.union_align(with_features.where(F.col("Date") < split), bars.where(F.col("Date") >= split))
-    return out
+    stored = BarTable.create(spark, new_location(spark, "tables/bars"), _with_forward_max(_clean(t)).schema)
+    stored.replace(None, _with_forward_max(_clean(t)))
+    rows = stored.read()
+    split = defaults.last_date(rows)
+    return merge.union_align(rows.where(F.col("Date") < split), rows.where(F.col("Date") >= split).select(*CLEAN_BAR_COLUMNS))
 
 
 def not_yet_complete_days(spark, base_dir):
@@ -276,6 +289,12 @@ def coverage_mode(spark, base_dir):
     return quality.coverage_mode(_clean(t), t.holidays())
 
 
+def daily_bars(spark, base_dir):
+    """One price bar per ticker and trading day, with the change since the previous day held."""
+    t = _tables(spark, base_dir)
+    return quality.daily_bars(clean.newest_bars(t.lines(), t.files(), t.holidays()))
+
+
 def raw_day_gaps(spark, base_dir):
     t = _tables(spark, base_dir)
     return quality.raw_day_gaps(_dedupe(t), t.holidays())
@@ -312,6 +331,15 @@ def backfill_plan(spark, base_dir, window_days: int = backfill.WINDOW_DAYS):
     return backfill.backfill_plan(marks, defaults.run_time(t.files()), window_days)
 
 
+def download_worklist(spark, base_dir, run_time=None):
+    """The time ranges to request from the vendor, per ticker, to complete the bar table."""
+    t = _tables(spark, base_dir)
+    path = new_location(spark, "ticker-days")
+    _clean(t).select("ticker", "Date").distinct().write.parquet(path)
+    now = F.lit(run_time).cast("timestamp") if run_time is not None else defaults.run_time(t.files())
+    return backfill.download_worklist(backfill.ticker_targets(t.ticker_list()), spark.read.parquet(path), t.holidays(), now)
+
+
 def all_days_present(spark, base_dir):
     t = _tables(spark, base_dir)
     bars = _clean(t)
@@ -476,22 +504,12 @@ def _stored_hits(spark, bars):
 
 
 def zigzag_hit_outcomes(spark, base_dir):
-    bars = _clean(_tables(spark, base_dir))
-    hits = _stored_hits(spark, bars)
-    keyed = hits.select("ticker", "Date", "start_row", "end_row", "end_ts", "fittedslope",
-                        F.col("end_ts").alias("end"))
-    fixed = signals.outcome_fixed(bars, keyed.select("ticker", "Date", "end", "end_row"), keep_date=True).select(
-        "ticker", "Date", "end", F.col("exit_offset").alias("fixed_exit_offset"),
-        F.col("min_diff").alias("fixed_min_diff"), F.col("exit_diff").alias("fixed_exit_diff"))
-    adaptive = patterns.outcome_adaptive(bars, hits).select(
-        "ticker", "Date", "end_row", F.col("exit_offset").alias("adaptive_exit_offset"),
-        F.col("min_diff").alias("adaptive_min_diff"), F.col("exit_diff").alias("adaptive_exit_diff"))
-    hold = features.forward_max_hold(signals.with_row_numbers(bars, "end_row"), keep=("ticker", "Date", "end_row"))
-    # Every join is on (ticker, Date, ...): the bars' day partitioning is reused, no reshuffle.
-    return (keyed.join(fixed, on=["ticker", "Date", "end"], how="left")
-            .join(adaptive, on=["ticker", "Date", "end_row"], how="left")
-            .join(hold, on=["ticker", "Date", "end_row"], how="left")
-            .drop("end"))
+    return patterns.zigzag_outcomes(_clean(_tables(spark, base_dir)))
+
+
+def zigzag_backtest(spark, base_dir):
+    """Does buying after rising zig-zag shapes pay?  Mean outcomes over all tickers, by year."""
+    return patterns.outcomes_by_year(zigzag_hit_outcomes(spark, base_dir))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) of composed jobs
@@ -608,3 +626,59 @@ counted AS (
   GROUP BY p.ticker, p.k)
 SELECT ticker, k, n_expected, n_present, n_expected = n_present AS complete FROM counted
 """
+
+DAILY_BARS_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+regular AS (SELECT *, {open_epoch_sql('CAST("Date" AS DATE)')} AS open_ts FROM clean_bars WHERE NOT interpolate),
+days AS (
+  SELECT ticker, "Date", arg_min(Open_o, "Timestamp") FILTER (Open_o <> 0) AS "Open",
+         max(High_o) FILTER (High_o <> 0) AS High, min(Low_o) FILTER (Low_o <> 0) AS Low,
+         arg_max(Close_o, "Timestamp") FILTER (Close_o <> 0) AS "Close",
+         CAST(sum(Volume) AS BIGINT) AS Volume, count(*) AS n_bars
+  FROM regular WHERE "Timestamp" BETWEEN open_ts AND open_ts + 23400 GROUP BY ticker, "Date"),
+with_last AS (SELECT *, lag("Close") OVER (PARTITION BY ticker ORDER BY "Date") AS prev_close FROM days)
+SELECT *, 100 * ("Close" - prev_close) / prev_close AS change_pct FROM with_last
+"""
+
+# The first load ends where the first file arrives that is not part of the backfill.
+LOAD_REPORT_SQL = f"""WITH cutoff AS (SELECT min(fetched_at) AS c FROM vendor_files WHERE fetch_kind <> 'backfill'),
+first_lines AS (SELECT * FROM vendor_bars WHERE file_id NOT IN (
+  SELECT file_id FROM vendor_files WHERE fetched_at >= (SELECT c FROM cutoff))),
+before AS ({clean.clean_bars_over('first_lines')}),
+after AS ({clean.CLEAN_BARS_SQL}),
+pairs AS (
+  SELECT a.ticker, a."Date", b.ticker IS NULL AS added,
+         (a.Open_o, a.High_o, a.Low_o, a.Close_o, a.Volume) IS DISTINCT FROM (b.Open_o, b.High_o, b.Low_o, b.Close_o, b.Volume) AS differs
+  FROM (SELECT * FROM after WHERE NOT interpolate) a
+  LEFT JOIN (SELECT * FROM before WHERE NOT interpolate) b ON a.ticker = b.ticker AND a."Timestamp" = b."Timestamp"),
+days AS (SELECT ticker, "Date", count(*) FILTER (added) AS n_added, count(*) FILTER (NOT added AND differs) AS n_revised
+         FROM pairs GROUP BY ticker, "Date"),
+q_before AS ({quality.DAY_QUALITY_SQL.replace('FROM clean_bars', 'FROM before')}),
+q_after AS ({quality.DAY_QUALITY_SQL})
+SELECT d.ticker, d."Date", COALESCE(b.item_count, 0) AS n_before, COALESCE(a.item_count, 0) AS n_after, n_added, n_revised,
+       b.quality AS quality_before, a.quality AS quality_after
+FROM days d LEFT JOIN q_before b ON b.ticker = d.ticker AND b."Date" = d."Date"
+LEFT JOIN q_after a ON a.ticker = d.ticker AND a."Date" = d."Date"
+WHERE n_added + n_revised > 0
+"""
+
+# Windows are laid out one by one and kept where one of their days is missing.
+DOWNLOAD_WORKLIST_SQL = f"""WITH {clean.CLEAN_BARS_CTE},
+targets AS ({backfill.TICKER_TARGETS_SQL.strip()}),
+held AS (SELECT DISTINCT ticker, CAST("Date" AS DATE) AS d FROM clean_bars),
+run AS (SELECT max(window_end) AS r FROM vendor_files),
+days AS (SELECT d FROM (SELECT CAST(unnest(generate_series((SELECT min(d) FROM held), CAST((SELECT r FROM run) AS DATE),
+                                                           INTERVAL 1 DAY)) AS DATE) AS d)
+         WHERE {calendar.business_day_sql('d')} AND {open_epoch_sql('d')} + 23400 <= epoch((SELECT r FROM run))),
+missing AS (SELECT t.ticker, d.d FROM targets t, days d
+            WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.ticker = t.ticker AND h.d = d.d)),
+modes AS (SELECT t.ticker, 10 * ((SELECT count(*) FROM days) - count(m.d)) > 9 * (SELECT count(*) FROM days) AS few
+          FROM targets t LEFT JOIN missing m ON m.ticker = t.ticker GROUP BY t.ticker),
+steps AS (SELECT r - to_days(CAST({backfill.WINDOW_DAYS} * (k + 1) AS INTEGER)) AS s, r - to_days(CAST({backfill.WINDOW_DAYS} * k AS INTEGER)) AS e
+          FROM run, range(1000) AS x(k)),
+windows AS (SELECT s, e FROM steps WHERE e > (SELECT CAST(min(d) AS TIMESTAMP) FROM days))
+SELECT ticker, 'missing_days' AS mode, CAST(d AS TIMESTAMP) AS request_start, CAST(d AS TIMESTAMP) + INTERVAL 23 HOURS AS request_end
+FROM missing JOIN modes USING (ticker) WHERE few
+UNION ALL
+SELECT ticker, 'full_reload', s, e FROM modes, windows
+WHERE NOT few AND EXISTS (SELECT 1 FROM missing m WHERE m.ticker = modes.ticker AND m.d BETWEEN CAST(s AS DATE) AND CAST(e AS DATE))
+"""

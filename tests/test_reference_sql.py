@@ -66,6 +66,10 @@ CASES = {
     "good_hours_filter": features.GOOD_HOURS_FILTER_SQL,
     "rule_intervals_v2": signals.RULE_INTERVALS_V2_SQL,
     "rule_year_summary": signals.RULE_YEAR_SUMMARY_SQL,
+    "refresh_stored_table": jobs.UPDATE_MERGE_FEATURE_SQL,
+    "load_report": jobs.LOAD_REPORT_SQL,
+    "daily_bars": jobs.DAILY_BARS_SQL,
+    "download_worklist": jobs.DOWNLOAD_WORKLIST_SQL,
 }
 
 

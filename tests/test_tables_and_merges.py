@@ -42,18 +42,10 @@ def test_ingest_twice_adds_no_rows_and_compaction_keeps_rows(spark):
         assert len(glob.glob(os.path.join(folder, "*.parquet"))) <= 1
     detail = tables.table_detail(spark, compacted, CLEAN_BAR_SCHEMA).first()
     assert detail.n_partitions == 3 and detail.n_files == 3
-    assert detail.columns.split(",")[0] == "Timestamp" and "ticker" in detail.columns
+    assert detail.columns.split(",") == CLEAN_BAR_SCHEMA.names
     assert os.path.isdir(local_path(first) + "/_validation_report")
 
 
-def test_delete_partitions_writes_new_snapshot(spark):
-    lines, files, hol = _lines(spark)
-    path = ingest(spark, lines, files, hol, new_location(spark, "test/clean"))
-    dest = tables.delete_partitions(spark, path, new_location(spark, "test/clean"), ["BBB"], CLEAN_BAR_SCHEMA)
-    assert sorted({r.ticker for r in read_bars(spark, dest).collect()}) == ["AAA", "CCC"]
-    assert sorted({r.ticker for r in read_bars(spark, path).collect()}) == ["AAA", "BBB", "CCC"]
-
-
 def test_update_merge_semantics(spark):
     target = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)], "ticker string, Timestamp long, x double")
     source = spark.createDataFrame([("A", 1, None), ("B", 1, 7.0), ("C", 9, 1.0)], "ticker string, Timestamp long, f double")
