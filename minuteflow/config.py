@@ -75,6 +75,13 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/minuteflow/{kind}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """The rows written to a fresh folder and read back: computed once, and kept when executors are lost."""
+    path = new_location(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Filesystem path of a 'file:' URI (local-mode helpers only)."""
     return path[len("file:"):] if path.startswith("file:") else path

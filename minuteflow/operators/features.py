@@ -238,23 +238,14 @@ def good_hours_filter(raw: DataFrame, holidays: DataFrame, anchor_hour: int = 15
     """
     rows = with_session_bounds(business_days_only(raw, holidays), "Date")
     rows = rows.withColumn("hour", ((F.col("Timestamp") % 86400) / 3600).cast("int"))
-    w_hour = Window.partitionBy("ticker", "Date", "hour").orderBy("Timestamp")
-    gaps = rows.select("ticker", "Date", "hour",
-                       ((F.col("Timestamp") - F.lag("Timestamp").over(w_hour)) / 60.0).alias("_gap"))
-    hours = gaps.groupBy("ticker", "Date", "hour").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_gap").alias("_max_gap"))
-    ok = hours.where((F.col("_n") >= min_rows) & (F.coalesce(F.col("_max_gap"), F.lit(0.0)) <= max_gap_minutes))
-    up = Window.partitionBy("ticker", "Date").orderBy("hour")
-    down = Window.partitionBy("ticker", "Date").orderBy(F.col("hour").desc())
-    upper = ok.where(F.col("hour") >= anchor_hour).withColumn("_rank", F.row_number().over(up))
-    upper = upper.where(F.col("hour") - anchor_hour + 1 == F.col("_rank"))
-    lower = ok.where(F.col("hour") <= anchor_hour).withColumn("_rank", F.row_number().over(down))
-    lower = lower.where(anchor_hour - F.col("hour") + 1 == F.col("_rank"))
-    good = upper.select("ticker", "Date", "hour").unionByName(lower.select("ticker", "Date", "hour")).distinct()
-    good = good.withColumn("_good", F.lit(True))
-    marked = rows.join(good, on=["ticker", "Date", "hour"], how="left")
+    hour = Window.partitionBy("ticker", "Date", "hour")
+    rows = rows.withColumn("_gap", (F.col("Timestamp") - F.lag("Timestamp").over(hour.orderBy("Timestamp"))) / 60.0)
+    ok = (F.count(F.lit(1)).over(hour) >= min_rows) & (F.coalesce(F.max("_gap").over(hour), F.lit(0.0)) <= max_gap_minutes)
+    rows = rows.withColumn("_ok", F.when(ok, F.col("hour")))
+    rows = rows.withColumn("_good", F.collect_set("_ok").over(Window.partitionBy("ticker", "Date")))
+    joined_on = F.forall(F.sequence("hour", F.lit(anchor_hour)), lambda h: F.array_contains("_good", h))
     opening = (F.col("Timestamp") >= F.col("open_ts")) & (F.col("Timestamp") < F.col("open_ts") + opening_seconds)
-    return marked.where(F.coalesce(F.col("_good"), F.lit(False)) | opening).select("ticker", "Timestamp", "Close_o")
+    return rows.where(joined_on | opening).select("ticker", "Timestamp", "Close_o")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minuteflow.config import broadcast_if_small
+from minuteflow.config import broadcast_if_small, stored
 from minuteflow.functions.timefmt import SESSION_SECONDS, open_epoch_sql
-from minuteflow.operators.calendar import (business_day_sql, business_days_only, calendar_from_bounds,
-                                           with_session_bounds)
+from minuteflow.operators.calendar import (business_day_sql, business_days_only, calendar_from_bounds, closed_days,
+                                           is_weekday, with_session_bounds)
 from minuteflow.operators.clean import CLEAN_BARS_CTE
 from minuteflow.operators.raw import DEDUPE_BARS_CTE
 
@@ -116,14 +116,12 @@ def ticker_summaries(quality: DataFrame, holidays: DataFrame, meta: DataFrame) -
         F.avg("missing_count").alias("mean_missing_count"),
         F.avg("item_count").alias("mean_item_count"),
     )
-    bounds = per_ticker.select("ticker", F.to_date("min_date").alias("start"), F.to_date("max_date").alias("end"))
-    expected = calendar_from_bounds(bounds, holidays, keep=("ticker",)).select("ticker", "Date")
-    present = quality.select("ticker", "Date").distinct()
-    gaps = expected.join(present, on=["ticker", "Date"], how="left_anti").groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_date_gaps"))
-    n_expected = expected.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n_business"))
-    summary = (per_ticker.join(gaps, "ticker", "left").join(n_expected, "ticker", "left")
-               .withColumn("n_date_gaps", F.coalesce(F.col("n_date_gaps"), F.lit(0).cast("long")))
+    # Bars stand on business days only, so the days without bars are those of the span beyond the days held.
+    closed = closed_days(holidays).agg(F.collect_set("Date").alias("closed")).select("closed").scalar()
+    span = F.sequence(F.to_date("min_date"), F.to_date("max_date"))
+    business = F.size(F.filter(span, lambda d: is_weekday(d) & ~F.array_contains("_closed", d.cast("string"))))
+    summary = (per_ticker.withColumn("_closed", closed).withColumn("_n_business", business)
+               .withColumn("n_date_gaps", (F.col("_n_business") - F.col("n_dates")).cast("long"))
                .withColumn("prop_date_gap", F.col("n_date_gaps") / F.col("_n_business")))
     summary = summary.join(broadcast_if_small(ticker_metadata(meta)), on="ticker", how="left")
     return summary.select(
@@ -139,11 +137,14 @@ def filtered_ticker_summaries(summaries: DataFrame, max_gap_share: float = 0.1)
 
 
 def missing_dates(bars: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Business days inside each ticker's [first, last] Date that hold no bars."""
-    bounds = bars.groupBy("ticker").agg(F.to_date(F.min("Date")).alias("start"), F.to_date(F.max("Date")).alias("end"))
-    expected = calendar_from_bounds(bounds, holidays, keep=("ticker",)).select("ticker", "Date")
-    present = bars.select("ticker", "Date").distinct()
-    return expected.join(present, on=["ticker", "Date"], how="left_anti")
+    """Business days inside each ticker's [first, last] Date that hold no bars.
+
+    A ticker's trading days are gathered in one aggregation, some thousands at most.
+    """
+    held = bars.groupBy("ticker").agg(F.collect_set("Date").alias("held"))
+    span = F.sequence(F.to_date(F.array_min("held")), F.to_date(F.array_max("held")))
+    absent = F.array_except(F.transform(span, lambda d: d.cast("string")), "held")
+    return business_days_only(held.select("ticker", F.explode(absent).alias("Date")), holidays).select("ticker", "Date")
 
 
 def count_by_ticker_date(bars: DataFrame) -> DataFrame:
@@ -214,10 +215,10 @@ def incomplete_days(raw: DataFrame, holidays: DataFrame, min_rows: int = 140) ->
     tickers are those holding bars; the expansion is tickers x days, built
     with a range expansion rather than a join of all rows.
     """
-    business = business_days_only(raw, holidays)
-    counts = business.groupBy("ticker", "Date").agg(F.count(F.lit(1)).alias("n_rows"))
-    span = business.agg(F.to_date(F.min("Date")).alias("start"), F.to_date(F.max("Date")).alias("end"))
-    bounds = raw.select("ticker").distinct().select(
+    # The table's days and tickers, from counts of a row per ticker-day that are stored and read again.
+    counts = stored(raw.groupBy("ticker", "Date").agg(F.count(F.lit(1)).alias("n_rows")), "day-counts")
+    span = business_days_only(counts, holidays).agg(F.to_date(F.min("Date")).alias("start"), F.to_date(F.max("Date")).alias("end"))
+    bounds = counts.select("ticker").distinct().select(
         "ticker", span.select("start").scalar().alias("start"), span.select("end").scalar().alias("end"))
     days = calendar_from_bounds(bounds, holidays, keep=("ticker",)).select("ticker", "Date")
     out = days.join(counts, on=["ticker", "Date"], how="left").withColumn(

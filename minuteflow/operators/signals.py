@@ -72,6 +72,37 @@ def monotone_search(bars: DataFrame, m: int = 40, column: str = "Close") -> Data
                        F.col("h.c").alias("end_row"), utc_date(F.col("h.end")).alias("hit_date"))
 
 
+def monotone_outcomes(bars: DataFrame, m: int = 40, horizon: int = 65, take_profit: float = 0.15, stop_loss: float = -1.0,
+                      lookback: int = 20, column: str = "Close") -> DataFrame:
+    """Hits of `monotone_search` with all that follows them: fixed exit, change before the hit, and best gain ahead.
+
+    A day's values are gathered once, with at most one row a second of trading, so hits are found and followed up
+    without a join.  The columns mean what `outcome_fixed`, `tail_move` and `features.forward_max_hold` say.
+    """
+    rows = monotone_run_flag(bars, m, column)
+    row = F.struct(F.col("_c").alias("c"), F.col("Timestamp").alias("t"), F.col(column).alias("x"), "qualified")
+    days = (rows.groupBy("ticker", "Date").agg(F.sort_array(F.collect_list(row)).alias("day"), F.bool_or("qualified").alias("_any"))
+            .where("_any"))
+
+    def step(taken, c):
+        free = (F.size(taken) == 0) | (c > F.element_at(taken, -1) + m)
+        return F.when(free, F.concat(taken, F.array(c))).otherwise(taken)
+
+    found = F.aggregate(F.transform(F.filter("day", lambda r: r["qualified"]), lambda r: r["c"]), F.expr("cast(array() as array<int>)"), step)
+    hits = days.select("ticker", "Date", "day", F.explode(found).alias("c"))
+    entry, c = F.get("day", F.col("c")), F.col("c")
+    ahead = F.transform(F.slice("day", c + 1, horizon), lambda r: r["x"] - entry["x"])
+    earlier = F.when(c >= lookback, F.get("day", c - lookback)["x"])
+    hits = hits.select("ticker", "Date", F.get("day", c - m)["t"].alias("start"), entry["t"].alias("end"),
+                       (entry["x"] - earlier).alias("tail_move"), ahead.alias("_ahead"))
+    # Position of the first change that ends the trade, else of the last row there is.
+    leave = F.array_position(F.transform("_ahead", lambda d: F.coalesce((d > take_profit) | (d < stop_loss), F.lit(False))), True)
+    hits = hits.withColumn("_exit", F.when(leave > 0, leave).otherwise(F.size("_ahead")).cast("int"))
+    return hits.select("ticker", "Date", "start", "end", (F.col("_exit") - 1).alias("exit_offset"),
+                       F.array_min(F.slice("_ahead", F.lit(1), F.col("_exit"))).alias("min_diff"),
+                       F.element_at("_ahead", F.col("_exit")).alias("exit_diff"), "tail_move", F.array_max("_ahead").alias("hold_max"))
+
+
 def _hit_rows(bars: DataFrame, hits: DataFrame, entry_col: str, offsets: int, column: str) -> DataFrame:
     """Each hit with the bars at entry + 0..offsets-1 (an equi-join on row number)."""
     rows = with_row_numbers(bars).select("ticker", "Date", "row_n", F.col(column).alias("_x"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minuteflow.config import apply_recommended, new_location
+from minuteflow.config import apply_recommended, new_location, stored
 from minuteflow.functions.timefmt import open_epoch_sql
 from minuteflow.operators import (backfill, calendar, clean, custom, features, lookup, merge, patterns, quality,
                                   raw, refresh, signals, tables)
@@ -210,9 +210,7 @@ def upsert_merge(spark, base_dir):
 
 def union_align(spark, base_dir):
     t = _tables(spark, base_dir)
-    stored = BarTable.create(spark, new_location(spark, "tables/bars"), _with_forward_max(_clean(t)).schema)
-    stored.replace(None, _with_forward_max(_clean(t)))
-    rows = stored.read()
+    rows = stored(_with_forward_max(_clean(t)), "bars_features")
     split = defaults.last_date(rows)
     return merge.union_align(rows.where(F.col("Date") < split), rows.where(F.col("Date") >= split).select(*CLEAN_BAR_COLUMNS))
 
@@ -334,10 +332,9 @@ def backfill_plan(spark, base_dir, window_days: int = backfill.WINDOW_DAYS):
 def download_worklist(spark, base_dir, run_time=None):
     """The time ranges to request from the vendor, per ticker, to complete the bar table."""
     t = _tables(spark, base_dir)
-    path = new_location(spark, "ticker-days")
-    _clean(t).select("ticker", "Date").distinct().write.parquet(path)
+    held = stored(_clean(t).select("ticker", "Date").distinct(), "ticker-days")
     now = F.lit(run_time).cast("timestamp") if run_time is not None else defaults.run_time(t.files())
-    return backfill.download_worklist(backfill.ticker_targets(t.ticker_list()), spark.read.parquet(path), t.holidays(), now)
+    return backfill.download_worklist(backfill.ticker_targets(t.ticker_list()), held, t.holidays(), now)
 
 
 def all_days_present(spark, base_dir):
@@ -435,13 +432,11 @@ def monotone_search(spark, base_dir, m: int = 40):
 
 
 def outcome_fixed(spark, base_dir):
-    bars = _clean(_tables(spark, base_dir))
-    return signals.outcome_fixed(bars, signals.monotone_search(bars))
+    return monotone_hit_outcomes(spark, base_dir).select("ticker", "end", "exit_offset", "min_diff", "exit_diff")
 
 
 def tail_move(spark, base_dir):
-    bars = _clean(_tables(spark, base_dir))
-    return signals.tail_move(bars, signals.monotone_search(bars))
+    return monotone_hit_outcomes(spark, base_dir).select("ticker", "end", "tail_move")
 
 
 def interval_flag(spark, base_dir):
@@ -450,17 +445,7 @@ def interval_flag(spark, base_dir):
 
 
 def monotone_hit_outcomes(spark, base_dir, m: int = 40):
-    bars = _clean(_tables(spark, base_dir))
-    hits = signals.monotone_search(bars, m)
-    fixed = signals.outcome_fixed(bars, hits, keep_date=True)
-    moved = signals.tail_move(bars, hits, keep_date=True)
-    hold = features.forward_max_hold(signals.with_row_numbers(bars), keep=("ticker", "Date", "row_n"))
-    ends = hits.select("ticker", "Date", "start", "end", F.col("end_row").alias("row_n"))
-    # Every join is on (ticker, Date, ...): the bars' day partitioning is reused, no reshuffle.
-    return (ends.join(hold, on=["ticker", "Date", "row_n"], how="left")
-            .join(fixed, on=["ticker", "Date", "end"], how="left")
-            .join(moved, on=["ticker", "Date", "end"], how="left")
-            .select("ticker", "Date", "start", "end", "exit_offset", "min_diff", "exit_diff", "tail_move", "hold_max"))
+    return signals.monotone_outcomes(_clean(_tables(spark, base_dir)), m)
 
 
 def rule_intervals(spark, base_dir, inverse: bool = False, skip: int = 0):
@@ -492,15 +477,7 @@ def zigzag_variant_search(spark, base_dir):
 
 def outcome_adaptive(spark, base_dir):
     bars = _clean(_tables(spark, base_dir))
-    return patterns.outcome_adaptive(bars, _stored_hits(spark, bars))
-
-
-def _stored_hits(spark, bars):
-    """Zig-zag hits written once, for jobs that use them several times."""
-    hits = patterns.zigzag_search(bars)
-    path = new_location(spark, "zigzag-hits")
-    hits.write.parquet(path)
-    return spark.read.schema(hits.schema).parquet(path)
+    return patterns.outcome_adaptive(bars, stored(patterns.zigzag_search(bars), "zigzag-hits"))
 
 
 def zigzag_hit_outcomes(spark, base_dir):
