@@ -5,25 +5,33 @@ falling size each go to the open bin with the least room that still fits and doe
 bin carries two bit maps of what it holds.  The first marks sources: a source owns `CROWD` times as
 many bits as a full bin would hold of its documents on average, and its documents take them in turn, so
 no source crowds a bin far beyond its share.  The second marks groups of near-duplicates with more than
-one text in the shard, each by a bit of its own, so copies and near copies never meet in one sequence
-and unrelated texts are never kept apart.
+one text in the shard, each by a bit of its own, so copies and near copies never meet in one sequence.
 
-Packing shuffles only sizes and keys.  `pack_texts` then brings every piece's text to its place.
+Only texts of one shard can share a bin, so near-duplicates are sought inside shards, from a mark of 256 bits that
+travels with each size.  Texts whose marks are close enough for four fifths of their word runs to be equal are kept apart;
+that may also hold for a few that are somewhat less alike.
+
+Packing shuffles only sizes, marks and keys.  `pack_texts` then brings every piece's text to its place.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minuteflow.config import ship_package
-from minuteflow.llm.near_duplicates import near_duplicates
-from minuteflow.llm.text import SPACES, spaced_words, stored, word_array
+from minuteflow.llm.near_duplicates import MARK_BITS, close_bits, close_pairs, set_mark, set_node, token_sets
+from minuteflow.llm.text import SPACES, pieces, spaced_words, stored, word_array, word_hashes
 
 CAPACITY = 4096
 SHARD_DOCS = 20_000
 CROWD = 4
+RUN_WORDS = 5
+ALIKE_PERCENT = 80
+BAND_BITS = 10  # marks of near-duplicates agree on some whole band, but for one pair in tens of thousands
 
 
 def pack_bins(sizes: list[int], sources: list[int], clusters: list[int], capacity: int = CAPACITY) -> list[int]:
@@ -79,6 +87,53 @@ def cluster_bits(clusters: pd.Series) -> pd.Series:
     return pd.Series(pd.factorize(several)[0], several.index).reindex(clusters.index, fill_value=-1)
 
 
+def near_copies(nodes: np.ndarray, marks: list[bytes | None]) -> np.ndarray:
+    """A number for each text, equal for texts joined by near-duplicates; -1 for texts without words.
+
+    `nodes` tells equal sets of word runs apart.  Marks are compared where they agree on a whole band of their bits.
+    """
+    at = np.flatnonzero([m is not None for m in marks])
+    _, one, same = np.unique(nodes[at], return_index=True, return_inverse=True)
+    mark = np.frombuffer(b"".join(marks[i] for i in at[one]), np.uint8).reshape(len(one), -1)
+    root = np.arange(len(one))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    bits = np.unpackbits(mark, axis=1)[:, : MARK_BITS // BAND_BITS * BAND_BITS].reshape(len(one), MARK_BITS // BAND_BITS, BAND_BITS)
+    bands = (bits * (1 << np.arange(BAND_BITS))).sum(axis=2)
+    whole = mark.view(np.uint64)
+    for band in bands.T:
+        order = np.argsort(band, kind="stable")
+        for a, b in close_pairs(band[order], order, whole[order], close_bits(ALIKE_PERCENT)):
+            for x, y in zip(a.tolist(), b.tolist()):
+                x, y = top(x), top(y)
+                root[max(x, y)] = min(x, y)
+    out = np.full(len(nodes), -1)
+    out[at] = np.array([top(i) for i in range(len(one))], np.int64)[same]
+    return out
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """The columns of `docs` but for text, with its number of words and the node and mark of its word runs."""
+    kept = [c for c in docs.columns if c != "text"]
+
+    def run(batches):
+        for batch in pieces(batches):
+            text = batch.column("text")
+            sets = list(token_sets(text, RUN_WORDS))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(np.diff(word_hashes(text)[1])),
+                 pa.array([set_node(s) if len(s) else 0 for s in sets], pa.int64()),
+                 pa.array([set_mark(s) if len(s) else None for s in sets], pa.binary())], [*kept, "size", "node", "mark"])
+
+    types = ", ".join(f"{c} {t}" for c, t in docs.dtypes if c != "text")
+    return docs.mapInArrow(run, f"{types}, size long, node long, mark binary")
+
+
 def _text_key() -> Column:
     """128 bits that stand for a row's id and text."""
     return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b"))
@@ -92,7 +147,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = Non
     bin.  Null and empty texts need no room: one row with n_words 0 and a null bin.  Needs the
     columns doc_id, source and text; a null source is a source of its own.  Rows with the same
     `cluster`, a column of whole numbers, never share a bin.  Without it, near-duplicates don't: texts
-    whose runs of five words are at least 80 percent alike, letter case aside.
+    whose runs of five words are at least 80 percent alike, case of A-Z aside.
     """
     return _places(docs, capacity, cluster).drop("copy", "key_a", "key_b")
 
@@ -121,24 +176,23 @@ def pack_texts(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None
 def _places(docs: DataFrame, capacity: int, cluster: Column | None) -> DataFrame:
     """The columns of `pack`, the copy number and the two halves of the text key."""
     ship_package(docs.sparkSession)
-    words = word_array(F.lower("text"))
-    sized = docs.select("doc_id", F.xxhash64(F.struct("source")).alias("source"), F.size(words).alias("size"),
-                        _text_key().alias("key"), (F.lit(None) if cluster is None else cluster).cast("long").alias("cluster"))
-    # The texts are read once for sizes; everything below works on those.
-    sized = stored(docs.sparkSession, sized, "sizes")
-    n_docs = sized.count()
+    keyed = docs.select("doc_id", F.xxhash64(F.struct("source")).alias("source"), _text_key()["a"].alias("key_a"),
+                        _text_key()["b"].alias("key_b"), (F.lit(None) if cluster is None else cluster).cast("long").alias("cluster"), "text")
     if cluster is None:
-        # Rows that share an id may hold different texts, so the groups are found by id and text.
-        groups = near_duplicates(docs.select(_text_key()["a"].alias("doc_id"), F.lower("text").alias("text")))
-        groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("group")).withColumnRenamed("doc_id", "of")
-        sized = sized.join(groups, F.col("key.a") == F.col("of"), "left").withColumn("cluster", F.col("group"))
-    shards = max(1, -(-n_docs // SHARD_DOCS))
-    placed = sized.select(
-        "doc_id", "size", "source", F.coalesce("cluster", "key.a").alias("cluster"),
-        F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"),
-        F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(shards)).alias("shard"))
+        sized = _marked(keyed)
+    else:
+        sized = keyed.select("*", F.size(word_array(F.col("text"))).cast("long").alias("size"), F.lit(0).cast("long").alias("node"),
+                             F.lit(None).cast("binary").alias("mark")).drop("text")
+    # The texts are read once; everything below works on sizes and marks.
+    sized = stored(docs.sparkSession, sized, "sizes")
+    shards = max(1, -(-sized.count() // SHARD_DOCS))
+    placed = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(shards)))
+    by_marks = cluster is None
 
     def shard_bins(rows: pd.DataFrame) -> pd.DataFrame:
+        alone = pd.Series(-1 - np.arange(len(rows)), rows.index)
+        groups = pd.Series(near_copies(rows.node.to_numpy(), rows.mark.tolist()), rows.index) if by_marks else rows.cluster
+        rows = rows.assign(cluster=groups.where(groups.notna() & (groups >= 0) if by_marks else groups.notna(), alone))
         # Rows with the same id are all in one shard.
         by_id = rows.sort_values(["doc_id", "size", "key_a"], ascending=[True, False, True]).groupby("doc_id", dropna=False)
         rows = rows.assign(copy=by_id.cumcount() + 1)

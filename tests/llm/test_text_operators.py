@@ -318,3 +318,23 @@ def test_toxicity_on_held_out_rows(spark):
     clean = toxicity.drop_toxic(docs, labels)
     assert clean.columns == docs.columns and {9001, 9002} <= {r.doc_id for r in clean.collect()}
     assert toxicity.drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_best_fit_equals_a_plain_search():
+    """Every piece goes to a bin with the least room that fits and holds neither its source's nor its cluster's bit."""
+    rng = random.Random(6)
+    for _ in range(300):
+        n = rng.randint(1, 40)
+        sizes = sorted((rng.randint(1, 60) for _ in range(n)), reverse=True)
+        sources, clusters = ([rng.choice([-1, 0, 1, 2, 3]) for _ in range(n)] for _ in range(2))
+        bins = []
+        for i, found in enumerate(packing.pack_bins(sizes, sources, clusters, 60)):
+            fits = [60 - sum(sizes[j] for j in b) for b in bins
+                    if sum(sizes[j] for j in b) + sizes[i] <= 60
+                    and not any(sources[i] == sources[j] >= 0 or clusters[i] == clusters[j] >= 0 for j in b)]
+            if found == len(bins):
+                assert not fits
+                bins.append([])
+            else:
+                assert 60 - sum(sizes[j] for j in bins[found]) == min(fits)
+            bins[found].append(i)
