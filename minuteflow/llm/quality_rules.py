@@ -1,7 +1,7 @@
 """Line-first cleaning: drop bad lines, then reject documents that lost too much text.
 
 Every line of a text is judged alone by four rules (sentence punctuation, navigation,
-boilerplate, noise).  Lines that fail are removed.  A document is kept when it passes the base
+boilerplate, noise); lines that a sentence runs through count as one.  Lines that fail are removed.  A document is kept when it passes the base
 checks on its words and the remaining lines still hold at least half of its non-space characters.
 Everything runs on built-in array functions over one row at a time, without a shuffle.
 """
@@ -15,11 +15,16 @@ from minuteflow.llm.text import SPACES, word_array
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»·•"
-# Phrases of licence notes, consent notes and calls to action, not of running text.
-BOILERPLATE = (r"(?i)(?<!\p{L})(?:all rights reserved|licensed under|released under the|under the terms of|copyright(?:s|ed)?|"
-               r"cookies?|javascript|privacy policy|terms of (?:use|service)|(?:un)?subscribe(?:d|s|rs?)?|newsletters?|"
+# Marks that running text has and lists of words lack, in the usual scripts.
+SENTENCE_MARKS = "[.,;:!?…。，、；：！？।॥؟،؛۔։።]"
+# A line break inside a sentence: after a letter or comma, and before a small letter or one of a script without capitals.
+LINE_END = r"(?<![\p{L}\p{M}\p{N},;:-])\n|\n(?![\p{Ll}\p{Lo}])"
+# Phrases of licence notes, consent notes and calls to action; words that are also topics count only in such phrases.
+BOILERPLATE = (r"(?i)(?<!\p{L})(?:all rights reserved|licensed under|released under the|under the terms of|copyright (?:©|\(c\)|\d{4})|"
+               r"(?:accept|allow|uses?|using|our) (?:all )?cookies|(?:enable|disabled?|requires?) javascript|privacy policy|"
+               r"terms of (?:use|service)|(?:un)?subscribe (?:now|today|from|to (?:our|the))|(?:our|free|weekly) newsletters?|"
                r"sign (?:up|in)|log ?in|click here|read more|lorem ipsum)(?!\p{L})")
-PHRASE_REACH = 200  # characters of a line that one such phrase speaks for
+PHRASE_REACH = 120  # characters of a line that one such phrase speaks for
 MIN_KEPT_SHARE = 0.5
 WINDOW = 5
 
@@ -41,7 +46,7 @@ def good_line(line: Column) -> Column:
     """
     chars = solid_chars(line)
     long_line = chars > 30
-    unpunctuated = long_line & ~line.rlike("[.!?…]")
+    unpunctuated = long_line & ~line.rlike(SENTENCE_MARKS)
     navigation = (_count(line, SEPARATORS) >= 2) & (_count(line, SEPARATORS) * 12 >= chars)
     noise = (_count(line, SYMBOLS) * 10 >= chars) | (long_line & (line == F.upper(line)) & (line != F.lower(line)))
     return (chars > 0) & ~unpunctuated & ~navigation & ~noise & (F.regexp_count(line, F.lit(BOILERPLATE)) * PHRASE_REACH < F.length(line))
@@ -84,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
                     _count(text, SYMBOLS).cast("long").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     F.when(F.col("repeats"), covered).otherwise(0).cast("long").alias("n_repeat_words"),
-                    "lines"))
+                    F.split(text, LINE_END).alias("lines")))
 
 
 def judge(docs: DataFrame) -> DataFrame:

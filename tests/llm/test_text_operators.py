@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,6 +166,28 @@ def test_quality_of_lines_with_boilerplate_phrases(spark):
     assert [found[x] for x in good + bad] == [True] * 3 + [False] * 3
 
 
+def test_quality_keeps_ordinary_texts(spark):
+    """Wrapped prose, other scripts, a poem and texts about cookies and JavaScript stay; lists of words and notices go."""
+    prose = ("The old harbour was built by the town in the last years of the century, when ships from the north still brought "
+             "timber and salt. It silted up within two generations, and today only the outer wall can be seen at low tide. "
+             "Visitors who walk along it in the morning often meet fishermen, who still use the stones to dry their nets.")
+    clean = [textwrap.fill(prose, w) for w in (40, 50, 60, 72, 80)] + [
+        "यह पुराना बंदरगाह शहर ने पिछली शताब्दी के अंतिम वर्षों में बनाया था। आज केवल बाहरी दीवार दिखाई देती है।",
+        "这 座 旧 港 口 是 城 镇 在 上 个 世 纪 末 建 造 的 。 当 时 北 方 的 船 只 仍 然 运 来 木 材 和 盐 。",
+        "Cream the butter and sugar, then fold in the flour.\nBake the cookies for twelve minutes.\nLet the cookies cool on a rack.",
+        "JavaScript is a language for web pages.\nMost browsers can run JavaScript without any add-on.",
+        "The road was long and white,\nThe hills were low and brown,\nAnd nobody came that night\nTo take the lanterns down",
+        prose * 400]
+    junk = ["Home | About | Contact | Login | Register | Help | Terms\nNews | Sport | Weather | Travel | Money | Culture | More",
+            "cheap flights hotel deals car rental insurance loans credit casino poker online best price offers",
+            "We use cookies to improve your visit.\nAccept all cookies or read our privacy policy.\nAll rights reserved."]
+    rows = [(i, t) for i, t in enumerate(clean[:-1] + junk)] + [(0, clean[0])]  # an id may repeat
+    found = [(r.doc_id, r.kept) for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found) == sorted([(i, i < len(clean) - 1) for i in range(len(rows) - 1)] + [(0, True)])
+    line = spark.createDataFrame([(clean[-1],)], "line string")
+    assert line.select(quality_rules.good_line(F.col("line"))).first()[0]
+
+
 def test_mix_reaches_targets(docs, nothing, rows):
     found = {r.doc_id: r for r in mixing.mix(docs).collect()}
     assert set(found) == {r[0] for r in rows}
