@@ -18,7 +18,7 @@ SEPARATORS = "|>»·•"
 # Marks that running text has and lists of words lack, in the usual scripts.
 SENTENCE_MARKS = "[.,;:!?…。，、；：！？।॥؟،؛۔։።]"
 # A line break inside a sentence: after a letter or comma, and before a small letter or one of a script without capitals.
-LINE_END = r"(?<![\p{L}\p{M}\p{N},;:-])\n|\n(?![\p{Ll}\p{Lo}])"
+LINE_END = r"\n(?:(?![\p{Ll}\p{Lo}])|(?<![\p{L}\p{M}\p{N},;:-]\n))"
 # Phrases of licence notes, consent notes and calls to action; words that are also topics count only in such phrases.
 BOILERPLATE = (r"(?i)(?<!\p{L})(?:all rights reserved|licensed under|released under the|under the terms of|copyright (?:©|\(c\)|\d{4})|"
                r"(?:accept|allow|uses?|using|our) (?:all )?cookies|(?:enable|disabled?|requires?) javascript|privacy policy|"
@@ -39,16 +39,18 @@ def solid_chars(text: Column) -> Column:
     return F.length(F.translate(text, SPACES, ""))
 
 
-def good_line(line: Column) -> Column:
+def good_line(line: Column, chars: Column | None = None) -> Column:
     """True for a line that passes all four rules; a line without words is neither good nor kept.
 
+    `chars` is the line's number of characters outside white space, where it is known.
+
     A line is boilerplate when its phrases speak for all of it, so a long text on one line may hold a few.
     """
-    chars = solid_chars(line)
+    chars = solid_chars(line) if chars is None else chars
     long_line = chars > 30
     unpunctuated = long_line & ~line.rlike(SENTENCE_MARKS)
-    navigation = (_count(line, SEPARATORS) >= 2) & (_count(line, SEPARATORS) * 12 >= chars)
-    noise = (_count(line, SYMBOLS) * 10 >= chars) | (long_line & (line == F.upper(line)) & (line != F.lower(line)))
+    navigation = _count(line, SEPARATORS) >= F.greatest(F.lit(2), chars / 12)
+    noise = (_count(line, SYMBOLS) * 10 >= chars) | (long_line & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"))
     return (chars > 0) & ~unpunctuated & ~navigation & ~noise & (F.regexp_count(line, F.lit(BOILERPLATE)) * PHRASE_REACH < F.length(line))
 
 
@@ -99,12 +101,14 @@ def judge(docs: DataFrame) -> DataFrame:
     kept: base_failed is false and the good lines hold at least half of the non-space characters.
     """
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
+    good_chars = F.aggregate("good", F.lit(0), lambda n, x: n + x["chars"])
     return (measure(docs)
-            .withColumn("clean_text", F.array_join(F.filter("lines", good_line), "\n"))
+            .withColumn("sized", F.transform("lines", lambda x: F.struct(x.alias("line"), solid_chars(x).alias("chars"))))
+            .withColumn("good", F.filter("sized", lambda x: good_line(x["line"], x["chars"])))
             .select(F.col("row.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", failed.alias("base_failed"),
-                    (~failed & (solid_chars(F.col("clean_text")) >= F.col("word_chars") * MIN_KEPT_SHARE)).alias("kept"),
-                    "clean_text"))
+                    (~failed & (good_chars >= F.col("word_chars") * MIN_KEPT_SHARE)).alias("kept"),
+                    F.array_join(F.transform("good", lambda x: x["line"]), "\n").alias("clean_text")))
 
 
 def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
