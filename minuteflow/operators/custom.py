@@ -1,8 +1,9 @@
-"""User-supplied per-day functions: feature columns and interval searches.
+"""User-supplied features and interval searches over ticker-days.
 
-Both run a plain pandas function over one sorted ticker-day at a time,
-many days per Arrow batch (`daywise.map_days`); the bar table is already
-partitioned by (ticker, Date), so this adds no shuffle of its own.
+A feature is either a column expression over the day's window
+(`add_expressions`), which joins the other window passes of the plan, or a
+plain pandas function over one sorted ticker-day at a time, many days per
+Arrow batch (`daywise.map_days`), whose columns are merged into the bars.
 """
 
 from __future__ import annotations
@@ -11,11 +12,15 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from minuteflow.functions.timefmt import utc_date_str
 from minuteflow.operators.daywise import map_days
+from minuteflow.operators.features import day_window
 from minuteflow.operators.merge import update_merge
+from minuteflow.schemas import DAY_BAR_KEY
 
 INTERVAL_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("Date", T.StringType()),
@@ -45,9 +50,22 @@ def day_feature(bars: DataFrame, func: Callable[[pd.DataFrame], pd.DataFrame], s
 def add_feature(bars: DataFrame, func, schema: T.StructType, columns=None) -> DataFrame:
     """The bar table with the function's columns merged in by (ticker, Timestamp).
 
-    The key check runs inside the merge, so the user function runs once.
+    The key check runs inside the merge, so the user function runs once.  The merge also names the day, which
+    follows from the Timestamp, so the bars stay where they are.
     """
-    return update_merge(bars, day_feature(bars, func, schema, columns), check="inline")
+    feature = day_feature(bars, func, schema, columns).withColumn("Date", utc_date_str(F.col("Timestamp")))
+    return update_merge(bars, feature, keys=DAY_BAR_KEY, check="inline")
+
+
+def add_expressions(bars: DataFrame, **features: Callable[[WindowSpec], Column]) -> DataFrame:
+    """The bar table with one column per feature, each a column expression over the day's window.
+
+    Every feature gets the window of its bar's ticker-day in Timestamp order and may narrow it with `rowsBetween`.
+    All of them, and the library's own features, are computed in one pass over the sorted day:
+
+        add_expressions(bars, move=lambda day: F.col("Close") - F.lag("Close", 5).over(day))
+    """
+    return bars.select("*", *[make(day_window()).alias(name) for name, make in features.items()])
 
 
 def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], span: int = 40, columns=None) -> DataFrame:

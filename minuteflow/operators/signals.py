@@ -9,10 +9,14 @@ bounded by the bars of one day).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minuteflow.functions import kernels
 from minuteflow.operators.clean import CLEAN_BARS_CTE
+from minuteflow.operators.daywise import map_days
 from minuteflow.operators.features import day_window, span_slope_expr
 from minuteflow.functions.timefmt import utc_date
 
@@ -204,6 +208,52 @@ def rule_intervals(bars: DataFrame, inverse: bool = False, skip: int = 0, run_le
     return _pair_intervals(staged, "_entry", "_brk").select(*INTERVAL_COLUMNS)
 
 
+def _sum_of_gains(slope: np.ndarray, price: np.ndarray, inverse: bool, run_length: int = 11) -> float:
+    """Total gain in percent of the trades of `rule_intervals` over one day's series; trades without a price add 0."""
+    row = np.arange(len(slope))
+    breaks = slope > 0 if inverse else slope < 0
+    since = row - np.maximum.accumulate(np.where(breaks, row, -1))
+    bought = np.flatnonzero(~breaks & (since == run_length))
+    ends = np.append(np.flatnonzero(breaks), len(row) - 1)
+    sold = ends[np.searchsorted(ends[:-1], bought)]
+    paid = np.where(price[bought] == 0, np.nan, price[bought])
+    return float(np.nansum(100 * (price[sold] - paid) / paid))
+
+
+def smoothing_gains(bars: DataFrame, sigmas=kernels.SMOOTHING_SIGMAS) -> DataFrame:
+    """Gain of the slope rule per ticker-day, sigma and kind of smoothing, in percent.
+
+    `look_ahead` tells whether a close was smoothed with the closes after it.  The rule runs on slopes of the smoothed close,
+    as it stands (bull) and inverse (bear).  All smoothings of a day are computed and judged in one call.
+    """
+    def run(day: pd.DataFrame) -> pd.DataFrame:
+        x = day["Close"].to_numpy(dtype=np.float64, na_value=np.nan)
+        price = day["Close_o"].to_numpy(dtype=np.float64, na_value=np.nan)
+        minutes = day["Timestamp"].to_numpy(np.int64) / 60
+        unknown = np.concatenate([[False], np.maximum.accumulate(np.isnan(x))[:-1]])
+        rows = []
+        for sigma in sigmas:
+            past = np.where(unknown, np.nan, kernels.gaussian_causal(np.nan_to_num(x), sigma))
+            whole = np.full(len(x), np.nan) if np.isnan(x).any() else kernels.gaussian_smooth(x, sigma)
+            for look_ahead, smooth in ((True, whole), (False, past)):
+                slope = np.full(len(x), np.nan)
+                slope[10:] = 1000 * (smooth[10:] - smooth[1:-9]) / (minutes[10:] - minutes[1:-9])
+                rows.append((sigma, look_ahead, *(_sum_of_gains(slope, price, inverse) for inverse in (False, True))))
+        out = pd.DataFrame(rows, columns=["sigma", "look_ahead", "bull", "bear"])
+        return out.assign(ticker=day["ticker"].iloc[0], Date=day["Date"].iloc[0])
+
+    return map_days(bars.select("ticker", "Date", "Timestamp", "Close", "Close_o"), run,
+                    "ticker string, Date string, sigma int, look_ahead boolean, bull double, bear double")
+
+
+def gains_by_year(gains: DataFrame) -> DataFrame:
+    """Mean gains over all ticker-days of a year, and the share of days that won, per sigma and kind of smoothing."""
+    gain = F.col("bull") - F.col("bear")
+    return gains.groupBy("sigma", "look_ahead", F.year(F.to_date("Date")).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("bull").alias("mean_bull_sum_gain"), F.avg("bear").alias("mean_bear_sum_gain"),
+        F.avg(gain).alias("mean_gain"), F.avg((gain > 0).cast("double")).alias("share_won"))
+
+
 def rule_intervals_v2(bars: DataFrame, span: int = 5, inverse: bool = False, mean_window: int = 10,
                       entry_mean: float = 5.0, column: str = "Close") -> DataFrame:
     """Enter when the mean of the last `mean_window` slopes exceeds `entry_mean`, exit on slope < 0.

@@ -448,6 +448,11 @@ def monotone_hit_outcomes(spark, base_dir, m: int = 40):
     return signals.monotone_outcomes(_clean(_tables(spark, base_dir)), m)
 
 
+def smoothing_backtest(spark, base_dir):
+    """Which smoothing makes the slope rule pay, and how much of the gain is look-ahead?  All tickers, by year."""
+    return signals.gains_by_year(signals.smoothing_gains(_clean(_tables(spark, base_dir))))
+
+
 def rule_intervals(spark, base_dir, inverse: bool = False, skip: int = 0):
     return signals.rule_intervals(_clean(_tables(spark, base_dir)), inverse, skip)
 
