@@ -78,16 +78,3 @@ def tail_blend_weights(n_tail: int = 16, first_mu: float = 2.0, last_mu: float =
         mass = np.array([b * (_normal_cdf(b + 1 - mu) - _normal_cdf(b - mu)) for b in range(n_bins)])
         table[r] = (mass / mass.sum())[1:]
     return table
-
-
-def orthogonal_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Orthogonal-distance line y = m x + c (closed form of total least squares)."""
-    mx, my = x.mean(), y.mean()
-    sxx = ((x - mx) ** 2).mean()
-    syy = ((y - my) ** 2).mean()
-    sxy = ((x - mx) * (y - my)).mean()
-    if sxy == 0:
-        m = 0.0 if sxx >= syy else float("nan")
-    else:
-        m = (syy - sxx + math.sqrt((syy - sxx) ** 2 + 4 * sxy * sxy)) / (2 * sxy)
-    return m, my - m * mx

@@ -37,11 +37,6 @@ def utc_date_str(epoch: Column) -> Column:
     return utc_date(epoch).cast("string")
 
 
-def epoch_of(ts: Column) -> Column:
-    """Epoch seconds of a timestamp column."""
-    return F.unix_seconds(ts)
-
-
 def new_york_utc_offset_hours(day: Column) -> Column:
     """Hours New York lies behind UTC on a date: 4 in daylight time, else 5.
 

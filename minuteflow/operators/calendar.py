@@ -85,15 +85,6 @@ def holiday_years_bounds(holidays: DataFrame) -> DataFrame:
     )
 
 
-def count_business_days(bounds: DataFrame, holidays: DataFrame, start_col: str, end_col: str,
-                        keep: tuple[str, ...], out_col: str = "n_business_days") -> DataFrame:
-    """Number of business days in [start, end] per key row (0 if none)."""
-    days = calendar_from_bounds(bounds, holidays, start_col, end_col, keep)
-    counts = days.groupBy(*keep).agg(F.count(F.lit(1)).alias(out_col))
-    return (bounds.select(*keep).join(counts, on=list(keep), how="left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0).cast("long"))))
-
-
 def business_day_sql(date_expr: str) -> str:
     """DuckDB predicate: a DATE expression is an exchange business day."""
     return (f"(isodow({date_expr}) <= 5 AND {date_expr} NOT IN "
