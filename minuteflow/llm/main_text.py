@@ -1,8 +1,9 @@
 """Main text of web pages from a tree-structured graphical model over the page's elements.
 
 Every element is a hidden variable: main text or not.  Its own evidence (tag, words of class and id,
-length, share of links) gives a potential, and every parent-child pair has a potential that lets
-neighbours agree.  Messages passed up and then down the tree give each element's exact marginal.
+length, sentences, share of links, prose beside it) gives a potential, and every parent-child pair has
+a potential that lets neighbours agree.  Pages whose tags and class names tell nothing are judged by
+the rest.  Messages passed up and then down the tree give each element's exact marginal.
 The weights are trained by gradient ascent on labelled pages, where the same messages give the
 expected counts.  A text block is main text when its element's marginal exceeds one half.
 """
@@ -12,7 +13,9 @@ from __future__ import annotations
 import html as entities
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,12 @@ from minuteflow.config import ship_package
 from minuteflow.llm.page_examples import MARK, example_pages
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>", re.S)
 LOOSE_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>")
+SENTENCE_END = re.compile(r"""[.!?\u2026\u061f](?=["'\u201d\u2019)\]]*(?:\s|$))|[\u0964\u3002\uff01\uff1f]""")
+RIGHTS = re.compile("\u00a9|&copy;|&#169;|all rights reserved", re.I)
+HIDING_STYLE = re.compile(r"""(?<![^\s"'])style\s*=\s*(?:"[^"]*|'[^']*|[^\s"'>]*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+QUOTED = re.compile(""""[^"]*"|'[^']*'""")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template textarea title iframe svg select".split())
@@ -31,6 +39,8 @@ INLINE = frozenset(("a abbr b bdi bdo cite code data del dfn em font i ins kbd l
 ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
         "option": {"option"}}
 SCOPES = frozenset("ul ol table div article section main aside body blockquote dl td".split())
+PARTS = frozenset("li dt dd tr td th tbody thead".split())
+BROKEN = 20  # tags with unclosed quotes after which a page's quotes no longer count
 
 
 @dataclass
@@ -41,93 +51,164 @@ class Element:
     parent: int
     chars: int = 0
     linked: int = 0
+    sentences: int = 0
+    rights: bool = False
+    hidden: bool = False
+
+    @property
+    def prose(self) -> bool:
+        """Whether sentences of some length stand directly inside it, mostly outside links."""
+        return self.sentences > 0 and self.chars >= 40 and self.linked * 2 <= self.chars
+
+
+def hides(attributes: str) -> bool:
+    """Whether an element's attributes keep it off the page."""
+    low = attributes.lower()
+    if "hidden" not in low and "none" not in low:
+        return False
+    return bool(HIDING_STYLE.search(low)) or "hidden" in re.split(r"[\s=/]+", QUOTED.sub(" ", low))
+
+
+class OpenTags:
+    """The open elements, innermost last, with the places of every tag, so that no search walks through them."""
+
+    def __init__(self) -> None:
+        self.nodes: list[int] = [0]
+        self.tags: list[str] = ["html"]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, node: int, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+        self.tags.append(tag)
+
+    def close(self, place: int) -> None:
+        """End the element at `place` and all inside it; the page itself, at 0, never ends."""
+        while place and len(self.nodes) > place:
+            self.nodes.pop()
+            self.places[self.tags.pop()].pop()
+
+    def last(self, tags) -> int:
+        """Place of the innermost open element of these tags, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements in page order, parents first, and the text blocks as (element, raw text).
 
     Inline elements belong to the text of their block.  Missing end tags are supplied: a block
-    element ends an open paragraph, and list items and table cells end their like.
+    element ends an open paragraph, and list items and table cells end their like.  Text that the
+    page hides, by the attribute `hidden` or in its style, is left out.  The time grows with the
+    length of the page, however broken its markup is.
     """
     nodes, texts = [Element("html", "", -1)], []
-    stack, parts, links, at = [0], [], 0, 0
+    opened, parts, at = OpenTags(), [], 0
+    linked, veil, depth = False, "", 0  # veil: the hidden inline element that text is in, open `depth` times
+    last_end, unclosed = page.rfind(">"), 0
 
     def flush() -> None:
         nonlocal parts
         text = "".join(parts)
         parts = []
         if text and not text.isspace():
-            texts.append((stack[-1], text))
+            node = nodes[opened.nodes[-1]]
+            node.sentences += len(SENTENCE_END.findall(text))
+            node.rights |= bool(RIGHTS.search(text))
+            texts.append((opened.nodes[-1], text))
 
     def add(text: str) -> None:
+        node = nodes[opened.nodes[-1]]
+        if veil or node.hidden:
+            return
         parts.append(text)
-        nodes[stack[-1]].chars += len(text)
-        if links:
-            nodes[stack[-1]].linked += len(text)
+        node.chars += len(text)
+        if linked:
+            node.linked += len(text)
 
     while at < len(page):
         lt = page.find("<", at)
+        if lt > last_end and not page.startswith("<!--", lt):
+            lt = -1
+        if lt != at:
+            add(page[at:lt] if lt > 0 else page[at:])
         if lt < 0:
-            lt = len(page)
-        if lt > at:
-            add(page[at:lt])
-        if lt == len(page):
             break
-        m = TAG.match(page, lt) or LOOSE_TAG.match(page, lt)
+        m = TAG.match(page, lt) if unclosed < BROKEN else None
+        if not m:
+            m = LOOSE_TAG.match(page, lt) or COMMENT.match(page, lt)
+            unclosed += bool(m)
         if not m:
             add("<")
             at = lt + 1
             continue
         at = m.end()
-        if not m[2]:  # a comment or a declaration
+        if not m.lastindex:  # a comment or a declaration
             continue
         tag, closing = m[2].lower(), bool(m[1])
         if tag in UNREAD:
             if not closing and not m[3].endswith("/"):
-                end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                end = re.compile(f"</{re.escape(tag)}(?![a-z0-9])", re.I).search(page, at)
+                at = page.find(">", end.end()) + 1 if end else 0
+                at = at or len(page)
             continue
         if tag in INLINE:
+            if tag == veil:
+                depth += -1 if closing else 1
+                veil = veil if depth else ""
+            elif not veil and not closing and tag not in VOID and hides(m[3]):
+                veil, depth = tag, 1
             if tag == "a":
-                links = 0 if closing else 1
+                linked = not closing
             elif tag == "br":
                 parts.append(" ")
             continue
         flush()
-        links = 0
+        linked, veil = False, ""
         if tag in VOID:
             continue
         if closing:
-            k = next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
-            if k:
-                del stack[k:]
+            opened.close(opened.last([tag]))
             continue
-        if nodes[stack[-1]].tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-            stack.pop()
+        if opened.tags[-1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+            opened.close(len(opened.nodes) - 1)
         if tag in ENDS:
-            for k in range(len(stack) - 1, 0, -1):
-                if nodes[stack[k]].tag in ENDS[tag]:
-                    del stack[k:]
-                    break
-                if nodes[stack[k]].tag in SCOPES:
-                    break
-        nodes.append(Element(tag, m[3], stack[-1]))
-        stack.append(len(nodes) - 1)
+            alike = opened.last(ENDS[tag])
+            if alike >= opened.last(SCOPES - ENDS[tag]):
+                opened.close(alike)
+        parent = opened.nodes[-1]
+        nodes.append(Element(tag, m[3], parent, hidden=nodes[parent].hidden or hides(m[3])))
+        opened.push(len(nodes) - 1, tag)
     flush()
     return nodes, texts
 
 
-def evidence(node: Element, nodes: list[Element]) -> list[str]:
-    """Names of an element's features."""
-    found = ["bias", "tag=" + node.tag, "in=" + nodes[node.parent].tag]
-    if node.attributes:
-        for groups in NAMES.findall(node.attributes):
-            found += ["name=" + w for w in re.split(r"[^a-z]+", "".join(groups).lower()) if w]
-    if node.chars:
-        found.append(f"size={min(2, int(math.log10(node.chars)))}")
-        if node.linked * 2 > node.chars:
-            found.append("links")
-    return found
+def evidence(nodes: list[Element]) -> list[list[str]]:
+    """Names of every element's features."""
+    beside, above = [0] * len(nodes), [False] * len(nodes)
+    for n in nodes[1:]:
+        beside[n.parent] += n.prose
+    out = []
+    for i, node in enumerate(nodes):
+        found = ["bias", "tag=" + node.tag, "in=" + nodes[node.parent].tag]
+        if node.attributes:
+            for groups in NAMES.findall(node.attributes):
+                found += ["name=" + w for w in re.split(r"[^a-z]+", "".join(groups).lower()) if w]
+        if node.chars:
+            found.append(f"size={min(2, int(math.log10(node.chars)))}")
+            found.append(f"sentences={min(2, node.sentences)}")
+            if node.linked * 2 > node.chars:
+                found.append("links")
+            if node.rights:
+                found.append("rights")
+        if i:
+            # Prose among the other children of the parent; the parts of a list or table stand where it stands.
+            others = beside[node.parent] - node.prose
+            above[i] = others > 0 or (node.tag in PARTS and above[node.parent])
+            found.append(f"beside={min(2, others)}" if node.tag not in PARTS else f"amid={above[i]}")
+            if node.tag in PARTS and node.linked * 2 > node.chars:
+                found.append(f"links amid={above[i]}")
+        out.append(found)
+    return out
 
 
 Model = tuple[dict[str, float], tuple[float, float]]
@@ -140,7 +221,7 @@ def marginals(nodes: list[Element], model: Model, own: list[float] | None = None
     """
     weights, (both, neither) = model
     pair_both, pair_neither = math.exp(both), math.exp(neither)
-    own = own or [sum(weights.get(f, 0.0) for f in evidence(n, nodes)) for n in nodes]
+    own = own or [sum(weights.get(f, 0.0) for f in found) for found in evidence(nodes)]
     n = len(nodes)
     odds, message = [math.exp(max(-30.0, min(30.0, x))) for x in own], [1.0] * n
     limit = lambda x: max(1e-30, min(1e30, x))
@@ -161,7 +242,8 @@ def train(pages: list[str], steps: int = 60, rate: float = 1.0, decay: float = 1
     """Weights from pages whose main elements carry the attribute `data-main`.
 
     An element without text of its own counts as main when any element below it does.  Each step
-    moves the weights by the observed minus the expected counts, scaled by AdaGrad.
+    moves the weights by the observed minus the expected counts, scaled by AdaGrad.  What only one
+    page has, such as a generated class name, tells nothing about others and gets no weight.
     """
     examples = []
     for page in pages:
@@ -169,7 +251,9 @@ def train(pages: list[str], steps: int = 60, rate: float = 1.0, decay: float = 1
         main = [MARK in n.attributes for n in nodes]
         for i in range(len(nodes) - 1, 0, -1):
             main[nodes[i].parent] |= main[i]
-        examples.append((nodes, [evidence(n, nodes) for n in nodes], main))
+        examples.append((nodes, evidence(nodes), main))
+    pages_with = Counter(f for _, features, _ in examples for f in set(chain.from_iterable(features)))
+    examples = [(nodes, [[f for f in fs if pages_with[f] > 1] for fs in features], main) for nodes, features, main in examples]
     weights: dict[str, float] = {"both": 0.5, "neither": 0.5}
     seen: dict[str, float] = {}
     for _ in range(steps):
@@ -208,6 +292,8 @@ def extract(pages: DataFrame, labelled: list[str] | None = None) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of `pages` (page_id, url, html).
 
     `labelled` are training pages with marked elements; without them the built-in examples are used.
+    Null and empty pages have an empty text.  Every row gives a row, also when ids repeat, and other
+    columns are left out.
     """
     spark = pages.sparkSession
     ship_package(spark)

@@ -2,7 +2,8 @@
 
 All pages are made up: random syllables in common page layouts.  Every part of a layout is written
 with its label, so the examples cover menus, adverts, sidebars, notices, forms, comments and footers
-around and inside articles of different markup.
+around and inside articles of different markup.  A third of the pages are built from plain `div`s
+with generated class names, where only the text itself tells an article from the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import random
 MARK = "data-main"
 
 
-def example_pages(n: int = 160, seed: int = 5) -> list[str]:
+def example_pages(n: int = 240, seed: int = 5) -> list[str]:
     """`n` pages in which every element with main text of its own carries the attribute `data-main`."""
     rng = random.Random(seed)
 
@@ -31,6 +32,26 @@ def example_pages(n: int = 160, seed: int = 5) -> list[str]:
         name = rng.choice(names)
         return f'<{tag} {rng.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
+    def plain_page() -> str:
+        """Nothing but `div`s, their class names generated."""
+        names = ["".join(rng.choice("bcdfghjklmnpqrstvwxz") for _ in range(6)) for _ in range(5)]
+        div = lambda i, inner, mark="": f'<div class="{names[i]}"{mark}>{inner}</div>'
+        menu = lambda n: rng.choice([lambda: div(0, "".join(f'<a href="/{i}">{words(1, 2)}</a> ' for i in range(n))),
+                                     lambda: div(0, "".join(div(4, f'<a href="/{i}">{words(1, 3)}</a>') for i in range(n))),
+                                     lambda: div(0, f"<ul>{links(n)}</ul>")])()
+        text = [rng.choice([f"<h1 {MARK}>{words(2, 9)}</h1>", div(1, words(2, 9), f" {MARK}")])]
+        for _ in range(rng.choice([1, 2, 2, 3, rng.randint(4, 12)])):
+            text.append(div(2, sentences(), f" {MARK}"))
+            if rng.random() < 0.15:
+                text.append(linked_list())
+        foot = div(3, rng.choice([f"&copy; {words(1, 3)}", f"&copy; {words(1, 3)}. {sentences(1, 2)}", f"{words(1, 3)}. All rights reserved."]))
+        inner = "".join(text)
+        return rng.choice(["", menu(rng.randint(3, 8)), menu(rng.randint(3, 8))]) + rng.choice([inner, div(4, inner)]) + rng.choice(["", menu(4)]) + rng.choice(["", foot])
+
+    def linked_list() -> str:
+        """A list inside an article whose items are links, as in a list of sources."""
+        return "<ul>" + "".join(f'<li {MARK}><a href="/{i}">{words(1, 8)}</a></li>' for i in range(rng.randint(2, 5))) + "</ul>"
+
     def body() -> str:
         parts = [f"<h1 {MARK}>{words(2, 9)}</h1>"]
         short = rng.random() < 0.1
@@ -45,7 +66,9 @@ def example_pages(n: int = 160, seed: int = 5) -> list[str]:
                 parts.append(f"<h2 {MARK}>{words(1, 6)}</h2>")
             elif kind < 0.82:
                 parts.append("<ul>" + "".join(f"<li {MARK}>{words(2, 12)}</li>" for _ in range(3)) + "</ul>")
-            elif kind < 0.86:
+            elif kind < 0.84:
+                parts.append(linked_list())
+            elif kind < 0.87:
                 parts.append(f"<blockquote><p {MARK}>{sentences()}</p></blockquote>")
             elif kind < 0.9:
                 parts.append(f"<p {MARK}>{words(1, 3)}.</p>")
@@ -71,7 +94,10 @@ def example_pages(n: int = 160, seed: int = 5) -> list[str]:
                      f"<h3>{words(1, 2)}</h3>" + "".join(one() for _ in range(rng.randint(1, 5))))
 
     pages = []
-    for _ in range(n):
+    for i in range(n):
+        if i % 3 == 2:
+            pages.append(f"<html><head><title>{words(2, 6)}</title></head><body>{plain_page()}</body></html>")
+            continue
         top = [rng.choice([f"<nav><ul>{links(6)}</ul></nav>", block("div", ["menu", "nav", "navbar", "navigation"], f"<ul>{links(5)}</ul>"),
                            f"<header><p>{words(1, 5)}</p><ul>{links(4)}</ul></header>", block("div", ["header", "masthead", "topbar"], words(1, 8))])]
         top += [aside() for _ in range(rng.randint(0, 2))]

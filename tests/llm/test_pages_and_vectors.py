@@ -1,5 +1,7 @@
 """Page, archive and vector operators: held-out accuracy, exact round trips, brute force."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,52 @@ def test_main_text_of_small_pages(spark):
     assert found[2].text == found[3].text == "" and len(found) == 4
 
 
+STORY = "The council met on Monday to discuss the new bridge. Work starts in May, and it will take two years."
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    return main_text.train(example_pages())
+
+
+def test_article_of_plain_divs(page_model):
+    """Class names that no example page has, and no telling tags."""
+    story = "".join(f"<div class='k2'>{STORY} Part {i}.</div>" for i in range(3))
+    expected = "\n\n".join(f"{STORY} Part {i}." for i in range(3))
+    menu = "<div class='q1'><a href=/>Home</a> <a href=/n>News</a> <a href=/s>Sport</a></div>"
+    for page in (story, f"<div class='zz'>{story}</div>", f"{menu}<div class='zz'>{story}</div><div class='f4'>&copy; 2031 Example</div>"):
+        assert main_text.main_text(f"<html><body>{page}</body></html>", page_model) == expected
+
+
+def test_links_listed_in_an_article_stay(page_model):
+    sources = "<ul><li><a href='/a'>First source</a></li><li><a href='/b'>Second source</a></li></ul>"
+    page = f"<nav>{sources.replace('source', 'menu')}</nav><article><p>{STORY}</p>{sources}<p>{STORY}</p></article>"
+    assert main_text.main_text(page, page_model) == "\n\n".join([STORY, "First source", "Second source", STORY])
+
+
+def test_hidden_text_is_left_out(page_model):
+    page = (f"<article><p>{STORY}</p><p style='color: red; display: none'>Gone.</p><div hidden><p>Gone too.</p></div>"
+            f"<p class='hidden-not'>Seen <span style=\"display:none\">not <span>this</span> </span>well, as the style is plain here.</p>"
+            f"<p class='a hidden b'>{STORY}</p></article>")
+    assert main_text.main_text(page, page_model) == "\n\n".join([STORY, "Seen well, as the style is plain here.", STORY])
+
+
+@pytest.mark.parametrize("page", ["<div>" * 90_000 + "</p>" * 90_000, '<a b="' * 170_000, "<a '>'" * 170_000, "<!--" * 250_000, "<" * 1_000_000,
+                                  "<li><ul>" + "<x>" * 90_000 + "<li></li>" * 90_000, "<script>" + "</script" * 120_000, "word " * 200_000])
+def test_broken_pages_take_time_with_their_length(page, page_model):
+    """Made-up markup of about 1 MB that a parser looking back or ahead for every tag would need minutes for."""
+    start = time.monotonic()
+    main_text.main_text(page, page_model)
+    assert time.monotonic() - start < 20
+
+
+def test_main_text_of_no_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "u", f"<p>{STORY}</p>", "x")] * 2 + [(None, None, f"<p>{STORY}</p>", "x")],
+                                  "page_id long, url string, html string, text string")
+    assert [r.text for r in main_text.extract(pages).collect()] == [STORY] * 3
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>one</p>", "<p>two</p>", "<p>one</p>", None, "", "é" * 50_000, "<p>one</p>"]
     rows = [(i, "http://a.example/\r\nX: y" if i == 1 else None, h, "clash") for i, h in enumerate(html)]
