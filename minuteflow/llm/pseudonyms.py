@@ -1,11 +1,11 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses in texts.
 
-Card numbers (with a valid check digit), telephone numbers, social security numbers, IPv4
+Card and account numbers (with valid check digits), telephone numbers, social security numbers, IP
 addresses and calendar dates are read as numbers of their format and permuted by a keyed Feistel
-network inside that format.  A permutation never maps two values to one, so equal values stay
-linked across documents and different ones stay apart.  Mail addresses and access secrets, which
-have no such number range, get keyed pseudonyms of the same shape.  Candidates that are not valid
-in their format stay as they are.  Everything runs on built-in column functions.
+network inside that format.  Mail addresses and access secrets are permuted letter by letter, so that
+their shape stays.  A permutation never maps two values to one, so equal values stay linked across
+documents and different ones stay apart.  Candidates that are not valid in their format stay as they
+are.  Everything runs on built-in column functions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+TEXT_ROUNDS = 4
 DEFAULT_KEY = "minuteflow-pseudonyms"
 # What each kind looks like.  No pattern can match inside a longer word or number.
 CARD = r"[1-9][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})|4[0-9]{12}|[46][0-9]{18}"
@@ -25,10 +26,22 @@ SOCIAL = r"[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}"
 ADDRESS = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 DATE = (r"[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[12][0-9]{3}/[01]?[0-9]/[0-3]?[0-9]|"
         + "|".join(f"[0-3]?[0-9]{gap}[0-3]?[0-9]{gap}[12][0-9]{{3}}" for gap in ("/", "-", r"\.")))
+SHORT_YEAR = r"[01]?[0-9]/[0-3]?[0-9]/[0-9]{2}|[0-3]?[0-9]/[01]?[0-9]/[0-9]{2}|[0-3][0-9]\.[01][0-9]\.[0-9]{2}"
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+MONTH = "(?:" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in MONTHS) + ")"
+NAMED_DATE = rf"[0-3]?[0-9] {MONTH} [12][0-9]{{3}}|{MONTH} [0-3]?[0-9],? [12][0-9]{{3}}"
+ACCOUNT = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+HEX = "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = f"(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*[0-9])(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}"
 MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = r"AKIA[0-9A-Z]{16}|(?i:password)=[^\x20\x09-\x0D]++|(?i:token) = \"[^\"\n]++\""
-ANY = (r"(?<![\w.%+-])(?:" + "|".join([MAIL, SECRET, CARD.replace("([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>"),
-                                      SOCIAL, DATE, ADDRESS]) + r")(?![\w%+-]|\.[0-9])|(?<![\w.%+-])(?:" + DATE + r")(?=T[0-9])"
+# A secret is what a telling name is set to: anything in quotes or after `password=`, else eight or more
+# characters with a digit, so that prose and program code about passwords and tokens stay.
+SECRET_NAME = r"(?i:password|passwd|token|secret|api[_-]?key|access[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}"
+SECRET = (r"AKIA[0-9A-Z]{16}|(?i:password)=[^\x20\x09-\x0D\"']++|" + SECRET_NAME
+          + r"(?:\"[^\"\n]++\"|'[^'\n]++'|(?=[A-Za-z_+/.~-]*[0-9])[A-Za-z0-9_+/=.~-]{8,}+(?![(\[]))")
+ANY = (r"(?<![\w.%+-])(?:" + "|".join([MAIL, CARD.replace("([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>"), SOCIAL, DATE,
+                                      SHORT_YEAR, NAMED_DATE, ADDRESS, ACCOUNT]) + r")(?![\w%+-]|\.[0-9])|(?<![\w.%+-])(?:" + DATE + r")(?=T[0-9])"
+       r"|(?<![\w:.])(?:" + LONG_ADDRESS + r")(?![\w:])|(?<![A-Za-z0-9])(?:" + SECRET + ")"
        r"|(?<![\w+])(?<![0-9][.-])(?:" + PHONE + r")(?![\w-]|\.[0-9])")
 CENTURY = 36525  # days from 1950-01-01 to 2049-12-31
 WALK = 64
@@ -167,25 +180,102 @@ def _date(x: Column, key: str) -> Column:
     return F.when(day.isNotNull(), F.replace(new, F.lit("-"), gap)).otherwise(x)
 
 
-def _like(x: Column, key: str, skip: str) -> Column:
-    """Keyed letters and digits in place of those after the prefix `skip`, shape and length kept up to 64 characters."""
-    head, tail = F.regexp_extract(x, f"^(?:{skip})", 0), F.regexp_replace(x, f"^(?:{skip})", "")
-    noise = _digest(key, F.lit("like"), tail)
-    return F.concat(head, F.array_join(F.transform(F.split(F.substring(tail, 1, 64), ""), lambda c, i: (
-        F.when(c.rlike("[0-9]"), F.pmod(F.ascii(F.substr(noise, i + 1, F.lit(1))), F.lit(10)).cast("string"))
-        .when(c.rlike("[a-z]"), F.char(97 + F.pmod(F.xxhash64(noise, i), F.lit(26))))
-        .when(c.rlike("[A-Z]"), F.char(65 + F.pmod(F.xxhash64(noise, i), F.lit(26)))).otherwise(c))), ""))
+def _short_date(x: Column, key: str) -> Column:
+    """Dates whose year has two digits, which stand for the years from 1950 to 2049."""
+    year = F.right(x, F.lit(2))
+    full = F.concat(F.substr(x, F.lit(1), F.length(x) - 2), F.when(year >= "50", "19").otherwise("20"), year)
+    return F.transform(F.transform(F.array(full), lambda d: _date(d, key)), lambda d: (
+        F.when(d == full, x).otherwise(F.concat(F.substr(d, F.lit(1), F.length(d) - 4), F.right(d, F.lit(2))))))[0]
+
+
+def _named_date(x: Column, key: str) -> Column:
+    """Dates with an English month name, which stays short if it was."""
+    names = F.array(*[F.lit(m) for m in MONTHS])
+    name, number = F.regexp_extract(x, "[A-Za-z]+", 0), F.regexp_extract(x, r"\b[0-9]{1,2}\b", 0)
+    month = F.array_position(F.transform(names, lambda m: F.left(m, F.lit(3))), F.left(name, F.lit(3)))
+    iso = F.concat_ws("-", F.right(x, F.lit(4)), _pad(month, 2), _pad(number, 2))
+
+    def spell(d: Column) -> Column:
+        part = F.split(d, "-")
+        full, day = F.element_at(names, part[1].cast("int")), part[2].cast("int").cast("string")
+        new_name = F.when(F.length(name) == 3, F.left(full, F.lit(3))).otherwise(full)
+        return F.when(d == iso, x).when(x.rlike("^[0-9]"), F.concat_ws(" ", day, new_name, part[0])).otherwise(
+            F.concat(new_name, F.lit(" "), day, F.when(x.contains(","), ", ").otherwise(" "), part[0]))
+    return F.transform(F.transform(F.array(iso), lambda d: _date(d, key)), spell)[0]
+
+
+def _turned(c: Column, noise: Column, hexadecimal: bool) -> Column:
+    """A character moved on by `noise` among those of its kind; marks and other letters stay."""
+    def among(first: str, size: int) -> Column:
+        return F.char(ord(first) + F.pmod(F.ascii(c) - ord(first) + F.pmod(noise, F.lit(size)), F.lit(size)))
+    if hexadecimal:
+        signs = F.lit("0123456789abcdef")
+        return F.when(c.rlike("^[0-9a-f]$"), F.substr(signs, (F.pmod(F.instr(signs, c) - 1 + F.pmod(noise, F.lit(16)), F.lit(16)) + 1).cast("int"), F.lit(1))
+                      ).otherwise(c)
+    return F.when(c.rlike("^[0-9]$"), among("0", 10)).when(c.rlike("^[a-z]$"), among("a", 26)).when(c.rlike("^[A-Z]$"), among("A", 26)).otherwise(c)
+
+
+def permuted_text(x: Column, key: str, kind: str, hexadecimal: bool = False) -> Column:
+    """Keyed permutation of all texts of one shape: digits stay digits and letters keep their case.
+
+    The halves take turns; each is moved on, character by character, by noise from the other.
+    """
+    half = F.floor(F.length(x) / 2).cast("int")
+
+    def step(s: Column, i: Column) -> Column:
+        left = i % 2 == 0
+        noise = _digest(key, F.lit(kind), i, F.when(left, s["r"]).otherwise(s["l"]))
+        moved = F.transform(F.array(noise), lambda z: F.array_join(F.transform(
+            F.split(F.when(left, s["l"]).otherwise(s["r"]), ""), lambda c, at: _turned(c, F.xxhash64(z, at), hexadecimal)), ""))
+        return F.transform(moved, lambda m: F.struct(F.when(left, m).otherwise(s["l"]).alias("l"), F.when(left, s["r"]).otherwise(m).alias("r")))[0]
+    end = F.aggregate(F.sequence(F.lit(0), F.lit(TEXT_ROUNDS - 1)),
+                      F.struct(F.substr(x, F.lit(1), half).alias("l"), F.substr(x, half + 1).alias("r")), step)
+    return F.transform(F.array(end), lambda s: F.concat(s["l"], s["r"]))[0]
+
+
+def _secret(x: Column, key: str) -> Column:
+    """The name, the quotes and the shape stay."""
+    head = F.regexp_extract(x, f"^(?:AKIA|{SECRET_NAME})[\"']?", 0)
+    rest = F.substr(x, F.length(head) + 1)
+    value = F.regexp_replace(rest, "[\"']$", "")
+    return F.concat(head, permuted_text(value, key, "secret"), F.substr(rest, F.length(value) + 1))
+
+
+def _mail(x: Column, key: str) -> Column:
+    """Mailbox and domain are permuted apart, so addresses of one domain still share one; its last part stays."""
+    domain = F.substring_index(x, "@", -1)
+    top = F.substring_index(domain, ".", -1)
+    return F.concat(permuted_text(F.substring_index(x, "@", 1), key, "mailbox"), F.lit("@"),
+                    permuted_text(F.substr(domain, F.lit(1), F.length(domain) - F.length(top) - 1), key, "domain"), F.lit("."), top)
+
+
+def account_remainder(x: Column) -> Column:
+    """Remainder modulo 97 of an account number, its first four characters moved to the end, A to Z read as 10 to 35."""
+    return F.aggregate(F.split(F.concat(F.substr(x, F.lit(5)), F.left(x, F.lit(4))), ""), F.lit(0), lambda a, c: (
+        F.when(c.rlike("[0-9]"), a * 10 + c.cast("int")).otherwise(a * 100 + F.ascii(c) - 55) % 97))
+
+
+def _account(x: Column, key: str) -> Column:
+    """The country stays, the number is permuted, the check digits are computed anew."""
+    plain = F.replace(x, F.lit(" "), F.lit(""))
+    country = F.left(x, F.lit(2))
+    body = permuted_text(F.substr(plain, F.lit(5)), key, "account")
+    new = F.transform(F.array(body), lambda b: F.concat(country, _pad(98 - account_remainder(F.concat(country, F.lit("00"), b)), 2), b))
+    spaced = F.transform(new, lambda n: F.when(x.contains(" "), F.regexp_replace(n, "(.{4})(?=.)", "$1 ")).otherwise(n))[0]
+    return F.when(account_remainder(plain) == 1, spaced).otherwise(x)
 
 
 def pseudonym(x: Column, key: str = DEFAULT_KEY) -> Column:
     """The pseudonym of one matched value."""
-    at = F.instr(x, "@")
     whole = lambda p: x.rlike(f"^(?:{p})$")
-    return (F.when(whole(SECRET), _like(x, key, 'AKIA|(?i:password)=|(?i:token) = "'))
-            .when(at > 0, F.concat(_like(F.substring_index(x, "@", 1), key + "/mail", ""), F.lit("@"),
-                                   F.substring_index(x, "@", -1)))
+    return (F.when(whole(SECRET), _secret(x, key))
+            .when(F.instr(x, "@") > 0, _mail(x, key))
+            .when(whole(ACCOUNT), _account(x, key))
+            .when(whole(LONG_ADDRESS), permuted_text(F.lower(x), key, "long address", hexadecimal=True))
             .when(whole(PHONE), _phone(x, key))
             .when(whole(DATE), _date(x, key))
+            .when(whole(SHORT_YEAR), _short_date(x, key))
+            .when(whole(NAMED_DATE), _named_date(x, key))
             .when(whole(SOCIAL), _social(x, key))
             .when(whole(ADDRESS), _address(x, key))
             .otherwise(_card(x, key)))

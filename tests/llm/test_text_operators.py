@@ -324,6 +324,47 @@ def test_pseudonyms_of_usual_spellings(spark):
     assert new['TOKEN = "aB3dE5gH"'].startswith('TOKEN = "') and new["Password=x7Yz9"].startswith("Password=")
 
 
+def test_pseudonyms_of_secrets_accounts_and_addresses(spark):
+    # All secrets, accounts, addresses and dates are made up.
+    values = ['TOKEN="aB3dE5gH"', "token: aB3dE5gH9", "password: hunter22x", "api_key = 77ab88cd99ef", "GITHUB_TOKEN='q1'", "password=" + "Ab1" * 60,
+              "31 December 1999", "December 31, 1999", "3 Mar 2031", "12/31/99", "31.12.99", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+              "2001:db8:0:0:0:0:0:1a", "2001:db8::1", "fe80::1ff:fe23:4567:890a"]
+    kept = ["Your password: choose a long one.", "token = next(tokens)", "A token: the smallest unit.", "DE89 3704 0044 0532 0130 01", "std::vector at 12:30:45",
+            "45 December 1999", "99/99/99", "May 2031 and 12 Monkeys 1995", "dead::beef"]
+    docs = spark.createDataFrame([(i, f"On {v} again") for i, v in enumerate(values)] + [(100 + i, t) for i, t in enumerate(kept)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs).collect()}
+    assert [found[100 + i] for i in range(len(kept))] == kept
+    new = {v: found[i][3:-6] for i, v in enumerate(values)}
+    assert not [v for v in values if new[v] == v]
+    shape = lambda x: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", x)))
+    named = ("31 December 1999", "December 31, 1999", "3 Mar 2031")
+    assert all(shape(new[v]) == shape(v) for v in values if v not in named and "::" not in v and ":0:" not in v), new
+    month, day, year = new["12/31/99"].split("/")
+    assert new["31.12.99"] == f"{day}.{month}.{year}"
+    number, name, full_year = new["31 December 1999"].split()
+    assert (int(number), full_year[2:]) == (int(day), year) and new["December 31, 1999"] == f"{name} {number}, {full_year}"
+    for v in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"):
+        x = new[v].replace(" ", "")
+        assert x[:2] == v[:2] and int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97 == 1
+
+
+def test_mail_pseudonyms_keep_people_apart(spark):
+    """All two-letter mailboxes of one domain get different pseudonyms in one other domain."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    boxes = [a + b for a in letters for b in letters]
+    docs = spark.createDataFrame([(i, f"{b}@example.org") for i, b in enumerate(boxes)], "doc_id long, text string")
+    found = [r.text.split("@") for r in pseudonyms.pseudonymise(docs).collect()]
+    assert {m for m, _ in found} == set(boxes) and len({d for _, d in found}) == 1 and found[0][1] != "example.org"
+
+
+def test_pseudonyms_of_no_and_very_long_texts(spark):
+    """Empty tables and clashing columns work, and a long text is treated to its end (the number is made up)."""
+    docs = spark.createDataFrame([(1, "word " * 300_000 + "123-45-6789", "a", "b")] * 2, "doc_id long, text string, found string, x string")
+    first, second = pseudonyms.pseudonymise(docs).collect()
+    assert first == second and first.text[:1_500_000] == "word " * 300_000 and first.text[-11:] != "123-45-6789" and (first.found, first.x) == ("a", "b")
+    assert pseudonyms.pseudonymise(docs.limit(0)).count() == 0
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(35).select(pseudonyms.feistel("k", "t", F.col("id") % 5, F.floor(F.col("id") / 5), 5, 7).alias("p"))
     assert {(r.p.l, r.p.r) for r in pairs.collect()} == {(a, b) for a in range(5) for b in range(7)}
