@@ -52,13 +52,14 @@ def apportion(votes: DataFrame, within: list[str], each: list[str], vote: str, t
     """Sainte-Laguë seats of every row of `votes`, among the rows that share the columns `within`.
 
     `total` is the number of seats of the group.  A row's quotients are vote / 1, 3, 5, ...; the
-    group's highest `total` quotients win.  Twice a row's fair share is more than it can win.
+    group's highest `total` quotients win.  Seats are votes over a common divisor, rounded, so n rows
+    win at least votes / divisor - n / 2 seats together; that bounds the divisor and a row's seats.
     """
     group = W.partitionBy(*[F.col(c) for c in within]) if within else W.partitionBy(F.lit(0))
-    fair = F.col(vote) * F.col("_total") / F.sum(vote).over(group)
+    most = F.col(vote) * (F.col("_total") + F.count(F.lit(1)).over(group) / 2) / F.sum(vote).over(group) + 0.5
     ranked = group.orderBy(F.desc("_quotient"), *[F.col(c) for c in each])
     quotients = (votes.where(F.col(vote) > 0).withColumn("_total", total)
-                 .withColumn("_most", (F.ceil(fair) * 2 + 2).cast("int"))
+                 .withColumn("_most", F.ceil(most).cast("int"))
                  .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_most"))))
                  .withColumn("_quotient", F.col(vote) / (F.col("_k") * 2 + 1)))
     return (quotients.withColumn("_rank", F.row_number().over(ranked))

@@ -384,6 +384,24 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_seats_equal_a_plain_highest_quotient_loop(spark):
+    """Also where one large row wins all seats from many small ones."""
+    rng = random.Random(8)
+    groups = [([300] + [11] * 63, 12), ([5], 7), ([0, 3], 2)] + [([rng.randint(0, 10 ** rng.randint(1, 5)) for _ in range(rng.randint(1, 30))] + [1], rng.randint(1, 90))
+                                                              for _ in range(40)]
+    rows = [(g, i, v, total) for g, (votes, total) in enumerate(groups) for i, v in enumerate(votes)]
+    votes = spark.createDataFrame(rows, "g int, i int, v long, total int")
+    found = {(r.g, r.i): r.seats for r in mixing.apportion(votes, ["g"], ["i"], "v", F.col("total")).collect()}
+    expected = {}
+    for g, (votes, total) in enumerate(groups):
+        won = [0] * len(votes)
+        for _ in range(total):
+            i = max(range(len(votes)), key=lambda k: (votes[k] / (2 * won[k] + 1), -k))
+            won[i] += 1
+        expected |= {(g, i): n for i, n in enumerate(won) if n}
+    assert found == expected
+
+
 def test_best_fit_equals_a_plain_search():
     """Every piece goes to a bin with the least room that fits and holds neither its source's nor its cluster's bit."""
     rng = random.Random(6)
