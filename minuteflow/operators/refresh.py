@@ -22,8 +22,8 @@ VERSIONED_BAR_SCHEMA = T.StructType([*CLEAN_BAR_SCHEMA.fields, T.StructField("fe
 
 
 def versioned_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Clean bars with the origin of each real bar (null for filled ones)."""
-    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays), keep=clean.ORIGIN_COLUMNS)
+    """Clean bars with the origin of each real bar (null for filled ones), each ticker's bars together."""
+    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays).repartition("ticker"), keep=clean.ORIGIN_COLUMNS)
 
 
 def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: DataFrame,
@@ -41,6 +41,8 @@ def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: Dat
     touched = table.files_of_days(days)
     held = table.read_files(touched)
     known = held.where(~held.interpolate).join(days, ["ticker", "Date"], "left_semi").select(*fresh.columns)
-    bars = clean.normalise_and_fill(clean.newest_of(known.unionByName(fresh)), keep=clean.ORIGIN_COLUMNS)
-    others = held.join(days, ["ticker", "Date"], "left_anti")
-    return table.replace(touched, others.unionByName(features(bars)), load)
+    # Both sides hold a bar once, so by ticker no task gets many copies of one.
+    versions = known.unionByName(fresh).repartition("ticker")
+    bars = clean.normalise_and_fill(clean.newest_of(versions), keep=clean.ORIGIN_COLUMNS)
+    others = held.join(days, ["ticker", "Date"], "left_anti").repartition("ticker")
+    return table.replace(touched, others.unionByName(features(bars)), load, together=True)

@@ -79,3 +79,12 @@ def test_read_vendor_bars_types_and_sentinel_date(spark):
     assert len(out) == 2
     assert out[0].Timestamp == OPEN and out[0].Volume == 12 and out[0].Date == "2030-01-02"
     assert out[1].Datetime is None and out[1].Date == "2000-12-31"
+
+
+def test_bars_to_store_lie_by_ticker(spark):
+    """The filled bars of a ticker are in one task, so writing them by ticker moves no row."""
+    rows = [(i, f"T{i}-2030-01-01-2030-01-05.csv", k, 1893594600 + 86400 * (k // 9) + 300 * k, 10.0, 11.0, 9.0, 10.5, 100)
+            for i in range(6) for k in range(18)]
+    files = files_df(spark, [(i, f"T{i}-2030-01-01-2030-01-05.csv", "2030-01-05 00:00:00") for i in range(6)])
+    bars = clean.clean_bars(lines_df(spark, rows), files, holidays_df(spark), by_ticker=True)
+    assert bars.select("ticker", F.spark_partition_id().alias("task")).distinct().count() == 6
