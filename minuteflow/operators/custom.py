@@ -68,20 +68,27 @@ def add_expressions(bars: DataFrame, **features: Callable[[WindowSpec], Column])
     return bars.select("*", *[make(day_window()).alias(name) for name, make in features.items()])
 
 
-def prefix_search(bars: DataFrame, predicate: Callable[[pd.DataFrame], bool], span: int = 40, columns=None) -> DataFrame:
+def prefix_search(bars: DataFrame, predicate: Callable[..., bool], span: int = 40, columns=None, arrays: bool = False) -> DataFrame:
     """Intervals where `predicate` holds on the day's growing prefixes.
 
     The predicate sees the first span + 1, span + 2, ... rows of the day.  When it holds for the first
     c rows, the interval from the Timestamp of row c - span to that of row c is reported, and the
     search goes on with prefixes longer by span + 1.
+
+    The rows come as a pandas frame or, with `arrays`, as a dict of numpy arrays by column.  As there is a call for
+    nearly every bar, making the frames costs far more than most predicates.
     """
     inputs = bars.select(*columns) if columns else bars
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         day = pdf.sort_values("Timestamp").reset_index(drop=True)
+        values = {name: day[name].to_numpy() for name in day.columns}
+
+        def prefix(c: int):
+            return {name: x[:c] for name, x in values.items()} if arrays else day.iloc[:c]
 
         def holding(shortest: int):
-            return next((c for c in range(shortest, len(day)) if predicate(day.iloc[:c])), None)
+            return next((c for c in range(shortest, len(day)) if predicate(prefix(c))), None)
 
         ends, c = [], holding(span + 1)
         while c is not None:
@@ -108,9 +115,8 @@ VWAP_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructFie
                             T.StructField("vwap", T.DoubleType())])
 
 
-def never_rising_tail(pdf: pd.DataFrame, span: int = 40) -> bool:
-    """Example predicate: the last `span` closes never rise."""
-    tail = pdf["Close"].tail(span).to_numpy()
-    if len(tail) < span or pd.isna(tail).any():
-        return False
-    return bool((tail[1:] <= tail[:-1]).all())
+def never_rising_tail(rows: dict[str, np.ndarray], span: int = 40) -> bool:
+    """Example predicate over arrays: the last `span` closes are known and never rise."""
+    tail = rows["Close"][-span:]
+    # The first comparison settles most calls; a missing close (NaN) fails every comparison.
+    return len(tail) == span and bool(tail[-1] <= tail[0]) and bool((tail[1:] <= tail[:-1]).all())

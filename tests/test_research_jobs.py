@@ -77,3 +77,16 @@ def test_tail_blend_of_a_day(bars):
         want[len(x) - 1 - r] = sum(kernels.gaussian_smooth(x, s)[len(x) - 1 - r] * weights[r, s - 2] for s in range(2, 10))
     found = features.tail_blend(bars).where("ticker = 'AAA'").orderBy("Timestamp").limit(len(x)).toPandas()
     assert np.allclose(found.blended, want)
+
+
+def test_prefix_search_over_arrays_equals_frames(bars):
+    """The predicate sees the same growing prefixes in both forms, the day with a missing close included."""
+    columns = ["ticker", "Date", "Timestamp", "Close"]
+
+    def falling(rows):
+        return custom.never_rising_tail({"Close": np.asarray(rows["Close"])}, 4)
+
+    frames = custom.prefix_search(bars, falling, 4, columns).collect()
+    arrays = custom.prefix_search(bars, lambda rows: custom.never_rising_tail(rows, 4), 4, columns, arrays=True).collect()
+    assert sorted(frames) == sorted(arrays) and len(arrays) > 6
+    assert not custom.never_rising_tail({"Close": np.array([3.0, np.nan, 1.0])}, 3)
