@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from minuteflow import config
 from minuteflow.functions import kernels
 from minuteflow.operators import custom, features, patterns, signals
 
@@ -90,3 +91,15 @@ def test_prefix_search_over_arrays_equals_frames(bars):
     arrays = custom.prefix_search(bars, lambda rows: custom.never_rising_tail(rows, 4), 4, columns, arrays=True).collect()
     assert sorted(frames) == sorted(arrays) and len(arrays) > 6
     assert not custom.never_rising_tail({"Close": np.array([3.0, np.nan, 1.0])}, 3)
+
+
+def test_windows_run_on_small_partitions(spark):
+    """Without a size set by the user, partitions stay well under Spark's default; a user's size stays."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for own, want in ((None, "16m"), ("8m", "8m")):
+        session = spark.newSession()
+        session.conf.unset(key)
+        if own:
+            session.conf.set(key, own)
+        config.apply_recommended(session)
+        assert session.conf.get(key) in (want, str(int(want[:-1]) << 20), f"{int(want[:-1]) << 20}b")
