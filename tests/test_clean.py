@@ -1,5 +1,7 @@
 """Cleaning rules on hand-made vendor lines (made-up tickers and prices)."""
 
+from pyspark.sql import functions as F
+
 from minuteflow.operators.clean import clean_bars
 from minuteflow.operators.raw import dedupe_bars, read_vendor_bars
 from helpers import epoch, files_df, holidays_df, lines_df
@@ -86,5 +88,5 @@ def test_bars_to_store_lie_by_ticker(spark):
     rows = [(i, f"T{i}-2030-01-01-2030-01-05.csv", k, 1893594600 + 86400 * (k // 9) + 300 * k, 10.0, 11.0, 9.0, 10.5, 100)
             for i in range(6) for k in range(18)]
     files = files_df(spark, [(i, f"T{i}-2030-01-01-2030-01-05.csv", "2030-01-05 00:00:00") for i in range(6)])
-    bars = clean.clean_bars(lines_df(spark, rows), files, holidays_df(spark), by_ticker=True)
+    bars = clean_bars(lines_df(spark, rows), files, holidays_df(spark), by_ticker=True)
     assert bars.select("ticker", F.spark_partition_id().alias("task")).distinct().count() == 6
