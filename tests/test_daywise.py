@@ -3,7 +3,9 @@
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from minuteflow.config import apply_recommended
 from minuteflow.operators.daywise import map_days
 
 
@@ -42,3 +44,17 @@ def test_days_arrive_whole_across_small_batches(spark):
         assert r.n == len(bars) and r.sorted
         assert r.first_ts == min(ts for ts, _ in bars)
         assert abs(r.total - sum(c for _, c in bars if c is not None)) < 1e-9
+
+
+def test_partitions_stay_small_when_rows_grow(spark):
+    """Rows beyond the session's partitions times the advised size go to more tasks, not to larger ones."""
+    apply_recommended(spark)
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1m")
+    try:
+        rows = spark.range(1_000_000).select("id", F.rand(1).alias("x"), F.rand(2).alias("y")).repartition("id")
+        tasks = len(rows.groupBy(F.spark_partition_id()).agg(F.max("x"), F.max("y")).collect())
+    finally:
+        spark.conf.set(name, before)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
