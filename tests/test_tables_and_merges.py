@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from minuteflow.config import local_path, new_location
+from minuteflow.config import apply_recommended, local_path, new_location
 from minuteflow.operators import custom, merge, tables
 from minuteflow.plans.jobs import ingest, read_bars
 from minuteflow.schemas import CLEAN_BAR_SCHEMA
@@ -87,3 +87,11 @@ def test_custom_feature_and_search(spark):
                                   ["ticker", "Date", "Timestamp", "Close"])
     hits = sorted((r.start, r.end) for r in rising.collect())
     assert hits and all(b > a for a, b in hits)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    apply_recommended(spark)
+    path = tables.write_partitioned(spark.createDataFrame([("AAA", "2030-01-02", 1.0)], "ticker string, Date string, Close double"),
+                                    new_location(spark, "test/codec"))
+    files = glob.glob(f"{local_path(path)}/ticker=AAA/*.parquet")
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
