@@ -10,20 +10,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from minuteflow.config import new_location
+from minuteflow.config import BROADCAST_MAX_ROWS, new_location
+from minuteflow.functions.timefmt import utc_date_str
 from minuteflow.operators import clean
 from minuteflow.operators.snapshots import BarTable
-from minuteflow.schemas import CLEAN_BAR_SCHEMA
+from minuteflow.schemas import BASE_COLUMN, BASED_BAR_SCHEMA
 
-VERSIONED_BAR_SCHEMA = T.StructType([*CLEAN_BAR_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType()),
-                                     T.StructField("file_id", T.LongType()), T.StructField("Index", T.LongType())])
+VERSIONED_BAR_SCHEMA = T.StructType([*BASED_BAR_SCHEMA.fields[:-1], T.StructField("fetched_at", T.TimestampType()),
+                                     T.StructField("file_id", T.LongType()), T.StructField("Index", T.LongType()),
+                                     BASED_BAR_SCHEMA[BASE_COLUMN]])
 
 
 def versioned_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
     """Clean bars with the origin of each real bar (null for filled ones), each ticker's bars together."""
-    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays).repartition("ticker"), keep=clean.ORIGIN_COLUMNS)
+    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays).repartition("ticker"),
+                                    keep=clean.ORIGIN_COLUMNS, based=True)
+
+
+def days_of_lines(lines: DataFrame) -> DataFrame:
+    """The ticker-days (ticker, Date) that these lines may change."""
+    return clean.kept_lines(lines).select("ticker", utc_date_str(F.col("Timestamp")).alias("Date")).distinct()
 
 
 def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: DataFrame,
@@ -38,11 +47,15 @@ def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: Dat
     clean.newest_versions(lines, files, holidays).write.parquet(path)
     fresh = spark.read.parquet(path)
     days = fresh.select("ticker", "Date").distinct()
+    few = days.count() <= BROADCAST_MAX_ROWS
+    days = F.broadcast(days) if few else days
     touched = table.files_of_days(days)
     held = table.read_files(touched)
     known = held.where(~held.interpolate).join(days, ["ticker", "Date"], "left_semi").select(*fresh.columns)
     # Both sides hold a bar once, so by ticker no task gets many copies of one.
     versions = known.unionByName(fresh).repartition("ticker")
-    bars = clean.normalise_and_fill(clean.newest_of(versions), keep=clean.ORIGIN_COLUMNS)
-    others = held.join(days, ["ticker", "Date"], "left_anti").repartition("ticker")
+    bars = clean.normalise_and_fill(clean.newest_of(versions), keep=clean.ORIGIN_COLUMNS, based=True)
+    others = held.join(days, ["ticker", "Date"], "left_anti")
+    if not few:  # else they stay where they were read, by ticker
+        others = others.repartition("ticker")
     return table.replace(touched, others.unionByName(features(bars)), load, together=True)
