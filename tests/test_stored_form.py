@@ -42,3 +42,7 @@ def test_refreshed_table_leaves_out_what_follows_from_other_columns(spark, folde
     assert spark.read.parquet(*bars.inputFiles()).where("max_10 IS NOT NULL").isEmpty()
     want = jobs.update_merge_feature(spark, folder)
     assert sorted(map(tuple, bars.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_compacted_table_is_lean(spark, folder):
+    assert is_lean(spark, jobs.compact_table(spark, folder))
