@@ -46,3 +46,10 @@ def test_refreshed_table_leaves_out_what_follows_from_other_columns(spark, folde
 
 def test_compacted_table_is_lean(spark, folder):
     assert is_lean(spark, jobs.compact_table(spark, folder))
+
+
+def test_report_looks_at_days_with_new_lines(spark, folder):
+    t = Tables(spark, folder)
+    lines = t.lines().where("file_id = 3")
+    want = clean.newest_versions(lines, t.files(), t.holidays()).select("ticker", "Date").distinct()
+    assert refresh.days_of_lines(lines).collect() == want.collect() != []
