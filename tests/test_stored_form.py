@@ -53,3 +53,10 @@ def test_report_looks_at_days_with_new_lines(spark, folder):
     lines = t.lines().where("file_id = 3")
     want = clean.newest_versions(lines, t.files(), t.holidays()).select("ticker", "Date").distinct()
     assert refresh.days_of_lines(lines).collect() == want.collect() != []
+
+
+def test_table_of_a_csv_folder_is_lean(spark, folder):
+    t = Tables(spark, folder)
+    table = refresh.BarTable.create(spark, new_location(spark, "test/bars"), refresh.VERSIONED_BAR_SCHEMA)
+    refresh.add_lines(table, t.lines(), t.files(), t.holidays())
+    assert is_lean(spark, table.read())
