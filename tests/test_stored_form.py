@@ -60,3 +60,7 @@ def test_table_of_a_csv_folder_is_lean(spark, folder):
     table = refresh.BarTable.create(spark, new_location(spark, "test/bars"), refresh.VERSIONED_BAR_SCHEMA)
     refresh.add_lines(table, t.lines(), t.files(), t.holidays())
     assert is_lean(spark, table.read())
+
+
+def test_insert_only_merge_is_lean(spark, folder):
+    assert is_lean(spark, jobs.insert_only_merge(spark, folder))
