@@ -157,18 +157,13 @@ def tail_move(bars: DataFrame, hits: DataFrame, lookback: int = 20, column: str
 def interval_flag(bars: DataFrame, hits: DataFrame) -> DataFrame:
     """in_interval: the bar lies within some hit [start, end] of its ticker (inclusive).
 
-    Hits are runs of consecutive rows of one day, so each hit is expanded to
-    its row numbers (at most one row per covered bar) and matched by an
-    equi-join; overlapping hits are collapsed first.
+    A hit lies within one day, so the few hits of a ticker-day go to its bars as
+    one list, and no bar is numbered, sorted or copied.
     """
-    numbered = with_row_numbers(bars)
-    bounds = numbered.select("ticker", "Date", "Timestamp", "row_n")
-    starts = hits.join(bounds.withColumnRenamed("Timestamp", "start").withColumnRenamed("row_n", "_from"),
-                       on=["ticker", "Date", "start"], how="inner")
-    covered = (starts.select("ticker", "Date", F.explode(F.sequence(F.col("_from"), F.col("end_row"))).alias("row_n"))
-               .distinct().withColumn("_in", F.lit(True)))
-    out = numbered.join(covered, on=["ticker", "Date", "row_n"], how="left")
-    return out.select("ticker", "Timestamp", F.coalesce(F.col("_in"), F.lit(False)).alias("in_interval"))
+    per_day = hits.groupBy("ticker", "Date").agg(F.collect_list(F.struct("start", "end")).alias("_hits"))
+    out = bars.select("ticker", "Date", "Timestamp").join(per_day, on=["ticker", "Date"], how="left")
+    inside = F.exists("_hits", lambda h: F.col("Timestamp").between(h["start"], h["end"]))
+    return out.select("ticker", "Timestamp", F.coalesce(inside, F.lit(False)).alias("in_interval"))
 
 
 # ---------------------------------------------------------------- trading rules

@@ -64,3 +64,10 @@ def test_table_of_a_csv_folder_is_lean(spark, folder):
 
 def test_insert_only_merge_is_lean(spark, folder):
     assert is_lean(spark, jobs.insert_only_merge(spark, folder))
+
+
+def test_bars_are_flagged_by_the_times_of_hits_alone(spark):
+    bars = spark.createDataFrame([(t, "2030-01-02", i) for t in "AB" for i in range(9)], "ticker string, Date string, Timestamp long")
+    hits = spark.createDataFrame([("A", "2030-01-02", 1, 3), ("A", "2030-01-02", 3, 5)], "ticker string, Date string, start long, end long")
+    got = signals.interval_flag(bars, hits).collect()
+    assert len(got) == 18 and sorted((r.ticker, r.Timestamp) for r in got if r.in_interval) == [("A", i) for i in range(1, 6)]
