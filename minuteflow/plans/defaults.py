@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minuteflow.functions.timefmt import utc_date_str
+from minuteflow.operators.calendar import business_days_only
+from minuteflow.operators.clean import kept_lines
 from minuteflow.operators.raw import skip_nameless_files, ticker_of_file
 
 
@@ -18,8 +21,10 @@ def last_date_of(bars: DataFrame, ticker: Column) -> Column:
     return bars.where(F.col("ticker") == ticker).agg(F.max("Date").alias("d")).select("d").scalar()
 
 
-def last_date(bars: DataFrame) -> Column:
-    return bars.agg(F.max("Date").alias("d")).select("d").scalar()
+def last_trading_date(lines: DataFrame, holidays: DataFrame) -> Column:
+    """The last Date of the clean bars of these lines, found without cleaning them."""
+    days = kept_lines(lines).select(utc_date_str(F.col("Timestamp")).alias("Date"))
+    return business_days_only(days, holidays).agg(F.max("Date").alias("d")).select("d").scalar()
 
 
 def refetch_cutoff(files: DataFrame) -> Column:

@@ -71,3 +71,7 @@ def test_bars_are_flagged_by_the_times_of_hits_alone(spark):
     hits = spark.createDataFrame([("A", "2030-01-02", 1, 3), ("A", "2030-01-02", 3, 5)], "ticker string, Date string, start long, end long")
     got = signals.interval_flag(bars, hits).collect()
     assert len(got) == 18 and sorted((r.ticker, r.Timestamp) for r in got if r.in_interval) == [("A", i) for i in range(1, 6)]
+
+
+def test_union_stores_no_table_of_its_own(spark, folder):
+    assert all("/test/vendor/" in f for f in jobs.union_align(spark, folder).inputFiles())
