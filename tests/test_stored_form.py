@@ -75,3 +75,7 @@ def test_bars_are_flagged_by_the_times_of_hits_alone(spark):
 
 def test_union_stores_no_table_of_its_own(spark, folder):
     assert all("/test/vendor/" in f for f in jobs.union_align(spark, folder).inputFiles())
+
+
+def test_upsert_merge_is_lean(spark, folder):
+    assert is_lean(spark, jobs.upsert_merge(spark, folder))
