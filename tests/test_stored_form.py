@@ -79,3 +79,7 @@ def test_union_stores_no_table_of_its_own(spark, folder):
 
 def test_upsert_merge_is_lean(spark, folder):
     assert is_lean(spark, jobs.upsert_merge(spark, folder))
+
+
+def test_table_after_a_delete_is_lean(spark, folder):
+    assert is_lean(spark, jobs.delete_tickers(spark, folder))
