@@ -7,6 +7,7 @@ j = -R..R with R = floor(4 s + 0.5), and reflects indices at the edges
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -44,6 +45,13 @@ def gaussian_smooth(x: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(padded, w[::-1], mode="valid")
 
 
+@functools.lru_cache(maxsize=32)
+def _places_before(radius: int, size: int) -> np.ndarray:
+    """Per length 1..size of a series, the places that a filter around its last value reads."""
+    lengths = np.arange(1, size + 1)[:, None]
+    return reflect_index(lengths - 1 + np.arange(-radius, radius + 1)[None, :], lengths)
+
+
 def gaussian_causal(x: np.ndarray, sigma: float) -> np.ndarray:
     """Value i = last element of the filter applied to x[0..i-1] alone; NaN at 0."""
     n = len(x)
@@ -52,9 +60,8 @@ def gaussian_causal(x: np.ndarray, sigma: float) -> np.ndarray:
         return out
     w = gaussian_weights(sigma)
     radius = (len(w) - 1) // 2
-    lengths = np.arange(1, n)[:, None]
-    idx = lengths - 1 + np.arange(-radius, radius + 1)[None, :]
-    out[1:] = x[reflect_index(idx, lengths)] @ w
+    # The places depend on the length alone, so days share them; sizes are rounded up for that.
+    out[1:] = x[_places_before(radius, 1 << (n - 1).bit_length())[:n - 1]] @ w
     return out
 
 

@@ -83,3 +83,11 @@ def test_upsert_merge_is_lean(spark, folder):
 
 def test_table_after_a_delete_is_lean(spark, folder):
     assert is_lean(spark, jobs.delete_tickers(spark, folder))
+
+
+def test_days_of_like_length_share_the_places_of_a_filter():
+    series = [kernels.np.arange(n, dtype=float) for n in (300, 301, 400)]
+    kernels._places_before.cache_clear()
+    for x in series:
+        assert kernels.gaussian_causal(x, 3)[-1] == pytest.approx(kernels.gaussian_smooth(x[:-1], 3)[-1])
+    assert kernels._places_before.cache_info().misses == 1
