@@ -91,3 +91,19 @@ def test_days_of_like_length_share_the_places_of_a_filter():
     for x in series:
         assert kernels.gaussian_causal(x, 3)[-1] == pytest.approx(kernels.gaussian_smooth(x[:-1], 3)[-1])
     assert kernels._places_before.cache_info().misses == 1
+
+
+def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key, None)
+    try:
+        for own, want in ((None, "32m"), ("64m", "64m")):
+            spark.conf.unset(key)
+            if own:
+                spark.conf.set(key, own)
+            apply_recommended(spark)
+            assert spark.conf.get(key) == want
+    finally:
+        spark.conf.unset(key)
+        if before:
+            spark.conf.set(key, before)
