@@ -107,3 +107,11 @@ def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
         spark.conf.unset(key)
         if before:
             spark.conf.set(key, before)
+
+
+def test_only_lines_of_wanted_days_are_cleaned_again(spark, folder):
+    days = spark.createDataFrame([("AAA", "2030-01-03")], "ticker string, Date string")
+    t = Tables(spark, folder)
+    got = jobs._clean(t, jobs._lines_of_days(t, days)).collect()
+    want = jobs._clean(t).where("ticker = 'AAA' AND Date = '2030-01-03'").collect()
+    assert sorted(got) == sorted(want) != []
