@@ -29,6 +29,45 @@ def folder(spark):
     return base
 
 
+@pytest.fixture(scope="module")
+def years(spark):
+    """Made-up bars of two tickers on a day in each of six years; the second file of a ticker was fetched later."""
+    apply_recommended(spark)
+    days = [epoch(f"{day} 15:00:00") for day in ("2028-01-05", "2029-01-04", "2030-01-03", "2031-01-02", "2032-01-06", "2033-01-05")]
+    rows = [(k + 1, name, i, day + 60 * i + 30 * (k == 2), 10.0, 12.0, 9.0, 11.0 + i, 100)
+            for k, name in enumerate(NAMES) for day in days for i in range(5)]
+    files = files_df(spark, [(k + 1, name, f"2034-01-09 00:00:0{k}") for k, name in enumerate(NAMES)])
+    base = new_location(spark, "test/years")
+    lines_df(spark, rows).write.parquet(f"{base}/vendor_bars.parquet")
+    (files.withColumn("fetch_kind", F.when(F.col("file_id") == 3, "refetch").otherwise("backfill"))
+     .write.parquet(f"{base}/vendor_files.parquet"))
+    holidays_df(spark).write.parquet(f"{base}/market_holidays.parquet")
+    return base
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Shuffled rows are not merged into few tasks, as in a large table."""
+    own = {"advisoryPartitionSizeInBytes": "1b", "coalescePartitions.minPartitionSize": "1b", "coalescePartitions.initialPartitionNum": "6"}
+    own = {f"spark.sql.adaptive.{k}": value for k, value in own.items()}
+    before = {k: spark.conf.get(k, None) for k in own}
+    for k, value in own.items():
+        spark.conf.set(k, value)
+    yield
+    for k, value in before.items():
+        spark.conf.unset(k) if value is None else spark.conf.set(k, value)
+
+
+def tasks_of_ticker(bars, ticker="AAA"):
+    """How many tasks have stored the ticker's bars."""
+    return len({f.split("/part-")[1].split("-")[0] for f in bars.inputFiles() if f"ticker={ticker}/" in f})
+
+
+def test_bars_are_stored_without_another_sort(spark):
+    apply_recommended(spark)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+
+
 def is_lean(spark, bars):
     """Whether the files leave out the percent prices that the rows have."""
     held = spark.read.parquet(*bars.inputFiles())
