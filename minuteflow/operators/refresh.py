@@ -25,8 +25,8 @@ VERSIONED_BAR_SCHEMA = T.StructType([*BASED_BAR_SCHEMA.fields[:-1], T.StructFiel
 
 
 def versioned_bars(lines: DataFrame, files: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Clean bars with the origin of each real bar (null for filled ones), each ticker's bars together."""
-    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays).repartition("ticker"),
+    """Clean bars with the origin of each real bar (null for filled ones), each ticker's bars in one task or a few."""
+    return clean.normalise_and_fill(clean.newest_versions(lines, files, holidays).repartitionByRange("ticker", "Date"),
                                     keep=clean.ORIGIN_COLUMNS, based=True)
 
 
@@ -52,10 +52,10 @@ def add_lines(table: BarTable, lines: DataFrame, files: DataFrame, holidays: Dat
     touched = table.files_of_days(days)
     held = table.read_files(touched)
     known = held.where(~held.interpolate).join(days, ["ticker", "Date"], "left_semi").select(*fresh.columns)
-    # Both sides hold a bar once, so by ticker no task gets many copies of one.
-    versions = known.unionByName(fresh).repartition("ticker")
+    # Both sides hold a bar once, so no day is large, and ranges of days are of one size however long a ticker is held.
+    versions = known.unionByName(fresh).repartitionByRange("ticker", "Date")
     bars = clean.normalise_and_fill(clean.newest_of(versions), keep=clean.ORIGIN_COLUMNS, based=True)
     others = held.join(days, ["ticker", "Date"], "left_anti")
     if not few:  # else they stay where they were read, by ticker
-        others = others.repartition("ticker")
+        others = others.repartitionByRange("ticker", "Date")
     return table.replace(touched, others.unionByName(features(bars)), load, together=True)

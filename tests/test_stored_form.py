@@ -63,6 +63,14 @@ def tasks_of_ticker(bars, ticker="AAA"):
     return len({f.split("/part-")[1].split("-")[0] for f in bars.inputFiles() if f"ticker={ticker}/" in f})
 
 
+def test_loads_store_a_ticker_by_ranges_of_days(spark, years, small_tasks):
+    t = Tables(spark, years)
+    table = refresh.BarTable.create(spark, new_location(spark, "test/bars"), refresh.VERSIONED_BAR_SCHEMA)
+    refresh.add_lines(table, t.lines(), t.files(), t.holidays())
+    ranges = sorted((r.first_date, r.last_date) for r in table.files().where("ticker = 'AAA'").collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_bars_are_stored_without_another_sort(spark):
     apply_recommended(spark)
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
