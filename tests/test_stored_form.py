@@ -63,6 +63,10 @@ def tasks_of_ticker(bars, ticker="AAA"):
     return len({f.split("/part-")[1].split("-")[0] for f in bars.inputFiles() if f"ticker={ticker}/" in f})
 
 
+def test_no_task_stores_all_years_of_a_ticker_in_an_insert(spark, years, small_tasks):
+    assert tasks_of_ticker(jobs.insert_only_merge(spark, years)) > 1
+
+
 def test_loads_store_a_ticker_by_ranges_of_days(spark, years, small_tasks):
     t = Tables(spark, years)
     table = refresh.BarTable.create(spark, new_location(spark, "test/bars"), refresh.VERSIONED_BAR_SCHEMA)

@@ -46,6 +46,15 @@ def test_ingest_twice_adds_no_rows_and_compaction_keeps_rows(spark):
     assert os.path.isdir(local_path(first) + "/_validation_report")
 
 
+def test_insert_only_merge_looks_for_keys_among_the_near_rows(spark):
+    target = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)], "ticker string, Timestamp long, x double")
+    source = spark.createDataFrame([("A", 2, 9.0), ("A", 3, 9.0)], "ticker string, Timestamp long, x double")
+    far_unread = target.where("ticker = 'A'")
+    out = sorted(map(tuple, merge.insert_only_merge(target, source, near=far_unread).collect()))
+    assert out == sorted(map(tuple, merge.insert_only_merge(target, source).collect())) == [
+        ("A", 1, 1.0), ("A", 2, 2.0), ("A", 3, 9.0), ("B", 1, 3.0)]
+
+
 def test_update_merge_semantics(spark):
     target = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)], "ticker string, Timestamp long, x double")
     source = spark.createDataFrame([("A", 1, None), ("B", 1, 7.0), ("C", 9, 1.0)], "ticker string, Timestamp long, f double")
