@@ -63,6 +63,10 @@ def tasks_of_ticker(bars, ticker="AAA"):
     return len({f.split("/part-")[1].split("-")[0] for f in bars.inputFiles() if f"ticker={ticker}/" in f})
 
 
+def test_no_task_stores_all_years_of_a_ticker_before_a_delete(spark, years, small_tasks):
+    assert tasks_of_ticker(jobs.delete_tickers(spark, years, ["BBB"])) > 1
+
+
 def test_no_task_stores_all_years_of_a_ticker_in_an_upsert(spark, years, small_tasks):
     assert tasks_of_ticker(jobs.upsert_merge(spark, years)) > 1
 
