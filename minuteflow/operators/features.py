@@ -59,14 +59,13 @@ def with_forward_span_max(df: DataFrame, column: str, longest: int, prefix: str
     same window, so the day's sort is done once.
     """
     w = day_window(apart=apart)
-    df = df.withColumn(f"{prefix}0", F.col(column))
-    top = 0
+    top, below = 0, column
     while (1 << (top + 1)) <= longest:
-        step = 1 << top
-        df = df.withColumn(f"{prefix}{top + 1}",
-                           F.greatest(F.col(f"{prefix}{top}"), F.lead(f"{prefix}{top}", step).over(w)))
-        top += 1
-    return df, top
+        level = f"{prefix}{top + 1}"
+        df = df.withColumn(level, F.greatest(F.col(below), F.lead(below, 1 << top).over(w)))
+        top, below = top + 1, level
+    # Last, so that the day's sort does not hold the values twice.
+    return df.withColumn(f"{prefix}0", F.col(column)), top
 
 
 def range_max_ahead(first: int, size: int, prefix: str = "_span", apart=()) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from minuteflow.config import apply_recommended, new_location
 from minuteflow.functions import kernels
-from minuteflow.operators import clean, refresh, signals
+from minuteflow.operators import clean, features, refresh, signals
 from minuteflow.plans import jobs
 from minuteflow.sources.vendor import Tables
 from helpers import epoch, files_df, holidays_df, lines_df
@@ -88,6 +88,12 @@ def test_bars_are_stored_without_another_sort(spark):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
 
 
+def test_day_sorts_hold_each_value_once(spark):
+    bars = spark.createDataFrame([("A", "2030-01-02", 1, 1.0)], "ticker string, Date string, Timestamp long, Close double")
+    plan = features.forward_max_hold(bars)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS _span0" not in plan.split("Window")[-1]
+
+
 def is_lean(spark, bars):
     """Whether the files leave out the percent prices that the rows have."""
     held = spark.read.parquet(*bars.inputFiles())
